@@ -1,0 +1,22 @@
+"""Plain DuckDB SQL for the jobs whose result can be stated exactly.
+
+The statements lie in the ``sql`` folders beside the jobs, one file per job. They say in the
+simplest terms what a job must return, and the tests hold the jobs to them. No job runs them.
+``{name}`` in a statement stands for the subquery in ``sql/shared/name.sql``.
+"""
+
+import re
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parent
+
+
+def statements() -> dict[str, str]:
+    """Each job's self-contained statement, over views that are named after the input tables."""
+    shared = {file.stem: file for file in _PACKAGE.glob("*/sql/shared/*.sql")}
+
+    def expand(file: Path) -> str:
+        text = file.read_text(encoding="utf-8")
+        return re.sub(r"\{([a-z_]+)\}", lambda use: f"(\n{expand(shared[use[1]])})", text)
+
+    return {file.stem: expand(file) for file in sorted(_PACKAGE.glob("*/sql/*.sql"))}

@@ -1,0 +1,59 @@
+"""Streaming queries that hand their rows on through append-only tables."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from barflow.sources.files import Location
+from barflow.sources.output import Output
+from barflow.streaming.pace import Pace
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table written by Spark's file sink, whose own log makes each row appear exactly once."""
+
+    folder: Location
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows of all committed batches."""
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+
+    def stream(self) -> DataFrame:
+        """The table as a stream of whole batches, in the order in which they were committed."""
+        return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path)
+
+
+class Chain:
+    """The queries of one job. Spark allows one custom stateful step per query, hence several.
+
+    Run live, they all run at once. Otherwise each ``step`` is drained before the next one starts,
+    so that the last one sees everything.
+    """
+
+    def __init__(self, output: Output, pace: Pace):
+        self._output, self._pace = output, pace
+        self._running: list[StreamingQuery] = []
+
+    def __enter__(self) -> "Chain":
+        return self
+
+    def __exit__(self, error_type, *_) -> None:
+        if error_type is None:
+            self._pace.follow(*self._running)
+        for query in self._running:
+            query.stop()
+
+    def step(self, **tables: DataFrame) -> list[AppendedTable]:
+        """Append each stream to the table of its name."""
+        for name, rows in tables.items():
+            writer = rows.writeStream.format("parquet").option("path", self._output.path(name))
+            self._running.append(self._pace.start(writer, self._output, name))
+        if not self._pace.live:
+            self._pace.follow(*self._running)
+            self._running.clear()
+        folder = self._output.folder
+        return [AppendedTable(folder / name, rows.schema) for name, rows in tables.items()]

@@ -1,0 +1,160 @@
+"""Carrying a session's indicators and errors from one batch to the next.
+
+Streams have no row windows, so each session keeps the little that later bars need: its last
+closes, its two averages and a few totals. Times cross into Python as microseconds, which keeps
+them clear of the session's time zone.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from barflow.functions import indicators
+from barflow.functions.indicators import RSI_BARS
+from barflow.functions.series import SESSION
+from barflow.operators.bars import with_session_date
+from barflow.operators.features import AVERAGE_SPANS, INTRADAY_NUMBERS
+from barflow.sources.tables import ddl, doubles
+
+# A session's state is dropped when nothing has arrived for it for this long. The feed's latest
+# bars come within a day; a bar that came later than this would start its session anew.
+SESSION_MEMORY = "30 days"
+
+# This many Arrow batches of a task are reduced together before the shuffle.
+_BATCHES_TO_COMBINE = 100
+
+_KEPT_CLOSES = max(*AVERAGE_SPANS, RSI_BARS + 1)
+
+# Takes a session's new rows and its state, None at first; returns new columns and the new state.
+Advance = Callable[[pd.DataFrame, tuple | None], tuple[dict[str, np.ndarray], tuple]]
+
+
+def _first_arrivals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for some in batched(batches, _BATCHES_TO_COMBINE):
+        rows = pd.concat(some, ignore_index=True)
+        yield rows.sort_values("update_id").drop_duplicates(["symbol", "bar_time"])
+
+
+def first_versions(minute_bars: DataFrame) -> DataFrame:
+    """Thin out repeats and revisions within each task, as only a bar's first version can count.
+
+    However many versions a session has, each task then passes on at most one row per minute.
+    """
+    plain = minute_bars.withColumns(
+        {
+            "volume": F.col("volume").cast("double"),
+            **{name: F.unix_micros(name) for name in ("bar_time", "fetched_at")},
+        }
+    )
+    thinned = plain.mapInPandas(_first_arrivals, plain.schema)
+    return thinned.withColumns({name: F.timestamp_micros(name) for name in ("bar_time", "fetched_at")})
+
+
+def _ever_later(batches: Iterator[pd.DataFrame], order: str, after: int) -> pd.DataFrame:
+    """In arrival order, the rows whose bar is later than ``after`` and than all before them."""
+    kept = None
+    for batch in batches:
+        rows = (batch if kept is None else pd.concat([kept, batch])).sort_values(order)
+        times = rows["bar_time"].to_numpy()
+        kept = rows[times > np.maximum.accumulate(np.append(after, times[:-1]))]
+    return kept
+
+
+def _per_session(
+    bars: DataFrame, order: str, clock: str, advance: Advance, added: list[str], state_schema: str
+) -> DataFrame:
+    """Feed each session's bars to ``advance`` in ``order``, skipping any that is not its latest.
+
+    ``clock`` is the time at which a row arrived, and decides when a session's state expires.
+    """
+    plain = bars.withColumn("_clock", F.col(clock)).withWatermark("_clock", SESSION_MEMORY)
+    times = [name for name, kind in bars.dtypes if kind == "timestamp"]
+    plain = plain.withColumns({name: F.unix_micros(name) for name in times})
+    schema = ddl(dict(plain.drop("_clock").dtypes) | doubles(*added))
+    columns = bars.columns
+
+    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        last_bar, *memory = state.get if state.exists else (np.iinfo(np.int64).min,)
+        rows = _ever_later(batches, order, last_bar)
+        expiry_ms = max(state.getCurrentWatermarkMs() + 1, state.oldTimeoutTimestamp)
+        if len(rows):
+            new_columns, memory = advance(rows, tuple(memory) or None)
+            state.update((int(rows["bar_time"].iloc[-1]), *memory))
+            expiry_ms = max(expiry_ms, int(rows[clock].max()) // 1000)
+            yield pd.DataFrame({name: rows[name].to_numpy() for name in columns} | new_columns)
+        state.setTimeoutTimestamp(expiry_ms)
+
+    advanced = plain.groupBy(*SESSION.keys).applyInPandasWithState(
+        update,
+        schema,
+        f"last_bar bigint, {state_schema}",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return advanced.withColumns({name: F.timestamp_micros(name) for name in times})
+
+
+def _advance_indicators(rows: pd.DataFrame, state: tuple | None) -> tuple[dict, tuple]:
+    n_before, recent, averages = state or (0, [None] * _KEPT_CLOSES, [None] * len(AVERAGE_SPANS))
+    new = rows["close"].to_numpy(float)
+    closes = np.append(np.array(recent, float), new)
+
+    def trailing_sums(values: np.ndarray, n: int) -> np.ndarray:
+        return sliding_window_view(values, n)[-len(new) :].sum(axis=1)
+
+    columns = {f"sma_{n}": trailing_sums(closes, n) / n for n in AVERAGE_SPANS}
+    columns["previous"] = closes[-len(new) - 1 : -1]
+    for span, start in zip(AVERAGE_SPANS, np.array(averages, float)):
+        smoothed = pd.Series(np.append(start, new)).ewm(span=span, adjust=False, ignore_na=True)
+        columns[f"ema_{span}"] = smoothed.mean().to_numpy()[1:]
+    moves = np.nan_to_num(np.diff(closes))
+    gains, total = trailing_sums(moves.clip(min=0), RSI_BARS), trailing_sums(abs(moves), RSI_BARS)
+    is_defined = (n_before + np.arange(1, len(new) + 1) >= RSI_BARS) & (total > 0)
+    columns["rsi"] = 100 * gains / np.where(is_defined, total, np.nan)
+    averages = [float(columns[f"ema_{span}"][-1]) for span in AVERAGE_SPANS]
+    return columns, (n_before + len(new), closes[-_KEPT_CLOSES:].tolist(), averages)
+
+
+def with_live_features(bars: DataFrame, order: str, clock: str) -> DataFrame:
+    """The live feature set on a stream: one row for each bar that is its session's latest so far.
+
+    Repeats, revisions and overtaken bars are ignored, so an emitted row never has to change.
+    """
+    added = [f"{kind}_{n}" for kind in ("sma", "ema") for n in AVERAGE_SPANS] + ["rsi", "previous"]
+    state = "n_bars bigint, closes array<double>, averages array<double>"
+    advanced = _per_session(with_session_date(bars), order, clock, _advance_indicators, added, state)
+    close, previous = F.col("close"), F.col("previous")
+    features = advanced.withColumns(
+        {
+            "returns": indicators.simple_return(close, previous),
+            "log_returns": indicators.log_ratio(close, previous),
+            "price_range": indicators.price_range(),
+            "price_range_pct": indicators.range_over(F.col("open")),
+        }
+    )
+    return features.drop("previous").fillna(0.0, list(INTRADAY_NUMBERS))
+
+
+def _advance_errors(rows: pd.DataFrame, state: tuple | None) -> tuple[dict, tuple]:
+    errors = rows["prediction_error"].to_numpy()
+    n, total, squares = (
+        np.cumsum(np.append(so_far, terms))[1:]
+        for so_far, terms in zip(state or (0, 0, 0), (np.ones(len(errors)), errors, errors**2))
+    )
+    columns = {"running_mae": total / n, "running_rmse": np.sqrt(squares / n)}
+    return columns, (int(n[-1]), float(total[-1]), float(squares[-1]))
+
+
+def with_running_errors(scored: DataFrame, clock: str) -> DataFrame:
+    """Add the mean and root mean square of ``prediction_error`` over the session so far."""
+    added, state = ["running_mae", "running_rmse"], "n bigint, total double, squares double"
+    return _per_session(scored, "bar_time", clock, _advance_errors, added, state)
