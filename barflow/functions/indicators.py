@@ -1,7 +1,8 @@
 """Technical indicators as window expressions. Each is null where it is not defined.
 
-Frames count bars, not time. Functions that need the previous close take it as a column, so that
-one lag serves them all. Recursive averages need several passes and are in ``operators.smoothing``.
+Frames count bars, not time. Spark computes a window expression again wherever it is repeated, so
+those that several indicators share, like the previous close, are passed in as columns. Recursive
+averages need several passes and are in ``operators.smoothing``.
 """
 
 from pyspark.sql import Column
@@ -47,7 +48,7 @@ def true_range(previous: Column) -> Column:
 
 def sma(series: Series, value: Column, n: int) -> Column:
     """The mean of the last ``n`` values, null unless all are known."""
-    return series.rolling(F.avg, value, n)
+    return series.rolling(F.sum, value, n) / n
 
 
 def partial_sma(series: Series, value: Column, n: int) -> Column:
@@ -101,18 +102,29 @@ def partial_rsi(series: Series, move: Column, n: int = RSI_BARS) -> Column:
     return F.when(has_loss, _gain_share(series, move, n)).otherwise(0.0)
 
 
-def bollinger(series: Series, close: Column, n: int = 20, width: float = 2.0) -> dict[str, Column]:
-    """The ``n``-bar mean and bands ``width`` sample standard deviations around it."""
-    middle = sma(series, close, n)
-    reach = width * F.stddev_samp(close).over(series.last(n))
+def rolling_std(series: Series, value: Column, n: int = 20) -> Column:
+    """The sample standard deviation of the last ``n`` values. Of returns, it is the volatility."""
+    return series.rolling(F.stddev_samp, value, n)
+
+
+def bollinger(middle: Column, std: Column, width: float = 2.0) -> dict[str, Column]:
+    """Bands ``width`` standard deviations around a moving average."""
+    reach = width * std
     return {"bb_middle": middle, "bb_upper": middle + reach, "bb_lower": middle - reach}
 
 
-def stochastic_k(series: Series, n: int = 14) -> Column:
-    """Where the close lies in the trading range of the last ``n`` bars, in percent."""
-    lowest = series.rolling(F.min, F.col("low"), n)
-    highest = series.rolling(F.max, F.col("high"), n)
-    return percent_of(F.col("close") - lowest, highest - lowest)
+def trading_range(series: Series, n: int = 14) -> dict[str, Column]:
+    """The ``lowest_low`` and ``highest_high`` of the last ``n`` bars."""
+    return {
+        "lowest_low": -series.rolling(F.max, -F.col("low"), n),
+        "highest_high": series.rolling(F.max, F.col("high"), n),
+    }
+
+
+def stochastic_k() -> Column:
+    """Where the close lies between the two columns of ``trading_range``, in percent."""
+    lowest = F.col("lowest_low")
+    return percent_of(F.col("close") - lowest, F.col("highest_high") - lowest)
 
 
 def stochastic_d(series: Series, k_line: Column, n: int = 3) -> Column:
@@ -120,19 +132,9 @@ def stochastic_d(series: Series, k_line: Column, n: int = 3) -> Column:
     return sma(series, k_line, n)
 
 
-def volume_averages(series: Series, volume: Column) -> dict[str, Column]:
-    """The 5-bar and 20-bar mean volume, and the bar's volume relative to the former."""
-    recent = sma(series, volume, 5)
-    return {
-        "volume_sma_5": recent,
-        "volume_sma_20": sma(series, volume, 20),
-        "volume_ratio": F.try_divide(volume, recent),
-    }
-
-
-def volatility(series: Series, returns: Column, n: int = 20) -> Column:
-    """The sample standard deviation of the last ``n`` returns, not annualised."""
-    return series.rolling(F.stddev_samp, returns, n)
+def volume_ratio() -> Column:
+    """The bar's volume relative to its ``volume_sma_5``, which includes that volume."""
+    return F.try_divide("volume", "volume_sma_5")
 
 
 def atr(series: Series, previous: Column, n: int = 14) -> Column:

@@ -16,7 +16,7 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def nan_to_null(value: Column) -> Column:
     """Spark sorts NaN above every number, so a missing value must be null to stay out of sums."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.nanvl(value, F.lit(None))
 
 
 def percent_of(part: Column, whole: Column) -> Column:

@@ -1,11 +1,14 @@
 """What makes rows a time series, and the window frames that follow from it."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barflow.functions.numbers import nan_to_null
+
 
 @dataclass(frozen=True)
 class Series:
@@ -64,9 +67,13 @@ class Series:
         return F.last(value, ignorenulls=True).over(self.so_far())
 
     def rolling(self, aggregate: Callable[[Column], Column], value: Column, n: int) -> Column:
-        """An aggregate of the last ``n`` rows, null unless all ``n`` values are known."""
-        frame = self.last(n)
-        return F.when(F.count(value).over(frame) == n, aggregate(value).over(frame))
+        """An aggregate of the last ``n`` rows, null unless all ``n`` values are known.
+
+        Spark goes through the whole frame for every row and aggregate. So instead of also counting
+        the known values, gaps go in as NaN, which sums, deviations and maxima pass on.
+        """
+        result = aggregate(F.coalesce(value, F.lit(math.nan))).over(self.last(n))
+        return F.when(self.previous(value, n - 1).isNotNull(), nan_to_null(result))
 
 
 # A symbol's daily history: at most one row per calendar day.

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from barflow.functions.numbers import NOISE
 from barflow.operators.groups import Groups
-from barflow.operators.per_column import summarize, values_beside
+from barflow.operators.per_column import beside, own, stack, summarize
+from barflow.sources.scratch import checkpoint
 
 CURVE_POINTS = 200
 
-# A group's values reach Python in blocks of about this many.
-_BLOCK_VALUES = 4096
+# So many values at a time keep the table of distances to the grid within the processor's cache.
+_VALUES_AT_ONCE = 256
+
+# Below this exponent a double underflows, and the exponential function gets many times slower.
+_LOWEST_EXPONENT = -700
 
 
 def _spread(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFrame:
@@ -24,8 +28,8 @@ def _spread(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFram
     The number of bins follows Sturges' rule and the bandwidth Scott's.
     """
 
-    def figures(value: Column) -> dict[str, Column]:
-        value = value.cast("double")
+    def figures(name: str) -> dict[str, Column]:
+        value = F.col(name).cast("double")
         return {
             "n": F.count(value),
             "lowest": F.min(value),
@@ -36,10 +40,12 @@ def _spread(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFram
     n, extent = F.col("n"), F.col("extent")
     # ceil(log2(n)) is the bit length of n - 1; a floating-point logarithm is off at some powers of 2.
     n_bins = F.when(extent > 0, F.length(F.bin(n - 1)) + 1).otherwise(1)
-    spread = summarize(rows, groups.keys, columns, figures).where(n > 0)
-    return spread.withColumns(
-        {"n_bins": n_bins, "width": extent / n_bins, "bandwidth": F.col("std") * F.pow(n, -0.2)}
-    )
+    layout = {
+        "n_bins": n_bins,
+        "width": extent / n_bins,
+        "bandwidth": F.col("std") * F.pow(n, -0.2),
+    }
+    return checkpoint(summarize(rows, groups.keys, columns, figures).where(n > 0).withColumns(layout))
 
 
 def histogram(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFrame:
@@ -47,24 +53,7 @@ def histogram(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFr
 
     The last bin includes the maximum. Equal values make a single bin of width 0.
     """
-    subject = [*groups.keys, "column_name"]
-    layout = _spread(rows, groups, columns).select(*subject, "lowest", "width", "n_bins")
-    lowest, width, last_bin = F.col("lowest"), F.col("width"), F.col("n_bins") - 1
-    place = F.floor(F.try_divide(F.col("value") - lowest, width) + NOISE)
-    counts = (
-        values_beside(rows, groups, columns, layout)
-        .groupBy(*subject, F.least(place, last_bin).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("n_values"))
-    )
-    bins = layout.withColumn("bin_no", F.explode(F.sequence(F.lit(0), last_bin)))
-    bin_low = lowest + F.col("bin_no") * width
-    return bins.join(counts, [*subject, "bin_no"], "left").select(
-        *subject,
-        "bin_no",
-        bin_low.alias("bin_low"),
-        (bin_low + width).alias("bin_high"),
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
-    )
+    return _bin_counts(rows, groups, columns, _spread(rows, groups, columns))
 
 
 def density_curve(
@@ -76,51 +65,83 @@ def density_curve(
         "spacing": F.col("extent") / (points - 1),
         "n_points": F.lit(points),
     }
-    return _density_on_grid(rows, groups, columns, grid)
+    return _densities(rows, groups, columns, _spread(rows, groups, columns).withColumns(grid))
 
 
 def histogram_with_density(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFrame:
     """``histogram`` with the density at each bin's midpoint, null where all values are equal."""
+    spread = _spread(rows, groups, columns)
     grid = {
         "start": F.col("lowest") + F.col("width") / 2,
         "spacing": F.col("width"),
         "n_points": F.col("n_bins"),
     }
-    densities = _density_on_grid(rows, groups, columns, grid)
+    densities = _densities(rows, groups, columns, spread.withColumns(grid))
     by_bin = densities.withColumnRenamed("point_no", "bin_no").drop("x")
     place = [*groups.keys, "column_name", "bin_no"]
-    return histogram(rows, groups, columns).join(by_bin, place, "left")
+    return _bin_counts(rows, groups, columns, spread).join(by_bin, place, "left")
+
+
+def _bin_counts(
+    rows: DataFrame, groups: Groups, columns: Sequence[str], spread: DataFrame
+) -> DataFrame:
+    def bin_of(name: str) -> dict[str, Column]:
+        distance = F.try_divide(F.col(name) - own(name, "lowest"), own(name, "width"))
+        bin_no = F.least(F.floor(distance + NOISE).cast("int"), own(name, "n_bins") - 1)
+        return {"bin_no": F.when(F.col(name).isNotNull(), bin_no)}
+
+    place = [*groups.keys, "column_name", "bin_no"]
+    layout = spread.select(*groups.keys, "column_name", "lowest", "width", "n_bins")
+    binned = stack(beside(rows, groups, columns, layout), groups.keys, columns, bin_of)
+    bins = layout.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)))
+    bin_low = F.col("lowest") + F.col("bin_no") * F.col("width")
+    return bins.join(binned.groupBy(*place).count(), place, "left").select(
+        *place,
+        bin_low.alias("bin_low"),
+        (bin_low + F.col("width")).alias("bin_high"),
+        F.coalesce("count", F.lit(0)).alias("n_values"),
+    )
 
 
-def _kernel_sums(blocks: pd.Series, spacings: pd.Series, n_points: pd.Series) -> pd.Series:
-    """Per block of values, the sum of their unit Gaussians at ``0, spacing, 2 * spacing, ...``."""
+def _kernel_sum(values: np.ndarray, grid: np.ndarray, bandwidth: float) -> np.ndarray:
+    total = np.zeros(len(grid))
+    for start in range(0, len(values), _VALUES_AT_ONCE):
+        exponents = np.subtract.outer(values[start : start + _VALUES_AT_ONCE], grid)
+        exponents *= exponents
+        exponents *= -0.5 / bandwidth**2
+        total += np.exp(exponents.clip(_LOWEST_EXPONENT, 0, exponents), exponents).sum(axis=0)
+    return total
 
-    def sums(values: np.ndarray, spacing: float, count: int) -> np.ndarray:
-        squares = np.square(spacing * np.arange(count)[:, None] - values)
-        return np.exp(-0.5 * squares).sum(axis=1)
 
-    return pd.Series(list(map(sums, blocks, spacings, n_points)))
+def _kernel_sums(blocks: pd.Series, grids: pd.Series, bandwidths: pd.Series) -> pd.Series:
+    return pd.Series(list(map(_kernel_sum, blocks, grids, bandwidths)))
 
 
-def _density_on_grid(
-    rows: DataFrame, groups: Groups, columns: Sequence[str], grid: dict[str, Column]
+def _densities(
+    rows: DataFrame, groups: Groups, columns: Sequence[str], spread: DataFrame
 ) -> DataFrame:
-    """Sum the kernels block by block in NumPy, and add the blocks up in Spark."""
-    subject = [*groups.keys, "column_name"]
-    curve = [*subject, "n", "bandwidth", *grid]
-    n, bandwidth, spacing = F.col("n"), F.col("bandwidth"), F.col("spacing")
-    varying = _spread(rows, groups, columns).where((F.col("extent") > 0) & (bandwidth > 0))
-    values = values_beside(rows, groups, columns, varying.withColumns(grid).select(*curve))
-
-    block = F.pmod(F.xxhash64(*values.columns), F.ceil(n / _BLOCK_VALUES)).alias("block")
-    in_bandwidths = (F.col("value") - F.col("start")) / bandwidth
-    blocks = values.groupBy(*curve, block).agg(F.collect_list(in_bandwidths).alias("values"))
-    sums = F.pandas_udf(_kernel_sums, "array<double>")("values", spacing / bandwidth, "n_points")
-    points = blocks.select(*curve, F.posexplode(sums).alias("point_no", "mass"))
-    totals = points.groupBy(*curve, "point_no").agg(F.sum("mass").alias("mass"))
-    return totals.select(
-        *subject,
-        "point_no",
-        (F.col("start") + F.col("point_no") * spacing).alias("x"),
-        (F.col("mass") / (n * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
+    """Sum the kernels of each share of a group in NumPy, and add the shares up in Spark."""
+    n, bandwidth = F.col("n"), F.col("bandwidth")
+    curves = spread.where((F.col("extent") > 0) & (bandwidth > 0))
+    lists = (F.collect_list(F.col(name).cast("double")).alias(name) for name in columns)
+    shares = groups.with_share(rows).groupBy(*groups.keys, "_share").agg(*lists)
+
+    def block_of(name: str) -> dict[str, Column]:
+        figures = ("n", "bandwidth", "start", "spacing", "n_points")
+        return {"values": F.col(name), **{figure: own(name, figure) for figure in figures}}
+
+    blocks = stack(beside(shares, groups, columns, curves), groups.keys, columns, block_of)
+    points = F.sequence(F.lit(0), F.col("n_points") - 1)
+    grid = F.transform(points, lambda point_no: F.col("start") + point_no * F.col("spacing"))
+    mass = F.pandas_udf(_kernel_sums, "array<double>")("values", "x", bandwidth)
+    summed = blocks.dropna(subset="n").withColumn("x", grid).withColumn("mass", mass)
+    parts = summed.select(
+        *groups.keys,
+        "column_name",
+        (n * bandwidth * math.sqrt(2 * math.pi)).alias("full_mass"),
+        F.posexplode(F.arrays_zip("x", "mass")).alias("point_no", "point"),
+    )
+    return parts.groupBy(*groups.keys, "column_name", "point_no").agg(
+        F.max("point.x").alias("x"),
+        F.sum(F.col("point.mass") / F.col("full_mass")).alias("density"),
     )

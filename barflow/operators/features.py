@@ -17,7 +17,7 @@ undefined          0                    0                    null
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.columns import DAILY_INDICATORS, DAILY_VALUES, INTRADAY_INDICATORS, MINUTE_VALUES
@@ -37,6 +37,11 @@ def with_previous_close(bars: DataFrame, series: Series) -> DataFrame:
     return lagged.withColumn("move", indicators.price_move(F.col("close"), F.col("previous_close")))
 
 
+def moving_averages(series: Series, column: str, prefix: str) -> dict[str, Column]:
+    """The fast and the slow simple average of a column, named ``<prefix>_5`` and ``<prefix>_20``."""
+    return {f"{prefix}_{n}": indicators.sma(series, F.col(column), n) for n in AVERAGE_SPANS}
+
+
 def _finish(
     rows: DataFrame, series: Series, numbers: Sequence[str], fill: float | None
 ) -> DataFrame:
@@ -53,63 +58,69 @@ def daily_features(bars: DataFrame, series: Series = DAILY, fill: float | None =
     """
     close, previous = F.col("close"), F.col("previous_close")
     filled = bars.withColumns({name: series.last_known(name) for name in DAILY_VALUES})
-    based = with_previous_close(filled, series).withColumns(
-        {
-            "returns": indicators.simple_return(close, previous),
-            "k_line": indicators.stochastic_k(series),
-        }
-    )
-    convergence = macd()
-    table = with_ema(based, series, "close", (*AVERAGE_SPANS, *MACD_SPANS)).withColumns(
+    spans = (*AVERAGE_SPANS, *MACD_SPANS)
+    returns = indicators.simple_return(close, previous)
+    rolled = with_ema(with_previous_close(filled, series), series, "close", spans).withColumns(
         {
+            "returns": returns,
             "log_returns": indicators.log_return(close, previous),
             "price_range": indicators.price_range(),
             "price_range_pct": indicators.range_over(close),
-            **{f"sma_{n}": indicators.sma(series, close, n) for n in AVERAGE_SPANS},
+            **moving_averages(series, "close", "sma"),
+            **moving_averages(series, "volume", "volume_sma"),
+            **indicators.trading_range(series),
+            **macd(),
             "rsi": indicators.rsi(series, F.col("move")),
-            **indicators.bollinger(series, close),
-            "d_line": indicators.stochastic_d(series, F.col("k_line")),
-            **indicators.volume_averages(series, F.col("volume")),
-            **convergence,
-            "ema_12": convergence["macd"],
-            "daily_volatility": indicators.volatility(series, F.col("returns")),
+            "close_std": indicators.rolling_std(series, close),
+            "daily_volatility": indicators.rolling_std(series, returns),
             "atr": indicators.atr(series, previous),
         }
     )
+    k_line = indicators.stochastic_k()
+    table = rolled.withColumns(
+        {
+            **indicators.bollinger(F.col("sma_20"), F.col("close_std")),
+            "k_line": k_line,
+            "d_line": indicators.stochastic_d(series, k_line),
+            "volume_ratio": indicators.volume_ratio(),
+            "ema_12": F.col("macd"),
+        }
+    )
     return _finish(table, series, (*DAILY_VALUES, *DAILY_INDICATORS), fill)
 
 
+def bar_ratios() -> dict[str, Column]:
+    """The intraday indicators that need only the bar and its ``previous_close``."""
+    close, previous = F.col("close"), F.col("previous_close")
+    return {
+        "returns": indicators.simple_return(close, previous),
+        "log_returns": indicators.log_ratio(close, previous),
+        "price_range": indicators.price_range(),
+        "price_range_pct": indicators.range_over(F.col("open")),
+    }
+
+
 def live_features(bars: DataFrame, series: Series = SESSION, fill: float | None = 0.0) -> DataFrame:
     """Minute bars and the nine indicators of live scoring. Undefined numbers become ``fill``."""
-    close, previous = F.col("close"), F.col("previous_close")
     smoothed = with_ema(with_previous_close(bars, series), series, "close", AVERAGE_SPANS)
+    rsi = indicators.rsi(series, F.col("move"))
     table = smoothed.withColumns(
-        {
-            "returns": indicators.simple_return(close, previous),
-            "log_returns": indicators.log_ratio(close, previous),
-            "price_range": indicators.price_range(),
-            "price_range_pct": indicators.range_over(F.col("open")),
-            **{f"sma_{n}": indicators.sma(series, close, n) for n in AVERAGE_SPANS},
-            "rsi": indicators.rsi(series, F.col("move")),
-        }
+        {**bar_ratios(), **moving_averages(series, "close", "sma"), "rsi": rsi}
     )
     return _finish(table, series, INTRADAY_NUMBERS, fill)
 
 
 def windowed_features(bars: DataFrame, series: Series = SESSION) -> DataFrame:
     """Minute bars and the short-window indicators, which need no warm-up and at most 20 bars."""
-    close, previous = F.col("close"), F.col("previous_close")
-    no_previous = F.when(previous.isNull(), 0.0)
-    recent = {f"_closes_{n}": F.collect_list(close).over(series.last(n)) for n in AVERAGE_SPANS}
+    close, ratios = F.col("close"), bar_ratios()
+    for name in ("returns", "log_returns"):
+        ratios[name] = F.when(F.col("previous_close").isNull(), 0.0).otherwise(ratios[name])
     framed = with_previous_close(bars, series).withColumns(
         {
-            "returns": no_previous.otherwise(indicators.simple_return(close, previous)),
-            "log_returns": no_previous.otherwise(indicators.log_ratio(close, previous)),
-            "price_range": indicators.price_range(),
-            "price_range_pct": indicators.range_over(F.col("open")),
+            **ratios,
             **{f"sma_{n}": indicators.partial_sma(series, close, n) for n in AVERAGE_SPANS},
+            **{f"_closes_{n}": F.collect_list(close).over(series.last(n)) for n in AVERAGE_SPANS},
             "rsi": indicators.partial_rsi(series, F.col("move")),
-            **recent,
         }
     )
     table = framed.withColumns(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from barflow.sources.scratch import checkpoint
 
-# A group with more rows than this is heavy: no task gets all of it.
+# A group with more rows than this is heavy: no task gets all of it. The setting overrides it.
 TASK_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.barflow.taskRows"
 
 # The list of heavy groups is broadcast up to this many keys, and joined by shuffle beyond.
 BROADCAST_KEYS = 500_000
@@ -26,28 +27,33 @@ class Groups:
 
     keys: tuple[str, ...]
     task_rows: int = TASK_ROWS
-    largest: int = 0
     heavy: DataFrame | None = None
+    n_heavy: int = 0
+    largest: int = 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> "Groups":
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Count the groups' rows, in one pre-aggregated pass over just the key columns."""
-        return cls.from_sizes(rows.groupBy(*keys).count(), keys, task_rows)
+        return cls.from_sizes(rows.groupBy(*keys).count(), keys)
 
     @classmethod
-    def from_sizes(
-        cls, sizes: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS
-    ) -> "Groups":
+    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str]) -> "Groups":
         """The same from a table that already holds each group's ``count``."""
+        task_rows = int(sizes.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
         too_large = sizes.where(F.col("count") > task_rows)
         n_heavy, largest = too_large.agg(F.count("*"), F.max("count")).first()
         if not n_heavy:
             return cls(tuple(keys), task_rows)
         shares = F.ceil(F.col("count") / task_rows).alias("_shares")
         heavy = checkpoint(too_large.select(*keys, shares))
-        if n_heavy <= BROADCAST_KEYS:
-            heavy = F.broadcast(heavy)
-        return cls(tuple(keys), task_rows, largest, heavy)
+        return cls(tuple(keys), task_rows, heavy, n_heavy, largest)
+
+    def broadcast_if_few(self, about_heavy: DataFrame) -> DataFrame:
+        """Broadcast a table of about one short row per heavy group, if they were counted as few."""
+        return F.broadcast(about_heavy) if self.n_heavy <= BROADCAST_KEYS else about_heavy
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.broadcast_if_few(self.heavy), list(self.keys), how)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the light groups and those of the heavy ones."""
@@ -55,23 +61,29 @@ class Groups:
             return rows, rows.limit(0)
         if not self.keys:
             return rows.limit(0), rows
-        keys = list(self.keys)
-        return rows.join(self.heavy, keys, "left_anti"), rows.join(self.heavy, keys, "left_semi")
+        return self._match(rows, "left_anti"), self._match(rows, "left_semi")
 
-    def join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
-        """Give each row its group's row of ``per_group``, salting the heavy groups.
+    def _with_share_count(self, rows: DataFrame) -> DataFrame:
+        if self.heavy is not None and self.keys:
+            return self._match(rows, "left").fillna(1, ["_shares"])
+        return rows.withColumn("_shares", F.lit(self.largest // self.task_rows + 1))
 
-        The salt is a hash of the whole row, so a retried task repeats it. ``rows`` should
-        therefore include their id, or equal rows stay together.
+    def with_share(self, rows: DataFrame) -> DataFrame:
+        """Add ``_share``, a salt that divides each group into parts that fit a task.
+
+        It is a hash of the whole row, so a retried task repeats it. ``rows`` should therefore
+        include their id, or equal rows stay together.
         """
-        keys = list(self.keys)
         if self.heavy is None:
-            return rows.join(per_group, keys)
-        shares = F.coalesce("_shares", F.lit(1))
-        salted = rows.join(self.heavy, keys, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(*rows.columns), shares).alias("_salt")
-        )
-        copies = per_group.join(self.heavy, keys, "left").select(
-            *per_group.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")
-        )
-        return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+            return rows.withColumn("_share", F.lit(0))
+        share = F.pmod(F.xxhash64(*rows.columns), "_shares").alias("_share")
+        return self._with_share_count(rows).select(*rows.columns, share)
+
+    def join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        """Give each row its group's row of ``per_group``, share by share for the heavy groups."""
+        if self.heavy is None:
+            return rows.join(per_group, list(self.keys))
+        every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share")
+        copies = self._with_share_count(per_group).select(*per_group.columns, every_share)
+        shared = rows if "_share" in rows.columns else self.with_share(rows)
+        return shared.join(copies, [*self.keys, "_share"]).drop("_share")

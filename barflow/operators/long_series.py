@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.series import Series
-from barflow.operators.groups import BROADCAST_KEYS, Groups
+from barflow.operators.groups import Groups
 from barflow.sources.scratch import checkpoint
 
 
@@ -43,12 +43,13 @@ def cut(rows: DataFrame, series: Series, groups: Groups, at_least: int = 1) -> P
     whole = short.withColumn("_piece", F.lit(0).cast("bigint"))
     if groups.heavy is None:
         return Pieces(whole, series, piece_rows, None)
-    long = _numbered(long, series).withColumn("_piece", F.floor((F.col("row_no") - 1) / piece_rows))
+    piece = F.floor((F.col("row_no") - 1) / piece_rows)
+    long = _numbered(long, series, groups).withColumn("_piece", piece)
     both = whole.unionByName(long.drop("row_no"))
     return Pieces(both, series.split_by("_piece"), piece_rows, long)
 
 
-def _numbered(rows: DataFrame, series: Series) -> DataFrame:
+def _numbered(rows: DataFrame, series: Series, groups: Groups) -> DataFrame:
     """Add ``row_no``: sort by range, number within each range and add the earlier ranges' counts."""
     in_order = rows.repartitionByRange(*series.row_key).sortWithinPartitions(*series.row_key)
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
@@ -60,9 +61,8 @@ def _numbered(rows: DataFrame, series: Series) -> DataFrame:
     )
     rows_before = F.sum("n").over(ranges.so_far()) - F.col("n")
     shift = (rows_before + 1 - F.col("first")).alias("_shift")
-    shifts = checkpoint(runs.select(*ranges.row_key, shift))
-    if shifts.count() <= BROADCAST_KEYS:
-        shifts = F.broadcast(shifts)
+    # One row per heavy series, and one more for each range boundary that falls inside one.
+    shifts = groups.broadcast_if_few(runs.select(*ranges.row_key, shift))
     row_no = (F.col("_serial") + F.col("_shift")).alias("row_no")
     return ranged.join(shifts, list(ranges.row_key)).select(*rows.columns, row_no)
 

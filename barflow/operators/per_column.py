@@ -8,37 +8,49 @@ from pyspark.sql import functions as F
 from barflow.functions.numbers import named
 from barflow.operators.groups import Groups
 
-Figures = Callable[[Column], dict[str, Column]]
+# Takes a column's name and gives named expressions about that column.
+Figures = Callable[[str], dict[str, Column]]
+
+
+def _entries(columns: Sequence[str], figures: Figures) -> Column:
+    return F.array(
+        *(F.struct(F.lit(name).alias("column_name"), *named(figures(name))) for name in columns)
+    )
 
 
 def summarize(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], figures: Figures
 ) -> DataFrame:
-    """One row per group and ``column_name`` with the aggregates that ``figures`` makes of it."""
-    entries = [
-        F.struct(F.lit(name).alias("column_name"), *named(figures(F.col(name)))) for name in columns
-    ]
-    wide = rows.groupBy(*keys).agg(F.array(*entries).alias("_entries"))
-    return wide.select(*keys, F.inline("_entries"))
+    """One row per group and ``column_name``, with the aggregates in ``figures``."""
+    wide = rows.groupBy(*keys).agg(_entries(columns, figures).alias("_entries"))
+    return wide.select(*keys, F.inline_outer("_entries"))
 
 
-def values_beside(
-    rows: DataFrame, groups: Groups, columns: Sequence[str], figures: DataFrame
+def stack(
+    rows: DataFrame, kept: Sequence[str], columns: Sequence[str], figures: Figures
 ) -> DataFrame:
-    """Put each known ``value`` of ``columns`` beside the figures of its group and column.
+    """One row per input row and ``column_name``, with ``kept`` and the expressions in ``figures``."""
+    return rows.select(*kept, F.inline(_entries(columns, figures)))
 
-    ``figures`` has a fixed, small number of rows per group and ``column_name``. They are packed
-    into one row per group, so a table row is joined once and only then taken apart.
+
+def beside(
+    rows: DataFrame, groups: Groups, columns: Sequence[str], summary: DataFrame
+) -> DataFrame:
+    """Give each row its group's part of a table like ``summarize``'s, for ``own`` to read.
+
+    The summary is packed into one row per group first, so a table row is joined only once.
     """
-    others = [name for name in rows.columns if name not in columns]
+    figures = [name for name in summary.columns if name not in (*groups.keys, "column_name")]
+    entries = F.collect_list(F.struct("column_name", F.struct(*figures)))
+    mapped = summary.groupBy(*groups.keys).agg(F.map_from_entries(entries).alias("figures"))
+    by_column = (f"figures['{name}'] AS `_own_{name}`" for name in columns)
+    packed = mapped.selectExpr(*groups.keys, *by_column)
     if groups.keys:
-        entry = F.struct(*(name for name in figures.columns if name not in groups.keys))
-        packed = figures.groupBy(*groups.keys).agg(F.collect_list(entry).alias("_entries"))
-        spread = groups.join(rows, packed).select(*rows.columns, F.inline("_entries"))
-        picks = [F.when(F.col("column_name") == name, F.col(name)) for name in columns]
-        values = spread.withColumn("value", F.coalesce(*picks).cast("double")).drop(*columns)
-    else:
-        doubles = [F.col(name).cast("double").alias(name) for name in columns]
-        stacked = rows.unpivot(others, doubles, "column_name", "value")
-        values = stacked.join(F.broadcast(figures), "column_name")
-    return values.where(F.col("value").isNotNull())
+        return groups.join(rows, packed)
+    only_row = packed.select(F.struct(*packed.columns)).scalar()
+    return rows.withColumn("_packed", only_row).select(*rows.columns, "_packed.*")
+
+
+def own(name: str, figure: str) -> Column:
+    """After ``beside``: one figure of a column in the row's group; null if the summary lacks it."""
+    return F.col(f"`_own_{name}`.{figure}")

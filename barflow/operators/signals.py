@@ -1,7 +1,7 @@
 """The figures and labels of the market dashboard, per trading session and per bar.
 
-The input is the live feature set, scored where a prediction is needed. All session figures come
-from one aggregate; a job selects those it wants, and Spark prunes the rest down to the scan.
+The input is the live feature set, or the columns of it that a panel reads, scored where a
+prediction is needed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +55,10 @@ SNAPSHOT_TYPES = {
 }
 
 
+# A panel of the dashboard: aggregates over a session's bars, and the columns derived from them.
+Panel = tuple[dict[str, Column], dict[str, Column]]
+
+
 def _first(name: str) -> Column:
     return F.min_by(name, "bar_time")
 
@@ -63,68 +67,97 @@ def _last(name: str) -> Column:
     return F.max_by(name, "bar_time")
 
 
-def _market_figures() -> dict[str, Column]:
-    n_bars = F.count("*")
-    volume_change = percent_change(_first("volume"), _last("volume"))
-    momentum = percent_change(_last("momentum_base"), _last("close"))
-    return {
-        "n_bars": n_bars,
+def price_panel() -> Panel:
+    """The change from the session's first close to its last."""
+    figures = {
+        "n_bars": F.count("*"),
         "last_time": F.max("bar_time"),
         "first_close": _first("close"),
         "last_close": _last("close"),
-        "price_change_pct": percent_change(_first("close"), _last("close")),
+    }
+    change = percent_change(F.col("first_close"), F.col("last_close"))
+    return figures, {"price_change_pct": change, "trend": labels.trend(change)}
+
+
+def volume_panel() -> Panel:
+    """The change from the session's first volume to its last; 0 if it opened without volume."""
+    figures = {
         "first_volume": _first("volume").cast("bigint"),
         "last_volume": _last("volume").cast("bigint"),
-        "volume_change_pct": F.when(_first("volume") > 0, volume_change).otherwise(0.0),
-        "volume_trend_pct": percent_change(F.avg("volume"), _last("volume")),
-        "momentum_pct": F.when(n_bars > MOMENTUM_BARS, momentum).otherwise(0.0),
-        **{name: _last(name) for name in ("rsi", "ema_5", "ema_20")},
     }
+    first = F.col("first_volume")
+    change = F.when(first > 0, percent_change(first, F.col("last_volume"))).otherwise(0.0)
+    return figures, {"volume_change_pct": change, "volume_label": labels.volume_label(change)}
 
 
-def _market_labels() -> dict[str, Column]:
-    rsi = F.col("rsi")
-    terms = (F.col("momentum_pct"), 100 - rsi, F.col("volume_trend_pct"))
-    score = sum(weight * term for weight, term in zip(SENTIMENT_WEIGHTS, terms)) / 100
-    status = labels.rsi_status(rsi)
-    return {
-        "trend": labels.trend(F.col("price_change_pct")),
-        "volume_label": labels.volume_label(F.col("volume_change_pct")),
+def rsi_panel() -> Panel:
+    """The last relative strength index and its readings."""
+    status = labels.rsi_status(F.col("rsi"))
+    return {"rsi": _last("rsi")}, {
         "rsi_status": status,
         "rsi_advice": labels.rsi_advice(status),
-        "rsi_signal": labels.rsi_signal(rsi),
-        "ema_signal": labels.ema_signal(F.col("ema_5"), F.col("ema_20")),
-        "sentiment_score": score,
-        "sentiment": labels.sentiment(score),
+        "rsi_signal": labels.rsi_signal(F.col("rsi")),
     }
 
 
-def _summarize(bars: DataFrame, more_figures: dict[str, Column]) -> DataFrame:
-    based = bars.withColumn("momentum_base", SESSION.previous("close", MOMENTUM_BARS - 1))
-    sessions = based.groupBy(*SESSION.keys).agg(*named(_market_figures() | more_figures))
-    return sessions.withColumns(_market_labels())
+def ema_panel() -> Panel:
+    """The last fast and slow average and their signal."""
+    figures = {"ema_5": _last("ema_5"), "ema_20": _last("ema_20")}
+    return figures, {"ema_signal": labels.ema_signal(F.col("ema_5"), F.col("ema_20"))}
 
 
-def market_summary(features: DataFrame) -> DataFrame:
-    """One row per session with the figures and labels that need no model."""
-    return _summarize(features, {})
+def with_momentum_base(bars: DataFrame) -> DataFrame:
+    """Add the earlier close that ``sentiment_panel`` measures momentum from."""
+    return bars.withColumn("momentum_base", SESSION.previous("close", MOMENTUM_BARS - 1))
 
 
-def snapshots(scored: DataFrame) -> DataFrame:
-    """One row per session with all of ``SNAPSHOT_TYPES``: the market's figures and the model's."""
-    measures = error_measures(F.col("close"), F.col("predicted_price"))
-    accuracy = {name: measures[name] for name in labels.GRADE_LIMITS}
-    sessions = _summarize(scored, {"predicted_price": _last("predicted_price"), **accuracy})
+def sentiment_panel() -> Panel:
+    """Momentum, relative strength and the last volume against the mean, blended into one score."""
+    momentum = percent_change(_last("momentum_base"), _last("close"))
+    figures = {
+        "rsi": _last("rsi"),
+        "momentum_pct": F.when(F.count("*") > MOMENTUM_BARS, momentum).otherwise(0.0),
+        "volume_trend_pct": percent_change(F.avg("volume"), _last("volume")),
+    }
+    terms = (F.col("momentum_pct"), 100 - F.col("rsi"), F.col("volume_trend_pct"))
+    score = sum(weight * term for weight, term in zip(SENTIMENT_WEIGHTS, terms)) / 100
+    return figures, {"sentiment_score": score, "sentiment": labels.sentiment(score)}
+
+
+def outlook_panel() -> Panel:
+    """The last prediction against the last close."""
+    figures = {"last_close": _last("close"), "predicted_price": _last("predicted_price")}
     gap = percent_change(F.col("last_close"), F.col("predicted_price"))
-    return sessions.withColumns(
-        {
-            "gap_pct": gap,
-            "gap_tier": labels.gap_tier(gap),
-            "confidence": 100 - F.abs(gap),
-            "direction": labels.direction(gap),
-            **{f"{name}_grade": labels.grade(name, F.col(name)) for name in accuracy},
-        }
-    ).select(*SNAPSHOT_TYPES)
+    return figures, {
+        "gap_pct": gap,
+        "gap_tier": labels.gap_tier(gap),
+        "confidence": 100 - F.abs(gap),
+        "direction": labels.direction(gap),
+    }
+
+
+def accuracy_panel() -> Panel:
+    """The model's errors over the session and their grades."""
+    measures = error_measures(F.col("close"), F.col("predicted_price"))
+    errors = {name: measures[name] for name in labels.GRADE_LIMITS}
+    grades = {f"{name}_grade": labels.grade(name, F.col(name)) for name in errors}
+    return {"n_bars": F.count("*"), **errors}, grades
+
+
+def per_session(bars: DataFrame, *panels: Panel) -> DataFrame:
+    """One row per session with the columns of the given panels, all from a single aggregate."""
+    figures, derived = {}, {}
+    for own_figures, own_derived in panels:
+        figures |= own_figures
+        derived |= own_derived
+    return bars.groupBy(*SESSION.keys).agg(*named(figures)).withColumns(derived)
+
+
+def snapshots(scored: DataFrame) -> DataFrame:
+    """One row per session with all of the dashboard's figures and labels."""
+    market = (price_panel(), volume_panel(), rsi_panel(), ema_panel(), sentiment_panel())
+    sessions = per_session(with_momentum_base(scored), *market, outlook_panel(), accuracy_panel())
+    return sessions.select(*SNAPSHOT_TYPES)
 
 
 def with_prediction_band(scored: DataFrame) -> DataFrame:

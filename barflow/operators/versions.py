@@ -14,7 +14,5 @@ def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     column keeps it a hash aggregate and lets Spark leave unused columns out of the scan.
     """
     values = [name for name in rows.columns if name not in (*keys, version)]
-    current = rows.groupBy(*keys).agg(
-        F.max(version).alias(version), *(F.max_by(name, version).alias(name) for name in values)
-    )
-    return current.select(*rows.columns)
+    newest_values = (F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in values)
+    return rows.groupBy(*keys).agg(*newest_values, F.max(version).alias(version))

@@ -7,11 +7,13 @@ short or flat session, which therefore reads as oversold.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.indicators import rsi
 from barflow.functions.series import SESSION
 from barflow.models import deployed
 from barflow.operators import signals
 from barflow.operators.bars import latest_session
-from barflow.operators.features import live_features
+from barflow.operators.features import AVERAGE_SPANS, live_features, with_previous_close
+from barflow.operators.smoothing import with_ema
 from barflow.plans.inputs import read_sessions
 from barflow.sources.output import Output
 from barflow.sources.scratch import checkpoint
@@ -34,9 +36,9 @@ def _unscorable(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployed.unscorable(models, bars)
 
 
-def _market_figures(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    sessions = signals.market_summary(live_features(read_sessions(spark, data_dir)))
-    return sessions.select(*SESSION.keys, *columns)
+def _with_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+    moves = with_previous_close(read_sessions(spark, data_dir), SESSION)
+    return moves.withColumn("rsi", rsi(SESSION, F.col("move"))).fillna(0)
 
 
 def load_linear_models(
@@ -93,44 +95,39 @@ def session_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_accuracy_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure and grade the deployed model's accuracy in every session."""
-    return session_snapshots(spark, data_dir).select(
-        *SESSION.keys, "n_bars", "mae", "rmse", "mape", "mae_grade", "rmse_grade", "mape_grade"
-    )
+    return signals.per_session(_scored(spark, data_dir), signals.accuracy_panel())
 
 
 def prediction_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each session's last prediction with its last price: gap, confidence and direction."""
-    outlook = ("gap_pct", "gap_tier", "confidence", "direction")
-    sessions = session_snapshots(spark, data_dir)
-    return sessions.select(*SESSION.keys, "last_close", "predicted_price", *outlook)
+    return signals.per_session(_scored(spark, data_dir), signals.outlook_panel())
 
 
 def session_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each session's price change from its first close to its last, as up, down or flat."""
-    closes = ("first_close", "last_close", "price_change_pct", "trend")
-    return _market_figures(spark, data_dir, "n_bars", "last_time", *closes)
+    return signals.per_session(read_sessions(spark, data_dir).fillna(0), signals.price_panel())
 
 
 def session_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each session's last volume with its first and label surges."""
-    volumes = ("first_volume", "last_volume", "volume_change_pct", "volume_label")
-    return _market_figures(spark, data_dir, *volumes)
+    return signals.per_session(read_sessions(spark, data_dir).fillna(0), signals.volume_panel())
 
 
 def rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each session's last relative strength index as a status, an advice and a signal."""
-    return _market_figures(spark, data_dir, "rsi", "rsi_status", "rsi_advice", "rsi_signal")
+    return signals.per_session(_with_rsi(spark, data_dir), signals.rsi_panel())
 
 
 def ema_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal buy or sell for each session from its fast and slow average at the last bar."""
-    return _market_figures(spark, data_dir, "ema_5", "ema_20", "ema_signal")
+    smoothed = with_ema(read_sessions(spark, data_dir), SESSION, "close", AVERAGE_SPANS)
+    return signals.per_session(smoothed.fillna(0), signals.ema_panel())
 
 
 def market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend momentum, relative strength and volume trend into one score and label per session."""
-    terms = ("rsi", "momentum_pct", "volume_trend_pct")
-    return _market_figures(spark, data_dir, *terms, "sentiment_score", "sentiment")
+    bars = signals.with_momentum_base(_with_rsi(spark, data_dir))
+    return signals.per_session(bars, signals.sentiment_panel())
 
 
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barflow.functions import indicators, labels
 from barflow.functions.numbers import named
 from barflow.functions.series import DAILY, TAPE, Series
+from barflow.operators import features
 from barflow.operators.bars import priced
 from barflow.operators.features import AVERAGE_SPANS, with_previous_close
 from barflow.operators.groups import Groups
@@ -45,7 +46,7 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     close = F.col("close")
     return _per_day(
         read_daily_series(spark, data_dir),
-        **{f"sma_{n}": indicators.sma(DAILY, close, n) for n in AVERAGE_SPANS},
+        **features.moving_averages(DAILY, "close", "sma"),
         **{f"partial_{n}": indicators.partial_sma(DAILY, close, n) for n in AVERAGE_SPANS},
     )
 
@@ -69,20 +70,26 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute bands two standard deviations around the 20-bar mean close."""
-    bands = indicators.bollinger(DAILY, F.col("close"))
-    return _per_day(read_daily_series(spark, data_dir), **bands)
+    rolled = _per_day(
+        read_daily_series(spark, data_dir),
+        mean=indicators.sma(DAILY, F.col("close"), 20),
+        std=indicators.rolling_std(DAILY, F.col("close"), 20),
+    )
+    return _per_day(rolled, **indicators.bollinger(F.col("mean"), F.col("std")))
 
 
 def stochastic_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each close within its 14-bar trading range, with a 3-bar smoothed line."""
-    placed = _per_day(read_daily_series(spark, data_dir), k_line=indicators.stochastic_k(DAILY))
+    ranged = read_daily_series(spark, data_dir).withColumns(indicators.trading_range(DAILY))
+    placed = _per_day(ranged, k_line=indicators.stochastic_k())
     return placed.withColumn("d_line", indicators.stochastic_d(DAILY, F.col("k_line")))
 
 
 def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute moving averages of the volume, and each day's volume relative to its recent mean."""
-    averages = indicators.volume_averages(DAILY, F.col("volume"))
-    return _per_day(read_daily_series(spark, data_dir), **averages)
+    averages = features.moving_averages(DAILY, "volume", "volume_sma")
+    averaged = read_daily_series(spark, data_dir).withColumns(averages)
+    return averaged.select(*DAILY.row_key, *averages, indicators.volume_ratio().alias("volume_ratio"))
 
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +101,7 @@ def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure volatility as the standard deviation of the last 20 daily returns."""
     returns = returns_and_ranges(spark, data_dir)
-    return _per_day(returns, daily_volatility=indicators.volatility(DAILY, F.col("returns")))
+    return _per_day(returns, daily_volatility=indicators.rolling_std(DAILY, F.col("returns")))
 
 
 def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +123,7 @@ def daily_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     days = _per_day(
         with_previous_close(closes, DAILY),
         close=F.col("close"),
-        **{f"sma_{n}": indicators.sma(DAILY, F.col("close"), n) for n in AVERAGE_SPANS},
+        **features.moving_averages(DAILY, "close", "sma"),
         rsi=indicators.rsi(DAILY, F.col("move")),
         is_latest=DAILY.row_no() == DAILY.length(),
     )

@@ -47,13 +47,14 @@ def load_daily_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     parsed = daily_files.parse_lines(landed)
     status = F.col("status")
     malformed = parsed.where(status == "malformed").select(*DAILY_LINES.types)
-    output.side_by_side(
+    loaded, _ = output.side_by_side(
         lambda: output.save("bars", daily_files.data_rows(parsed)),
         lambda: output.save("quarantine", malformed),
     )
-    n_missing = sum(F.col(name).isNull().cast("int") for name in DAILY_FIELDS)
-    accounted = parsed.withColumn("n_missing", F.when(status == "data", n_missing))
-    return accounted.drop("line_text")
+    n_missing = sum(F.isnull(name).cast("int") for name in DAILY_FIELDS)
+    data = loaded.withColumns({"status": F.lit("data"), "n_missing": n_missing})
+    others = parsed.where(status != "data").select("line_id", "symbol", "status")
+    return others.unionByName(data, allowMissingColumns=True)
 
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:

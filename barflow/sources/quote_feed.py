@@ -9,11 +9,14 @@ from barflow.functions import parsing
 # Names of the time column, the preferred one first.
 TIME_HEADERS = ("datetime", "date")
 
+_POLL = ("poll_id", "symbol", "fetched_at")
 
-def _with_layout(polls: DataFrame) -> DataFrame:
-    """Split each distinct answer into ``lines`` and read its header once.
 
-    ``layout`` holds the field index of the time and of each number; it is null if one is lacking.
+def _lines(polls: DataFrame) -> DataFrame:
+    """The ``fields`` of each line of each distinct answer; one row of nulls for a null answer.
+
+    The header is read once per answer, into its ``width`` and a ``layout`` that holds the field
+    index of the time and of each number. The layout is null if one of them is lacking.
     """
     header = parsing.split_fields(parsing.ascii_lower(F.substring_index("response", "\n", 1)))
 
@@ -21,64 +24,53 @@ def _with_layout(polls: DataFrame) -> DataFrame:
         return (F.nullif(F.array_position("header", name), F.lit(0)) - 1).cast("int")
 
     indexes = F.array(F.coalesce(*map(index_of, TIME_HEADERS)), *map(index_of, MINUTE_VALUES))
-    return (
-        polls.distinct()
-        .withColumn("lines", F.split("response", "\n", -1))
-        .withColumn("header", F.transform(header, lambda name: F.trim(name)))
-        .withColumn("width", F.size("header"))
-        .withColumn("layout", F.when(F.forall(indexes, lambda index: index.isNotNull()), indexes))
+    answers = polls.distinct().withColumn("header", F.transform(header, lambda name: F.trim(name)))
+    described = answers.select(
+        *_POLL,
+        F.size("header").alias("width"),
+        F.when(F.forall(indexes, lambda index: index.isNotNull()), indexes).alias("layout"),
+        "response",
     )
+    lines = F.transform(F.split("response", "\n", -1), parsing.split_fields)
+    return described.select(*_POLL, "width", "layout", F.posexplode_outer(lines).alias("index", "fields"))
 
 
-def _field(fields: Column, place_in_layout: int) -> Column:
-    return parsing.field_at(fields, F.col("layout")[place_in_layout])
+def _field(place_in_layout: int) -> Column:
+    return parsing.field_at(F.col("fields"), F.col("layout")[place_in_layout])
 
 
-def _bar_time(fields: Column) -> Column:
+def _bar_time() -> Column:
     """The time of a line that is a bar: one with as many fields as the header and a valid time."""
-    return F.when(F.size(fields) == F.col("width"), parsing.parse_instant(_field(fields, 0)))
+    return F.when(F.size("fields") == F.col("width"), parsing.parse_instant(_field(0)))
 
 
 def poll_bars(polls: DataFrame) -> DataFrame:
     """One typed row per bar in each answer. ``line_no`` counts from the header, which is 1."""
-    lines = _with_layout(polls).select(
-        "poll_id", "symbol", "width", "layout", F.posexplode("lines").alias("index", "line")
-    )
-    fields = F.col("fields")
     numbers = [
-        parsing.parse_number(_field(fields, place)).alias(name)
+        parsing.parse_number(_field(place)).alias(name)
         for place, name in enumerate(MINUTE_VALUES, start=1)
     ]
-    typed = lines.withColumn("fields", parsing.split_fields(F.col("line"))).select(
-        "poll_id",
-        (F.col("index") + 1).alias("line_no"),
-        "symbol",
-        _bar_time(fields).alias("bar_time"),
-        *numbers,
-    )
-    return typed.where(F.col("bar_time").isNotNull())
+    line_no, bar_time = (F.col("index") + 1).alias("line_no"), _bar_time().alias("bar_time")
+    typed = _lines(polls).select("poll_id", line_no, "symbol", bar_time, *numbers)
+    return typed.dropna(subset="bar_time")
 
 
 def poll_status(polls: DataFrame) -> DataFrame:
     """One row per answer: whether it is usable, and how many of its lines are bars."""
-    times = F.transform("lines", lambda line: _bar_time(parsing.split_fields(line)))
-    body = F.filter("lines", lambda line, index: (index > 0) & (F.trim(line) != ""))
-    n_bars = F.coalesce(F.array_size("bar_times"), F.lit(0)).cast("bigint")
+    has_text = (F.size("fields") > 1) | (parsing.field_at(F.col("fields"), 0) != "")
+    n_bars = F.count("bar_time")
     status = (
-        F.when(F.col("response").isNull() | ~F.col("response").rlike("[^ \n]"), "failed")
-        .when(F.col("layout").isNull(), "bad_header")
+        F.when(F.count_if(has_text) == 0, "failed")
+        .when(F.count("layout") == 0, "bad_header")
         .when(n_bars == 0, "empty")
         .otherwise("ok")
     )
-    timed = _with_layout(polls).withColumn("bar_times", F.array_compact(times))
-    return timed.select(
-        "poll_id",
-        "symbol",
-        "fetched_at",
+    timed = _lines(polls).withColumn("bar_time", _bar_time())
+    return timed.groupBy(*_POLL).agg(
         status.alias("status"),
         n_bars.alias("n_bars"),
-        (F.coalesce(F.array_size(body), F.lit(0)) - n_bars).alias("n_rejected"),
-        F.array_max("bar_times").alias("last_bar_time"),
+        (F.count_if(has_text & (F.col("index") > 0)) - n_bars).alias("n_rejected"),
+        F.max("bar_time").alias("last_bar_time"),
     )
 
 

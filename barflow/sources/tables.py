@@ -7,10 +7,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.columns import PRICES
-from barflow.functions.numbers import nan_to_null
 from barflow.sources.files import Location
 
 
@@ -70,8 +68,12 @@ class InputTable:
         return self._without_nan(reader.parquet(location.path))
 
     def _without_nan(self, rows: DataFrame) -> DataFrame:
-        numbers = [name for name, kind in self.types.items() if kind == "double"]
-        return rows.withColumns({name: nan_to_null(F.col(name)) for name in numbers})
+        return rows.selectExpr(
+            *(
+                f"nanvl({name}, NULL) AS {name}" if kind == "double" else name
+                for name, kind in self.types.items()
+            )
+        )
 
 
 # Each symbol's downloaded price file, line by line. ``line_id`` is unique and gives their order.

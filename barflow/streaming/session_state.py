@@ -5,21 +5,22 @@ closes, its two averages and a few totals. Times cross into Python as microsecon
 them clear of the session's time zone.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import batched
+from dataclasses import dataclass
+from itertools import accumulate, batched
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barflow.functions import indicators
 from barflow.functions.indicators import RSI_BARS
 from barflow.functions.series import SESSION
 from barflow.operators.bars import with_session_date
-from barflow.operators.features import AVERAGE_SPANS, INTRADAY_NUMBERS
+from barflow.operators.features import AVERAGE_SPANS, INTRADAY_NUMBERS, bar_ratios
 from barflow.sources.tables import ddl, doubles
 
 # A session's state is dropped when nothing has arrived for it for this long. The feed's latest
@@ -31,130 +32,152 @@ _BATCHES_TO_COMBINE = 100
 
 _KEPT_CLOSES = max(*AVERAGE_SPANS, RSI_BARS + 1)
 
-# Takes a session's new rows and its state, None at first; returns new columns and the new state.
-Advance = Callable[[pd.DataFrame, tuple | None], tuple[dict[str, np.ndarray], tuple]]
 
+@dataclass(frozen=True)
+class Step:
+    """A running computation over one column of a session's bars.
 
-def _first_arrivals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``advance`` takes the new values of the column that it ``reads`` and the fields of the state,
+    which is ``start`` at first. It returns an array for each column it ``adds``, and the new state.
+    """
+
+    reads: str
+    adds: tuple[str, ...]
+    state_schema: str
+    start: tuple
+    advance: Callable[..., tuple[list[np.ndarray], tuple]]
+
+
+def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in batched(batches, _BATCHES_TO_COMBINE):
-        rows = pd.concat(some, ignore_index=True)
-        yield rows.sort_values("update_id").drop_duplicates(["symbol", "bar_time"])
+        rows = pa.Table.from_batches(some).sort_by("update_id")
+        numbered = rows.append_column("row", pa.array(np.arange(len(rows))))
+        bars = numbered.group_by(["symbol", "bar_time"], use_threads=False)
+        yield from rows.take(bars.aggregate([("row", "min")])["row_min"]).to_batches()
 
 
 def first_versions(minute_bars: DataFrame) -> DataFrame:
-    """Thin out repeats and revisions within each task, as only a bar's first version can count.
+    """Thin out repeats and revisions before the shuffle, as only a bar's first version can count.
 
-    However many versions a session has, each task then passes on at most one row per minute.
+    A stream cannot aggregate ahead of a stateful step, so each task combines its own rows.
     """
-    plain = minute_bars.withColumns(
-        {
-            "volume": F.col("volume").cast("double"),
-            **{name: F.unix_micros(name) for name in ("bar_time", "fetched_at")},
-        }
-    )
-    thinned = plain.mapInPandas(_first_arrivals, plain.schema)
-    return thinned.withColumns({name: F.timestamp_micros(name) for name in ("bar_time", "fetched_at")})
+    return minute_bars.mapInArrow(_first_arrivals, minute_bars.schema)
+
 
+def _ever_later(batches: Iterator[pd.DataFrame], order: str, after: int) -> dict[str, np.ndarray]:
+    """In ``order``, the columns of the rows whose bar is later than ``after`` and all before them.
 
-def _ever_later(batches: Iterator[pd.DataFrame], order: str, after: int) -> pd.DataFrame:
-    """In arrival order, the rows whose bar is later than ``after`` and than all before them."""
-    kept = None
+    A row that is overtaken within some batches is overtaken within all, so few are ever held.
+    """
+    rows = {}
     for batch in batches:
-        rows = (batch if kept is None else pd.concat([kept, batch])).sort_values(order)
-        times = rows["bar_time"].to_numpy()
-        kept = rows[times > np.maximum.accumulate(np.append(after, times[:-1]))]
-    return kept
+        columns = {name: column.to_numpy() for name, column in batch.items()}
+        columns |= {name: np.concatenate([held, columns[name]]) for name, held in rows.items()}
+        arrival = np.argsort(columns[order])
+        times = columns["bar_time"][arrival]
+        kept = arrival[times > np.maximum.accumulate(np.append(after, times[:-1]))]
+        rows = {name: values[kept] for name, values in columns.items()}
+    return rows
 
 
-def _per_session(
-    bars: DataFrame, order: str, clock: str, advance: Advance, added: list[str], state_schema: str
-) -> DataFrame:
-    """Feed each session's bars to ``advance`` in ``order``, skipping any that is not its latest.
+def _per_session(bars: DataFrame, order: str, clock: str, step: Step) -> DataFrame:
+    """Feed each session's bars to ``step`` in ``order``, skipping any that is not its latest.
 
     ``clock`` is the time at which a row arrived, and decides when a session's state expires.
     """
-    plain = bars.withColumn("_clock", F.col(clock)).withWatermark("_clock", SESSION_MEMORY)
     times = [name for name, kind in bars.dtypes if kind == "timestamp"]
-    plain = plain.withColumns({name: F.unix_micros(name) for name in times})
-    schema = ddl(dict(plain.drop("_clock").dtypes) | doubles(*added))
-    columns = bars.columns
+    types = dict(bars.dtypes) | dict.fromkeys(times, "bigint") | doubles(*step.adds)
 
-    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
         if state.hasTimedOut:
             state.remove()
             return
-        last_bar, *memory = state.get if state.exists else (np.iinfo(np.int64).min,)
+        last_bar, *memory = state.get if state.exists else (np.iinfo(np.int64).min, *step.start)
         rows = _ever_later(batches, order, last_bar)
         expiry_ms = max(state.getCurrentWatermarkMs() + 1, state.oldTimeoutTimestamp)
-        if len(rows):
-            new_columns, memory = advance(rows, tuple(memory) or None)
-            state.update((int(rows["bar_time"].iloc[-1]), *memory))
+        if len(rows["bar_time"]):
+            added, memory = step.advance(rows[step.reads], *memory)
+            state.update((int(rows["bar_time"][-1]), *memory))
             expiry_ms = max(expiry_ms, int(rows[clock].max()) // 1000)
-            yield pd.DataFrame({name: rows[name].to_numpy() for name in columns} | new_columns)
+            rows |= zip(step.adds, added)
+            yield pd.DataFrame({name: rows[name] for name in types})
         state.setTimeoutTimestamp(expiry_ms)
 
-    advanced = plain.groupBy(*SESSION.keys).applyInPandasWithState(
-        update,
-        schema,
-        f"last_bar bigint, {state_schema}",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    plain = bars.withColumns({"_clock": F.col(clock), **{name: F.unix_micros(name) for name in times}})
+    sessions = plain.withWatermark("_clock", SESSION_MEMORY).groupBy(*SESSION.keys)
+    state_schema = f"last_bar bigint, {step.state_schema}"
+    advanced = sessions.applyInPandasWithState(
+        update, ddl(types), state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
     return advanced.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
-def _advance_indicators(rows: pd.DataFrame, state: tuple | None) -> tuple[dict, tuple]:
-    n_before, recent, averages = state or (0, [None] * _KEPT_CLOSES, [None] * len(AVERAGE_SPANS))
-    new = rows["close"].to_numpy(float)
+def _advance_indicators(
+    new: np.ndarray, n_before: int, recent: list, averages: list
+) -> tuple[list[np.ndarray], tuple]:
     closes = np.append(np.array(recent, float), new)
 
     def trailing_sums(values: np.ndarray, n: int) -> np.ndarray:
-        return sliding_window_view(values, n)[-len(new) :].sum(axis=1)
+        return np.convolve(values, np.ones(n), "valid")[-len(new) :]
+
+    def smoothed(span: int, average: float) -> np.ndarray:
+        def follow(average: float, close: float) -> float:
+            if math.isnan(average):
+                return close
+            return average if math.isnan(close) else average + (close - average) * 2 / (span + 1)
 
-    columns = {f"sma_{n}": trailing_sums(closes, n) / n for n in AVERAGE_SPANS}
-    columns["previous"] = closes[-len(new) - 1 : -1]
-    for span, start in zip(AVERAGE_SPANS, np.array(averages, float)):
-        smoothed = pd.Series(np.append(start, new)).ewm(span=span, adjust=False, ignore_na=True)
-        columns[f"ema_{span}"] = smoothed.mean().to_numpy()[1:]
+        return np.array(list(accumulate(new.tolist(), follow, initial=average))[1:])
+
+    smas = [trailing_sums(closes, n) / n for n in AVERAGE_SPANS]
+    emas = list(map(smoothed, AVERAGE_SPANS, averages))
     moves = np.nan_to_num(np.diff(closes))
     gains, total = trailing_sums(moves.clip(min=0), RSI_BARS), trailing_sums(abs(moves), RSI_BARS)
     is_defined = (n_before + np.arange(1, len(new) + 1) >= RSI_BARS) & (total > 0)
-    columns["rsi"] = 100 * gains / np.where(is_defined, total, np.nan)
-    averages = [float(columns[f"ema_{span}"][-1]) for span in AVERAGE_SPANS]
-    return columns, (n_before + len(new), closes[-_KEPT_CLOSES:].tolist(), averages)
+    rsi = 100 * gains / np.where(is_defined, total, np.nan)
+    state = n_before + len(new), closes[-_KEPT_CLOSES:].tolist(), [float(ema[-1]) for ema in emas]
+    return [closes[-len(new) - 1 : -1], *smas, *emas, rsi], state
 
 
-def with_live_features(bars: DataFrame, order: str, clock: str) -> DataFrame:
-    """The live feature set on a stream: one row for each bar that is its session's latest so far.
+def with_close_indicators(bars: DataFrame, order: str, clock: str) -> DataFrame:
+    """One row for each bar that is its session's latest so far, with the indicators of its close.
 
     Repeats, revisions and overtaken bars are ignored, so an emitted row never has to change.
     """
-    added = [f"{kind}_{n}" for kind in ("sma", "ema") for n in AVERAGE_SPANS] + ["rsi", "previous"]
-    state = "n_bars bigint, closes array<double>, averages array<double>"
-    advanced = _per_session(with_session_date(bars), order, clock, _advance_indicators, added, state)
-    close, previous = F.col("close"), F.col("previous")
-    features = advanced.withColumns(
-        {
-            "returns": indicators.simple_return(close, previous),
-            "log_returns": indicators.log_ratio(close, previous),
-            "price_range": indicators.price_range(),
-            "price_range_pct": indicators.range_over(F.col("open")),
-        }
+    averages = (f"{kind}_{n}" for kind in ("sma", "ema") for n in AVERAGE_SPANS)
+    step = Step(
+        reads="close",
+        adds=("previous_close", *averages, "rsi"),
+        state_schema="n_bars bigint, closes array<double>, averages array<double>",
+        start=(0, [math.nan] * _KEPT_CLOSES, [math.nan] * len(AVERAGE_SPANS)),
+        advance=_advance_indicators,
     )
-    return features.drop("previous").fillna(0.0, list(INTRADAY_NUMBERS))
+    return _per_session(with_session_date(bars), order, clock, step)
 
 
-def _advance_errors(rows: pd.DataFrame, state: tuple | None) -> tuple[dict, tuple]:
-    errors = rows["prediction_error"].to_numpy()
-    n, total, squares = (
-        np.cumsum(np.append(so_far, terms))[1:]
-        for so_far, terms in zip(state or (0, 0, 0), (np.ones(len(errors)), errors, errors**2))
-    )
-    columns = {"running_mae": total / n, "running_rmse": np.sqrt(squares / n)}
-    return columns, (int(n[-1]), float(total[-1]), float(squares[-1]))
+def with_live_features(bars: DataFrame, order: str, clock: str) -> DataFrame:
+    """``with_close_indicators`` made up to the whole live feature set, with 0 for the undefined."""
+    ratios = {**bar_ratios(), "volume": F.col("volume").cast("double")}
+    features = with_close_indicators(bars, order, clock).withColumns(ratios)
+    return features.fillna(0.0, list(INTRADAY_NUMBERS))
+
+
+def _advance_errors(
+    errors: np.ndarray, n_before: int, total: float, squares: float
+) -> tuple[list[np.ndarray], tuple]:
+    n = n_before + np.arange(1, len(errors) + 1)
+    totals = np.cumsum(np.append(total, errors))[1:]
+    square_totals = np.cumsum(np.append(squares, errors**2))[1:]
+    state = int(n[-1]), float(totals[-1]), float(square_totals[-1])
+    return [totals / n, np.sqrt(square_totals / n)], state
 
 
 def with_running_errors(scored: DataFrame, clock: str) -> DataFrame:
     """Add the mean and root mean square of ``prediction_error`` over the session so far."""
-    added, state = ["running_mae", "running_rmse"], "n bigint, total double, squares double"
-    return _per_session(scored, "bar_time", clock, _advance_errors, added, state)
+    step = Step(
+        reads="prediction_error",
+        adds=("running_mae", "running_rmse"),
+        state_schema="n bigint, total double, squares double",
+        start=(0, 0.0, 0.0),
+        advance=_advance_errors,
+    )
+    return _per_session(scored, "bar_time", clock, step)

@@ -14,7 +14,7 @@ from barflow.sources.output import Output
 from barflow.sources.tables import TRADES, ddl
 from barflow.streaming.chain import AppendedTable, Chain
 from barflow.streaming.pace import Pace
-from barflow.streaming.session_state import with_live_features
+from barflow.streaming.session_state import with_close_indicators
 
 # A trade is late if it is reported more than this long after the end of its minute.
 REPORTING_SECONDS = 600
@@ -112,8 +112,9 @@ def stream_trades_to_signals(
     output = Output.at(spark, output_dir)
     with Chain(output, pace) as chain:
         bars = _store_bars(data_dir, output, chain, pace, tape_goes_on)
-        features = with_live_features(bars.stream(), order="bar_time", clock="bar_time")
-        signalled = features.select(
+        closes = bars.stream().select("symbol", "bar_time", "close")
+        features = with_close_indicators(closes, order="bar_time", clock="bar_time")
+        signalled = features.fillna(0.0, ["rsi"]).select(
             *SESSION.row_key,
             "close",
             "ema_5",
