@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh of a stream generates more classes than the default cache of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

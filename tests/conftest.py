@@ -1,12 +1,14 @@
 """The shared Spark session and input tables."""
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from barflow.operators.groups import TASK_ROWS_SETTING
+from barflow.reference_sql import statements
 from barflow.session import build_session
 from tests import odd_rows
-from tests.support import INPUT_TABLES, deliver, sample_data
+from tests.support import INPUT_TABLES, deliver, run_sql, sample_data
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +42,13 @@ def market(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def daily_table(market) -> pd.DataFrame:
+    """The daily feature table of ``market`` as SQL computes it, in date order."""
+    table = run_sql(statements()["daily_feature_table"], market).to_pandas()
+    return table.sort_values("trade_date", ignore_index=True)
+
+
 @pytest.fixture
 def tiny_tasks(spark) -> int:
     """Make any group of more than a few rows a heavy one, and give that number of rows."""
