@@ -56,7 +56,7 @@ JOB_OPTIONS = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules that take ``(spark, data_dir)``."""
+    """Every job by name: the job modules' public functions that take ``(spark, data_dir)``."""
     return {
         name: job
         for module in JOB_MODULES

@@ -74,6 +74,6 @@ def predict(features: DataFrame, models: DataFrame, column: str = "predicted_pri
 
 
 def score(features: DataFrame, models: DataFrame) -> DataFrame:
-    """``predict`` and its error against the bar's close. Symbols without a usable model drop out."""
+    """``predict`` and its error against the close. Symbols without a usable model drop out."""
     errors = row_errors(F.col("close"), F.col("predicted_price"))
     return predict(features, models).withColumns(errors)

@@ -38,14 +38,15 @@ def _spread(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFram
         }
 
     n, extent = F.col("n"), F.col("extent")
-    # ceil(log2(n)) is the bit length of n - 1; a floating-point logarithm is off at some powers of 2.
+    # ceil(log2(n)) is the bit length of n - 1; Spark's logarithm is off at some powers of 2.
     n_bins = F.when(extent > 0, F.length(F.bin(n - 1)) + 1).otherwise(1)
     layout = {
         "n_bins": n_bins,
         "width": extent / n_bins,
         "bandwidth": F.col("std") * F.pow(n, -0.2),
     }
-    return checkpoint(summarize(rows, groups.keys, columns, figures).where(n > 0).withColumns(layout))
+    spread = summarize(rows, groups.keys, columns, figures).where(n > 0)
+    return checkpoint(spread.withColumns(layout))
 
 
 def histogram(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFrame:
@@ -103,18 +104,19 @@ def _bin_counts(
     )
 
 
-def _kernel_sum(values: np.ndarray, grid: np.ndarray, bandwidth: float) -> np.ndarray:
-    total = np.zeros(len(grid))
-    for start in range(0, len(values), _VALUES_AT_ONCE):
-        exponents = np.subtract.outer(values[start : start + _VALUES_AT_ONCE], grid)
+def _kernel_sum(values: np.ndarray, curve: tuple) -> np.ndarray:
+    start, spacing, n_points, bandwidth = curve
+    grid, total = start + np.arange(n_points) * spacing, np.zeros(n_points)
+    for first in range(0, len(values), _VALUES_AT_ONCE):
+        exponents = np.subtract.outer(values[first : first + _VALUES_AT_ONCE], grid)
         exponents *= exponents
         exponents *= -0.5 / bandwidth**2
         total += np.exp(exponents.clip(_LOWEST_EXPONENT, 0, exponents), exponents).sum(axis=0)
     return total
 
 
-def _kernel_sums(blocks: pd.Series, grids: pd.Series, bandwidths: pd.Series) -> pd.Series:
-    return pd.Series(list(map(_kernel_sum, blocks, grids, bandwidths)))
+def _kernel_sums(blocks: pd.Series, curves: pd.DataFrame) -> pd.Series:
+    return pd.Series(list(map(_kernel_sum, blocks, curves.itertuples(index=False))))
 
 
 def _densities(
@@ -125,23 +127,17 @@ def _densities(
     curves = spread.where((F.col("extent") > 0) & (bandwidth > 0))
     lists = (F.collect_list(F.col(name).cast("double")).alias(name) for name in columns)
     shares = groups.with_share(rows).groupBy(*groups.keys, "_share").agg(*lists)
+    curve = ("start", "spacing", "n_points", "bandwidth")
 
     def block_of(name: str) -> dict[str, Column]:
-        figures = ("n", "bandwidth", "start", "spacing", "n_points")
-        return {"values": F.col(name), **{figure: own(name, figure) for figure in figures}}
+        return {"values": F.col(name), **{figure: own(name, figure) for figure in ("n", *curve)}}
 
     blocks = stack(beside(shares, groups, columns, curves), groups.keys, columns, block_of)
-    points = F.sequence(F.lit(0), F.col("n_points") - 1)
-    grid = F.transform(points, lambda point_no: F.col("start") + point_no * F.col("spacing"))
-    mass = F.pandas_udf(_kernel_sums, "array<double>")("values", "x", bandwidth)
-    summed = blocks.dropna(subset="n").withColumn("x", grid).withColumn("mass", mass)
-    parts = summed.select(
-        *groups.keys,
-        "column_name",
-        (n * bandwidth * math.sqrt(2 * math.pi)).alias("full_mass"),
-        F.posexplode(F.arrays_zip("x", "mass")).alias("point_no", "point"),
+    masses = F.pandas_udf(_kernel_sums, "array<double>")("values", F.struct(*curve))
+    points = blocks.dropna(subset="n").select(
+        *groups.keys, "column_name", "n", *curve, F.posexplode(masses).alias("point_no", "mass")
     )
-    return parts.groupBy(*groups.keys, "column_name", "point_no").agg(
-        F.max("point.x").alias("x"),
-        F.sum(F.col("point.mass") / F.col("full_mass")).alias("density"),
+    return points.groupBy(*groups.keys, "column_name", "point_no").agg(
+        F.max(F.col("start") + F.col("point_no") * F.col("spacing")).alias("x"),
+        F.sum(F.col("mass") / (n * bandwidth * math.sqrt(2 * math.pi))).alias("density"),
     )

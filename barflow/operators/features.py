@@ -38,7 +38,7 @@ def with_previous_close(bars: DataFrame, series: Series) -> DataFrame:
 
 
 def moving_averages(series: Series, column: str, prefix: str) -> dict[str, Column]:
-    """The fast and the slow simple average of a column, named ``<prefix>_5`` and ``<prefix>_20``."""
+    """A column's fast and slow simple average, named ``<prefix>_5`` and ``<prefix>_20``."""
     return {f"{prefix}_{n}": indicators.sma(series, F.col(column), n) for n in AVERAGE_SPANS}
 
 

@@ -40,12 +40,11 @@ class Groups:
     def from_sizes(cls, sizes: DataFrame, keys: Sequence[str]) -> "Groups":
         """The same from a table that already holds each group's ``count``."""
         task_rows = int(sizes.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-        too_large = sizes.where(F.col("count") > task_rows)
+        too_large = checkpoint(sizes.where(F.col("count") > task_rows).select(*keys, "count"))
         n_heavy, largest = too_large.agg(F.count("*"), F.max("count")).first()
         if not n_heavy:
             return cls(tuple(keys), task_rows)
-        shares = F.ceil(F.col("count") / task_rows).alias("_shares")
-        heavy = checkpoint(too_large.select(*keys, shares))
+        heavy = too_large.select(*keys, F.ceil(F.col("count") / task_rows).alias("_shares"))
         return cls(tuple(keys), task_rows, heavy, n_heavy, largest)
 
     def broadcast_if_few(self, about_heavy: DataFrame) -> DataFrame:

@@ -21,36 +21,53 @@ from barflow.sources.scratch import checkpoint
 class Pieces:
     """``rows`` with a ``_piece`` column, and the ``series`` that treats each piece on its own.
 
+    Every piece but a series' first starts with copies of the ``history`` rows before it.
     ``long_rows`` are just the rows of the series that were cut, with their ``row_no``, or None.
     """
 
     rows: DataFrame
     series: Series
     piece_rows: int
+    history: int
     long_rows: DataFrame | None
 
-    def row_no(self, overlap: int = 0) -> Column:
-        """A row's place in its whole series, if later pieces start with ``overlap`` copied rows."""
-        rows_before = F.greatest(F.col("_piece") * self.piece_rows - overlap, F.lit(0))
+    def row_no(self) -> Column:
+        """A row's place in its whole series, counting from 1."""
+        rows_before = F.greatest(F.col("_piece") * self.piece_rows - self.history, F.lit(0))
         return rows_before + self.series.row_no()
 
+    def apply(self, windows: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
+        """Add ``row_no``, run windows that look back up to ``history`` rows, drop the copies."""
+        computed = windows(self.rows.withColumn("row_no", self.row_no()), self.series)
+        return computed.where(F.col("row_no") > F.col("_piece") * self.piece_rows).drop("_piece")
 
-def cut(rows: DataFrame, series: Series, groups: Groups, at_least: int = 1) -> Pieces:
-    """Cut the heavy ones among ``groups`` into pieces of ``at_least`` rows or more."""
+
+def cut(
+    rows: DataFrame, series: Series, groups: Groups, history: int = 0, distinct: bool = False
+) -> Pieces:
+    """Cut the heavy ones among ``groups`` into pieces.
+
+    With ``distinct``, repeated rows count once. For the light series that costs no extra shuffle.
+    """
     # Never more pieces than a piece has rows, so that a series' list of pieces fits a task too.
-    piece_rows = max(groups.task_rows, math.isqrt(groups.largest), at_least)
+    piece_rows = max(groups.task_rows, math.isqrt(groups.largest), history)
     short, long = groups.split(rows)
-    whole = short.withColumn("_piece", F.lit(0).cast("bigint"))
-    if groups.heavy is None:
-        return Pieces(whole, series, piece_rows, None)
-    piece = F.floor((F.col("row_no") - 1) / piece_rows)
-    long = _numbered(long, series, groups).withColumn("_piece", piece)
-    both = whole.unionByName(long.drop("row_no"))
-    return Pieces(both, series.split_by("_piece"), piece_rows, long)
+    pieces, numbered = short.withColumn("_piece", F.lit(0).cast("bigint")), None
+    if groups.heavy is not None:
+        row_no, next_piece = F.col("row_no"), F.col("_piece") + 1
+        numbered = _numbered(long.distinct() if distinct else long, series, groups)
+        numbered = numbered.withColumn("_piece", F.floor((row_no - 1) / piece_rows))
+        is_history = row_no > next_piece * piece_rows - history
+        homes = F.when(is_history, F.array("_piece", next_piece)).otherwise(F.array("_piece"))
+        pieces = pieces.unionByName(numbered.withColumn("_piece", F.explode(homes)).drop("row_no"))
+        series = series.split_by("_piece")
+    if distinct:
+        pieces = pieces.repartition(*series.keys).distinct()
+    return Pieces(pieces, series, piece_rows, history, numbered)
 
 
 def _numbered(rows: DataFrame, series: Series, groups: Groups) -> DataFrame:
-    """Add ``row_no``: sort by range, number within each range and add the earlier ranges' counts."""
+    """Add ``row_no``: sort into ranges, number each, and add the earlier ranges' counts."""
     in_order = rows.repartitionByRange(*series.row_key).sortWithinPartitions(*series.row_key)
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     # Range boundaries are sampled, so both readers below must see the very same cut.
@@ -65,24 +82,3 @@ def _numbered(rows: DataFrame, series: Series, groups: Groups) -> DataFrame:
     shifts = groups.broadcast_if_few(runs.select(*ranges.row_key, shift))
     row_no = (F.col("_serial") + F.col("_shift")).alias("row_no")
     return ranged.join(shifts, list(ranges.row_key)).select(*rows.columns, row_no)
-
-
-def with_history(
-    rows: DataFrame,
-    series: Series,
-    groups: Groups,
-    history: int,
-    compute: Callable[[DataFrame, Series], DataFrame],
-) -> DataFrame:
-    """Run windows that look back at most ``history`` rows, and add each row's ``row_no``.
-
-    Each piece gets a copy of the rows just before it to warm up on; the copies are dropped again.
-    """
-    pieces = cut(rows, series, groups, at_least=history)
-    padded = pieces.rows
-    if pieces.long_rows is not None:
-        next_piece = F.col("_piece") + 1
-        tails = pieces.long_rows.where(F.col("row_no") > next_piece * pieces.piece_rows - history)
-        padded = padded.unionByName(tails.withColumn("_piece", next_piece).drop("row_no"))
-    computed = compute(padded.withColumn("row_no", pieces.row_no(history)), pieces.series)
-    return computed.where(F.col("row_no") > F.col("_piece") * pieces.piece_rows).drop("_piece")

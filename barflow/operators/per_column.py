@@ -29,7 +29,7 @@ def summarize(
 def stack(
     rows: DataFrame, kept: Sequence[str], columns: Sequence[str], figures: Figures
 ) -> DataFrame:
-    """One row per input row and ``column_name``, with ``kept`` and the expressions in ``figures``."""
+    """One row per input row and ``column_name``, with the ``kept`` columns and ``figures``."""
     return rows.select(*kept, F.inline(_entries(columns, figures)))
 
 

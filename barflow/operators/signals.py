@@ -171,7 +171,7 @@ def with_prediction_band(scored: DataFrame) -> DataFrame:
 
 
 def with_volume_flag(bars: DataFrame) -> DataFrame:
-    """Add the session's ``mean_volume`` and whether the bar ``is_above`` it. Missing counts as 0."""
+    """Add the session's ``mean_volume`` and whether the bar ``is_above`` it; null counts as 0."""
     known = bars.fillna(0, ["volume"])
     averaged = known.withColumn("mean_volume", F.avg("volume").over(SESSION.whole()))
     return averaged.withColumn("is_above", F.col("volume") > F.col("mean_volume"))

@@ -87,7 +87,9 @@ def _with_block_averages(
     )
 
 
-def macd(fast: int = MACD_FAST, slow: int = MACD_SLOW, signal: int = MACD_SIGNAL) -> dict[str, Column]:
+def macd(
+    fast: int = MACD_FAST, slow: int = MACD_SLOW, signal: int = MACD_SIGNAL
+) -> dict[str, Column]:
     """``macd`` and ``macd_signal`` from the three ``ema_<span>`` columns that ``with_ema`` adds.
 
     The signal line is an average of averages. By partial fractions that is a fixed blend of plain

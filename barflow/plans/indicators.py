@@ -14,7 +14,7 @@ from barflow.operators import features
 from barflow.operators.bars import priced
 from barflow.operators.features import AVERAGE_SPANS, with_previous_close
 from barflow.operators.groups import Groups
-from barflow.operators.long_series import with_history
+from barflow.operators.long_series import cut
 from barflow.operators.smoothing import MACD_SPANS, macd, memory_rows, with_ema
 from barflow.plans.inputs import read_daily_series
 from barflow.sources.tables import TRADES
@@ -88,8 +88,8 @@ def stochastic_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute moving averages of the volume, and each day's volume relative to its recent mean."""
     averages = features.moving_averages(DAILY, "volume", "volume_sma")
-    averaged = read_daily_series(spark, data_dir).withColumns(averages)
-    return averaged.select(*DAILY.row_key, *averages, indicators.volume_ratio().alias("volume_ratio"))
+    averaged = _per_day(read_daily_series(spark, data_dir), volume=F.col("volume"), **averages)
+    return averaged.withColumn("volume_ratio", indicators.volume_ratio()).drop("volume")
 
 
 def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,22 +131,21 @@ def daily_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.withColumn("rsi_signal", labels.rsi_signal(F.col("rsi")))
 
 
-def price_trends(trades: DataFrame, symbols: Groups) -> DataFrame:
-    """``tick_indicators`` for distinct priced trades, whose heavy ``symbols`` are cut into pieces."""
+def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute moving and exponential averages and MACD trade by trade, across days.
+
+    A busy symbol is cut into pieces, each with enough earlier trades to warm its averages up.
+    """
     spans = (*AVERAGE_SPANS, *MACD_SPANS)
 
-    def compute(rows: DataFrame, series: Series) -> DataFrame:
-        smoothed = with_ema(rows, series, "price", spans)
-        return smoothed.withColumns({"sma_20": indicators.sma(series, F.col("price"), 20), **macd()})
+    def averages(rows: DataFrame, series: Series) -> DataFrame:
+        rolled = rows.withColumn("sma_20", indicators.sma(series, F.col("price"), 20))
+        return with_ema(rolled, series, "price", spans).withColumns(macd())
 
-    computed = with_history(trades, TAPE, symbols, memory_rows(max(spans)), compute)
+    trades = priced(TRADES.read(spark, data_dir)).select(*TAPE.row_key, "price")
+    symbols = Groups.measure(trades, TAPE.keys)
+    pieces = cut(trades, TAPE, symbols, history=memory_rows(max(spans)), distinct=True)
     trade_no = F.col("row_no").alias("trade_no")
-    return computed.select(
+    return pieces.apply(averages).select(
         "trade_id", "symbol", trade_no, "sma_20", "ema_5", "ema_20", "macd", "macd_signal"
     )
-
-
-def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute moving and exponential averages and MACD trade by trade, across days."""
-    trades = priced(TRADES.read(spark, data_dir)).select(*TAPE.row_key, "price")
-    return price_trends(trades.distinct(), Groups.measure(trades, TAPE.keys))

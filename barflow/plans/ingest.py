@@ -11,7 +11,15 @@ from barflow.plans.inputs import read_daily_series, read_sessions
 from barflow.sources import daily_files, quote_feed
 from barflow.sources.minute_store import MinuteBarStore
 from barflow.sources.output import Output
-from barflow.sources.tables import DAILY_LINES, FEED_POLLS, MINUTE_BARS, TRADES, ddl, doubles
+from barflow.sources.tables import (
+    DAILY_BARS,
+    DAILY_LINES,
+    FEED_POLLS,
+    MINUTE_BARS,
+    TRADES,
+    ddl,
+    doubles,
+)
 from barflow.sources.versioned import VersionedTable
 
 HISTORY_TYPES = {
@@ -26,12 +34,21 @@ HISTORY_TYPES = {
 def import_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn a folder of downloaded ``<symbol>.csv`` files into the ``daily_lines`` table.
+    """Turn a folder of downloaded ``<symbol>.csv`` files into ``daily_lines`` and ``daily_bars``.
 
-    Afterwards ``output_dir`` serves as the data folder of the jobs that start from raw files.
+    Afterwards ``output_dir`` serves as the data folder of all jobs on daily prices.
     """
-    lines = daily_files.read_price_files(spark, data_dir)
-    return Output.at(spark, output_dir).save(f"{DAILY_LINES.name}.parquet", lines)
+    output = Output.at(spark, output_dir)
+    lines = output.save(DAILY_LINES.file_name, daily_files.read_price_files(spark, data_dir))
+    typed = daily_files.data_rows(daily_files.parse_lines(lines)).withColumns(
+        {
+            "row_id": F.col("line_id"),
+            "volume": F.round("volume").try_cast("bigint"),
+            "loaded_at": F.current_timestamp(),
+        }
+    )
+    output.save(DAILY_BARS.file_name, typed.select(*DAILY_BARS.types))
+    return lines
 
 
 def load_daily_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,8 +142,9 @@ def merge_sessions_into_daily(
     """
     folder = Output.at(spark, output_dir).folder / "daily_history"
     history = VersionedTable(folder, HISTORY_TYPES, F.year("trade_date"))
-    delivered = read_daily_series(spark, data_dir).withColumn("origin", F.lit("daily"))
-    history.put(delivered, DAILY.row_key)
+    loads = DAILY_BARS.read(spark, data_dir).dropna(subset="trade_date")
+    delivered = bars.daily_series(loads).withColumn("origin", F.lit("daily"))
+    history.put(delivered, DAILY.row_key, stale=loads)
 
     rolled_up = bars.roll_up_sessions(read_sessions(spark, data_dir))
     stored = history.read().where(F.col("origin") == "daily")

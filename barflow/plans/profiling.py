@@ -93,7 +93,7 @@ def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every daily value outside its symbol's fences, numbered by date with undated ones last."""
+    """List every daily value outside its symbol's fences, numbered by date, undated ones last."""
     rows, symbols, fences = _fenced(spark, data_dir)
     by_date = [F.col("trade_date").isNull(), F.col("trade_date"), F.col("row_id")]
     return outliers.outlier_values(rows, symbols, DAILY_VALUES, fences, by_date).select(

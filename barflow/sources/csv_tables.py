@@ -41,5 +41,4 @@ def read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame
 
 def check_csv_header(spark: SparkSession, path: str, types: dict[str, str]) -> None:
     """Fail before any work is done if the folder lacks one of the columns in ``types``."""
-    header = spark.read.text(path).first()
-    require_columns(header.value.split(",") if header else (), types, path)
+    require_columns(spark.read.csv(path, **_DIALECT).columns, types, path)

@@ -32,7 +32,8 @@ def _lines(polls: DataFrame) -> DataFrame:
         "response",
     )
     lines = F.transform(F.split("response", "\n", -1), parsing.split_fields)
-    return described.select(*_POLL, "width", "layout", F.posexplode_outer(lines).alias("index", "fields"))
+    each_line = F.posexplode_outer(lines).alias("index", "fields")
+    return described.select(*_POLL, "width", "layout", each_line)
 
 
 def _field(place_in_layout: int) -> Column:

@@ -37,15 +37,20 @@ class InputTable:
     name: str
     types: dict[str, str]
 
+    @property
+    def file_name(self) -> str:
+        """What the table's file or folder is called in a data folder."""
+        return f"{self.name}.parquet"
+
     def location(self, spark: SparkSession, data_dir: str) -> Location:
         """Where the table lies in a data folder. It is an error if it is not there."""
-        location = Location(spark, data_dir) / f"{self.name}.parquet"
+        location = Location(spark, data_dir) / self.file_name
         if not location.exists():
             raise FileNotFoundError(f"The table {self.name} is absent: there is no {location}")
         return location
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
-        """Fail unless the files hold every declared column; ``read`` gives nulls for absent ones."""
+        """Fail unless the files hold every declared column; ``read`` would fill in nulls."""
         stored = spark.read.parquet(self.location(spark, data_dir).path)
         require_columns(stored.columns, self.types, self.name)
 
@@ -61,7 +66,7 @@ class InputTable:
         location = self.location(spark, data_dir)
         if location.is_file():
             # The file source wants a folder or a pattern; this pattern matches just the one file.
-            location = Location(spark, data_dir) / f"{{{self.name}.parquet}}"
+            location = Location(spark, data_dir) / f"{{{self.file_name}}}"
         reader = spark.readStream.schema(ddl(self.types))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -86,13 +86,14 @@ class VersionedTable:
         self.replace(newest(both, keys, version), touched, label)
         return touched
 
-    def put(self, rows: DataFrame, keys: Sequence[str], touched: list[str] | None = None) -> None:
+    def put(self, rows: DataFrame, keys: Sequence[str], stale: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all stored rows with one of their keys.
 
-        A caller that knows which partitions they lie in saves a pass by naming them as ``touched``.
+        Where ``rows`` are costly, a cheaper table with all their keys can be given as ``stale``.
         """
-        touched = self.partitions_of(rows) if touched is None else touched
-        kept = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
+        stale = rows if stale is None else stale
+        touched = self.partitions_of(stale)
+        kept = self.read(touched).join(stale.select(*keys).distinct(), list(keys), "left_anti")
         self.replace(kept.unionByName(rows.select(*self.types)), touched)
 
     def replace(

@@ -45,13 +45,12 @@ DAY_PREDICTION_TYPES = {
 
 @dataclass(frozen=True)
 class Refresh:
-    """One batch: its rows, the ``sessions`` and ``days`` it touches, and those sessions' ``bars``."""
+    """One batch: the rows ``fetched``, the ``sessions`` they touch and all of those ``bars``."""
 
     batch_id: int
     started: float
     fetched: DataFrame
     sessions: DataFrame
-    days: list[str]
     bars: DataFrame
     models: DataFrame
 
@@ -73,7 +72,7 @@ def _follow_feed(
         days = store.merge(fetched)
         sessions = with_session_date(fetched).select(*SESSION.keys).distinct()
         bars = store.read(days).join(sessions, list(SESSION.keys), "left_semi")
-        publish(Refresh(batch_id, started, fetched, sessions, days, bars, models))
+        publish(Refresh(batch_id, started, fetched, sessions, bars, models))
 
     def refresh(fetched: DataFrame, batch_id: int) -> None:
         report = f"reports/unscorable_symbols/batch={batch_id}"
@@ -145,12 +144,12 @@ def stream_session_snapshots(
 ) -> DataFrame:
     """Keep the dashboard's figures of every session, however old, current in ``snapshots``."""
     output = Output.at(spark, output_dir)
-    table = VersionedTable(output.folder / "snapshots", signals.SNAPSHOT_TYPES, F.col("session_date"))
+    folder = output.folder / "snapshots"
+    table = VersionedTable(folder, signals.SNAPSHOT_TYPES, F.col("session_date"))
 
     def publish(refresh: Refresh) -> None:
         scored = deployed.score(live_features(refresh.bars), refresh.models)
-        others = table.read(refresh.days).join(refresh.sessions, list(SESSION.keys), "left_anti")
-        table.replace(signals.snapshots(scored).unionByName(others), refresh.days)
+        table.put(signals.snapshots(scored), SESSION.keys, stale=refresh.sessions)
 
     _follow_feed(data_dir, output, pace, publish)
     return table.read()

@@ -103,7 +103,8 @@ def _per_session(bars: DataFrame, order: str, clock: str, step: Step) -> DataFra
             yield pd.DataFrame({name: rows[name] for name in types})
         state.setTimeoutTimestamp(expiry_ms)
 
-    plain = bars.withColumns({"_clock": F.col(clock), **{name: F.unix_micros(name) for name in times}})
+    in_micros = {name: F.unix_micros(name) for name in times}
+    plain = bars.withColumns({"_clock": F.col(clock), **in_micros})
     sessions = plain.withWatermark("_clock", SESSION_MEMORY).groupBy(*SESSION.keys)
     state_schema = f"last_bar bigint, {step.state_schema}"
     advanced = sessions.applyInPandasWithState(

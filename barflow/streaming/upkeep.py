@@ -31,9 +31,10 @@ POLLED_BAR_TYPES = {
 def stream_poll_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Follow the quote service's answers and keep each one-minute bar's last version in ``bars``."""
+    """Follow the quote service's answers and keep each bar's last version in ``bars``."""
     output = Output.at(spark, output_dir)
-    table = VersionedTable(output.folder / "bars", POLLED_BAR_TYPES, session_date(F.col("bar_time")))
+    trading_day = session_date(F.col("bar_time"))
+    table = VersionedTable(output.folder / "bars", POLLED_BAR_TYPES, trading_day)
 
     def store_bars(polls: DataFrame) -> None:
         with cached(quote_feed.poll_bars(polls)) as lines:
@@ -66,9 +67,10 @@ def stream_daily_features(
         dated = load.dropna(subset="trade_date")
         bars.upsert(dated, DAILY.row_key, "row_id")
         changes = dated.groupBy("symbol").agg(F.min("trade_date").alias("changed_from"))
-        histories = bars.read().join(changes, "symbol", "left_semi")
-        recomputed = daily_features(histories).join(changes, "symbol")
-        features.put(recomputed.where(F.col("trade_date") >= F.col("changed_from")), DAILY.row_key)
+        is_affected = F.col("trade_date") >= F.col("changed_from")
+        histories = bars.read().join(changes, "symbol")
+        recomputed = daily_features(histories).join(changes, "symbol").where(is_affected)
+        features.put(recomputed, DAILY.row_key, stale=histories.where(is_affected))
 
     pace.for_each_batch(DAILY_BARS.stream(spark, data_dir, pace.files_per_batch), output, refresh)
     return features.read()

@@ -4,25 +4,26 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from barflow.operators.groups import TASK_ROWS_SETTING
 from barflow.reference_sql import statements
 from barflow.session import build_session
 from tests import odd_rows
 from tests.support import INPUT_TABLES, deliver, run_sql, sample_data
 
+# Tiny inputs never repay the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "barflow tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
-            # Neither UTC nor exchange time, and with its own clock changes: no job may depend on it.
+            # Neither UTC nor exchange time, with its own clock changes: no job may depend on it.
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -47,11 +48,3 @@ def daily_table(market) -> pd.DataFrame:
     """The daily feature table of ``market`` as SQL computes it, in date order."""
     table = run_sql(statements()["daily_feature_table"], market).to_pandas()
     return table.sort_values("trade_date", ignore_index=True)
-
-
-@pytest.fixture
-def tiny_tasks(spark) -> int:
-    """Make any group of more than a few rows a heavy one, and give that number of rows."""
-    spark.conf.set(TASK_ROWS_SETTING, "16")
-    yield 16
-    spark.conf.unset(TASK_ROWS_SETTING)

@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All of them, the broken text too, are made up for the tests."""
+"""Awkward rows for every input table. All of them, broken text too, are made up for the tests."""
 
 from datetime import date, timedelta
 from math import nan
@@ -54,13 +54,14 @@ def daily_bars() -> list[tuple]:
         return (symbol, day, *prices, volume, utc("2024-03-10"))
 
     closes = [None, nan, 10, 0, 12, -3, -4, None, None, 120, *range(11, 40), nan]
-    rows = [bar("ODD", _day(i), close, 2**40 + i if i % 9 else None) for i, close in enumerate(closes)]
+    rows = [bar("ODD", _day(i), x, 2**40 + i if i % 9 else None) for i, x in enumerate(closes)]
     rows += [bar("ODD", _day(20), None), bar("ODD", None, 5.0), bar("ODD", None, 5.0)]
     rows += [bar("ODD", _day(1), None, 2**40 + 1)]
     rows += [("FLAT", _day(i), 0.1, 0.1, 0.1, 0.1, None, 0, utc("2024-03-10")) for i in range(64)]
     rows += [bar("RISING", _day(i), 1.0 + i) for i in range(40)]
     rows += [bar(symbol, _day(0), 7.0) for symbol in LOOKALIKES]
-    rows += [bar("COPIED", _day(0), 3.0)] * 40 + [bar("UNDATED", None, 1.0), bar("EMPTY", _day(0), None)]
+    rows += [bar("COPIED", _day(0), 3.0)] * 40
+    rows += [bar("UNDATED", None, 1.0), bar("EMPTY", _day(0), None)]
     return _numbered(rows)
 
 
@@ -72,10 +73,12 @@ def feed_polls() -> list[tuple]:
         f"\n{HEADER}\n2024-03-07 09:30:00,1,1,1,1,1",
         "Datetime,Open,High,Low,Close\n2024-03-07 09:30:00,1,1,1,1",
         f"{HEADER}\r\n2024-03-07 09:30:00,1,1,1,1,1",
-        "DATE, close ,Close,datetime,LOW,high,open,volume\n2024-03-07,1,2,2024-03-07 09:30:00,3,4,5,6",
+        "DATE, close ,Close,datetime,LOW,high,open,volume\n"
+        "2024-03-07,1,2,2024-03-07 09:30:00,3,4,5,6",
         f"{HEADER}\n2024-03-10 02:30:00,1,1,1,1,1\n\n2024-11-03 01:30:00,2,2,2,2,2\n  \n,\n",
         f"{HEADER}\n2024-03-07 14:30:00+00:00,9,9,9,9,9\n2024-03-07 20:00:00+05:30,,x,NaN,1e2,-1",
-        f"{HEADER}\n2024-03-07 25:00:00,1,1,1,1,1\n2024-03-07T09:31:00,1,1,1,1,1\n2024-03-07 09:32:00,1",
+        f"{HEADER}\n2024-03-07 25:00:00,1,1,1,1,1\n2024-03-07T09:31:00,1,1,1,1,1\n"
+        "2024-03-07 09:32:00,1",
     ]
     rows = _numbered([("ODD", utc("2024-11-04"), answer) for answer in answers])
     return rows + rows[-4:]
@@ -107,7 +110,8 @@ def trades() -> list[tuple]:
         return (symbol, traded_at, price, shares, traded_at + timedelta(seconds=delay))
 
     rows = [trade("ODD", 0, price) for price in (None, 5.0, 0.0, nan, 6.0, -1.0, None)]
-    rows += [trade("ODD", 60, 7.0, 660), trade("ODD", 60, 8.0, 660.000001), trade("ODD", 59.999999, 9.0)]
+    rows += [trade("ODD", 60, 7.0, 660), trade("ODD", 60, 8.0, 660.000001)]
+    rows += [trade("ODD", 59.999999, 9.0)]
     # Dated a day ahead of its report, and followed by an ordinary trade.
     rows += [trade("ODD", 86_400, 3.0, -86_300), trade("ODD", 130, 4.0, 300)]
     rows += [trade("BURST", 5, {2: 1.0, 70: 35.0}.get(i)) for i in range(90)]
@@ -146,5 +150,6 @@ def desk_forecasts() -> list[tuple]:
     horizon += [{**step, "upper_bound": nan}] * 3
     origins = [_day(-5), _day(1), _day(37), _day(500), None]
     rows = [("ODD", origin, horizon) for origin in origins]
-    rows = _numbered(rows + [("ODD", _day(1), None), ("ODD", _day(1), []), ("NO_BARS", _day(1), horizon)])
+    rows += [("ODD", _day(1), None), ("ODD", _day(1), []), ("NO_BARS", _day(1), horizon)]
+    rows = _numbered(rows)
     return rows + rows[:2]

@@ -1,7 +1,9 @@
 """Helpers for comparing results and for building input tables."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,11 +36,22 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's default settings for a while."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def deliver(folder: Path, table: InputTable, rows: Iterable[Sequence] | pa.Table) -> None:
     """Add one file to an input table, dated after the files that it already has."""
     if not isinstance(rows, pa.Table):
         schema = to_arrow_schema(StructType.fromDDL(tables.ddl(table.types)))
-        rows = pa.Table.from_pylist([dict(zip(table.types, row, strict=True)) for row in rows], schema)
+        records = [dict(zip(table.types, row, strict=True)) for row in rows]
+        rows = pa.Table.from_pylist(records, schema)
     target = Path(folder) / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
@@ -60,6 +74,21 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def run_together(request: pytest.FixtureRequest, run: Callable[[str], DataFrame]) -> dict:
+    """Run the ``name`` of each selected test that uses the fixture; give each result as a future.
+
+    A job on tiny input spends its time planning, on one core, so several can run at once.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def result_of(name: str) -> pa.Table:
+        return run(name).drop(*CLOCK_COLUMNS).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(result_of, name) for name in names}
+
+
 def _is_numeric(kind: pa.DataType) -> bool:
     return _is_numeric(kind.value_type) if pa.types.is_list(kind) else pa.types.is_floating(kind)
 

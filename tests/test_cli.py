@@ -8,6 +8,7 @@ import pytest
 
 from barflow import cli
 from barflow.plans.ingest import import_price_files
+from tests.support import setting
 
 
 @pytest.fixture(autouse=True)
@@ -24,7 +25,9 @@ def test_downloaded_files_are_imported_and_profiled(tmp_path):
 
     cli.main(["import_price_files", "--input", str(downloads), "--output", data])
     cli.main(["csv_schema_report", "--input", data, "--output", str(output)])
+    cli.main(["returns_and_ranges", "--input", data, "--output", str(output)])
 
+    assert list(pd.read_parquet(output / "returns_and_ranges")["price_range"]) == [1.5] * 3
     volumes = pd.read_parquet(output / "csv_schema_report").query("column_name == 'volume'")
     assert dict(zip(volumes["symbol"], volumes["inferred_type"])) == dict.fromkeys(
         ["^IDX", "A.B", "C+"], "bigint"
@@ -34,11 +37,8 @@ def test_downloaded_files_are_imported_and_profiled(tmp_path):
 def test_a_file_that_is_read_in_blocks_keeps_its_order(spark, tmp_path):
     lines = [f"line {i}" for i in range(500)]
     (tmp_path / "A.csv").write_text("\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
         imported = import_price_files(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [row.line_text for row in imported.orderBy("line_id").collect()] == lines
 
 

@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from barflow.cli import jobs
 from barflow.functions.series import Series
 from barflow.operators import groups as groups_module
-from barflow.operators.groups import Groups
+from barflow.operators.groups import TASK_ROWS_SETTING, Groups
 from barflow.operators.long_series import cut
 from barflow.operators.quantiles import exact_quartiles
 from barflow.plans.indicators import tick_indicators
 from barflow.plans.profiling import trade_outliers_approx
 from barflow.reference_sql import statements
 from barflow.sources.tables import TRADES
-from tests.support import assert_same_rows, deliver, run_sql, utc
+from tests.support import assert_same_rows, deliver, run_sql, run_together, setting, utc
+
+TASK_ROWS = 16
+
+
+@pytest.fixture(scope="module", autouse=True)
+def tiny_tasks(spark):
+    """Make any group of more than a few rows a heavy one."""
+    with setting(spark, TASK_ROWS_SETTING, str(TASK_ROWS)):
+        yield
+
+
+@pytest.fixture(scope="module")
+def heavy_results(request, spark, market):
+    return run_together(request, lambda name: jobs()[name](spark, market))
 
 
 @pytest.mark.parametrize(
@@ -32,37 +46,33 @@ from tests.support import assert_same_rows, deliver, run_sql, utc
         "outlier_rows",
     ],
 )
-def test_job_gives_the_same_rows_when_groups_are_heavy(spark, market, tiny_tasks, name):
-    assert_same_rows(jobs()[name](spark, market), run_sql(statements()[name], market))
+def test_job_gives_the_same_rows_when_groups_are_heavy(heavy_results, market, name):
+    assert_same_rows(heavy_results[name].result(), run_sql(statements()[name], market))
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_pieces_are_consecutive_and_none_outgrows_a_task(
-    spark, tiny_tasks, monkeypatch, broadcast_keys
-):
+def test_pieces_are_consecutive_and_none_outgrows_a_task(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(groups_module, "BROADCAST_KEYS", broadcast_keys)
     key = F.when(F.col("id") < 200, "hot").when(F.col("id") < 240, "warm").otherwise("cold")
     rows = spark.range(245).select(key.alias("key"), (-F.col("id")).alias("place"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         pieces = cut(rows, Series(("key",), ("place",)), Groups.measure(rows, ["key"]))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     found = pieces.rows.withColumn("row_no", pieces.row_no()).toPandas()
 
     assert len(found) == 245
-    assert found.groupby(["key", "_piece"]).size().max() == tiny_tasks
+    assert found.groupby(["key", "_piece"]).size().max() == TASK_ROWS
     assert (found["row_no"] == found.groupby("key")["place"].rank()).all()
 
 
-def test_shares_divide_only_the_heavy_groups(spark, tiny_tasks):
+def test_shares_divide_only_the_heavy_groups(spark):
     rows = spark.range(330).withColumn("key", F.col("id") < 320)
-    sizes = Groups.measure(rows, ["key"]).with_share(rows).groupBy("key", "_share").count().toPandas()
+    shared = Groups.measure(rows, ["key"]).with_share(rows)
+    sizes = shared.groupBy("key", "_share").count().toPandas()
     assert sizes.groupby("key").size().to_dict() == {False: 1, True: 20}
-    assert sizes["count"].max() <= 2 * tiny_tasks
+    assert sizes["count"].max() <= 2 * TASK_ROWS
 
 
-def test_quartiles_of_heavy_groups_are_exact_for_awkward_distributions(spark, tiny_tasks):
+def test_quartiles_of_heavy_groups_are_exact_for_awkward_distributions(spark):
     random = np.random.default_rng(0)
     samples = {
         "crowded": 100 + random.normal(size=600) * 1e-9,
@@ -74,9 +84,11 @@ def test_quartiles_of_heavy_groups_are_exact_for_awkward_distributions(spark, ti
     }
     cells = [(key, float(value)) for key, values in samples.items() for value in values]
     cells += [("unknown", None)] * 30 + [("tied", None)] * 5
-    rows = spark.createDataFrame([(i, *cell) for i, cell in enumerate(cells)], "id long, key string, x double")
+    numbered = [(i, *cell) for i, cell in enumerate(cells)]
+    rows = spark.createDataFrame(numbered, "id long, key string, x double")
 
-    found = {row.key: row for row in exact_quartiles(rows, Groups.measure(rows, ["key"]), ["x"]).collect()}
+    summary = exact_quartiles(rows, Groups.measure(rows, ["key"]), ["x"])
+    found = {row.key: row for row in summary.collect()}
 
     for key, values in samples.items():
         quartiles = [found[key].q1, found[key].q2, found[key].q3]
@@ -85,7 +97,7 @@ def test_quartiles_of_heavy_groups_are_exact_for_awkward_distributions(spark, ti
     assert (found["unknown"].n_rows, found["unknown"].n, found["unknown"].q2) == (30, 0, None)
 
 
-def test_averages_carry_across_the_pieces_of_a_burst_at_one_instant(spark, tiny_tasks, tmp_path):
+def test_averages_carry_across_the_pieces_of_a_burst_at_one_instant(spark, tmp_path):
     prices = pd.Series(100 * np.exp(np.random.default_rng(1).normal(size=3300).cumsum() / 50))
     prices[1023] *= 1000
     now = utc("2024-03-07 15:00")
@@ -102,7 +114,7 @@ def test_averages_carry_across_the_pieces_of_a_burst_at_one_instant(spark, tiny_
     np.testing.assert_allclose(found.iloc[:, 3:].T, expected, rtol=1e-11, atol=1e-10)
 
 
-def test_sketched_fences_come_with_exact_outlier_counts(spark, market, tiny_tasks):
+def test_sketched_fences_come_with_exact_outlier_counts(spark, market):
     trades = run_sql("SELECT DISTINCT * FROM trades", market).to_pandas().groupby("symbol")
     report = trade_outliers_approx(spark, market).collect()
 

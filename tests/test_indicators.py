@@ -13,6 +13,8 @@ from barflow.operators.smoothing import MACD_SPANS, decay, macd, memory_rows, wi
 
 BY_NUMBER = Series(("symbol",), ("bar_no",))
 
+CLOSES_WITH_GAPS = st.lists(st.none() | st.floats(-1e4, 1e4), min_size=1, max_size=30)
+
 
 def bars_of(spark, **closes_by_symbol):
     rows = [
@@ -84,11 +86,12 @@ def test_exponential_averages_hold_across_blocks_for_short_and_long_spans(spark)
     found = in_order(with_ema(bars_of(spark, A=closes), BY_NUMBER, "close", spans))
 
     for span in spans:
-        np.testing.assert_allclose(found[f"ema_{span}"], recursive_average(closes, span), rtol=1e-12)
+        expected = recursive_average(closes, span)
+        np.testing.assert_allclose(found[f"ema_{span}"], expected, rtol=1e-12)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.none() | st.floats(-1e4, 1e4), min_size=1, max_size=30), min_size=8, max_size=8))
+@given(st.lists(CLOSES_WITH_GAPS, min_size=8, max_size=8))
 def test_macd_equals_its_nested_recursions(spark, histories):
     bars = bars_of(spark, **{f"S{i}": closes for i, closes in enumerate(histories)})
     found = in_order(with_ema(bars, BY_NUMBER, "close", MACD_SPANS).withColumns(macd()))

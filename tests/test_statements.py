@@ -4,7 +4,7 @@ import pytest
 
 from barflow.cli import jobs
 from barflow.reference_sql import statements
-from tests.support import assert_same_rows, run_sql
+from tests.support import INPUT_TABLES, assert_same_rows, deliver, run_sql, run_together
 
 STATEMENTS = statements()
 
@@ -12,6 +12,18 @@ STATEMENTS = statements()
 BATCH_JOBS = [name for name in STATEMENTS if jobs()[name].__module__.startswith("barflow.plans")]
 
 
+@pytest.fixture(scope="module")
+def batch_results(request, spark, market):
+    return run_together(request, lambda name: jobs()[name](spark, market))
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_returns_what_its_statement_says(spark, market, name):
-    assert_same_rows(jobs()[name](spark, market), run_sql(STATEMENTS[name], market))
+def test_job_returns_what_its_statement_says(batch_results, market, name):
+    assert_same_rows(batch_results[name].result(), run_sql(STATEMENTS[name], market))
+
+
+@pytest.mark.parametrize("name", ["describe_columns", "correlation_matrix", "upsert_minute_bars"])
+def test_empty_tables_give_the_rows_that_do_not_depend_on_data(spark, tmp_path, name):
+    for table in INPUT_TABLES:
+        deliver(tmp_path, table, [])
+    assert_same_rows(jobs()[name](spark, str(tmp_path)), run_sql(STATEMENTS[name], tmp_path))

@@ -16,7 +16,7 @@ from barflow.sources.tables import DAILY_BARS, FEED_POLLS, LINEAR_MODELS, MINUTE
 from barflow.sources.versioned import VersionedTable
 from barflow.streaming import forecasts, trade_bars, upkeep
 from barflow.streaming.pace import Pace
-from tests.support import assert_same_rows, deliver, run_sql, utc
+from tests.support import assert_same_rows, deliver, run_sql, run_together, utc
 
 # Each job's feed, and the order in which it must arrive; None where any order will do.
 FEEDS = {
@@ -50,20 +50,28 @@ def stored(spark, folder: Path):
     return VersionedTable.open(Location(spark, folder)).read()
 
 
-@pytest.mark.parametrize("name", FEEDS)
-def test_batches_and_a_restart_do_not_change_the_result(spark, market, tmp_path, name):
-    job, (feed, order) = jobs()[name], FEEDS[name]
-    data_dir, output_dir = str(tmp_path / "in"), str(tmp_path / "out")
-    first, *later = three_parts(pq.read_table(f"{market}/{feed.name}.parquet"), order)
-    deliver(data_dir, LINEAR_MODELS, pq.read_table(f"{market}/{LINEAR_MODELS.name}.parquet"))
+@pytest.fixture(scope="module")
+def resumed_results(request, spark, market, tmp_path_factory):
+    """What each job ends in after a run on a third of its feed, and another run of two batches."""
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run_twice(name: str):
+        job, (feed, order) = jobs()[name], FEEDS[name]
+        data_dir, output_dir = str(folder / name / "in"), str(folder / name / "out")
+        first, *later = three_parts(pq.read_table(f"{market}/{feed.file_name}"), order)
+        deliver(data_dir, LINEAR_MODELS, pq.read_table(f"{market}/{LINEAR_MODELS.file_name}"))
+        deliver(data_dir, feed, first)
+        job(spark, data_dir, output_dir, **({"tape_goes_on": True} if feed is TRADES else {}))
+        for part in later:
+            deliver(data_dir, feed, part)
+        return job(spark, data_dir, output_dir, Pace(files_per_batch=1))
 
-    deliver(data_dir, feed, first)
-    job(spark, data_dir, output_dir, **({"tape_goes_on": True} if feed is TRADES else {}))
-    for part in later:
-        deliver(data_dir, feed, part)
-    result = job(spark, data_dir, output_dir, Pace(files_per_batch=1))
+    return run_together(request, run_twice)
 
-    assert_same_rows(result, run_sql(statements()[name], market))
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_batches_and_a_restart_do_not_change_the_result(resumed_results, market, name):
+    assert_same_rows(resumed_results[name].result(), run_sql(statements()[name], market))
 
 
 @pytest.mark.parametrize(
@@ -93,13 +101,14 @@ def test_a_bar_is_emitted_once_it_is_final_and_late_trades_are_set_aside(spark,
     assert closes_after(trade(1, "15:00:10", "15:00:11", 1.0), misdated, on_the_deadline) == []
     assert closes_after(on_the_deadline, too_late, too_late) == [2.0]
     assert spark.read.parquet(f"{output_dir}/bars").first().n_trades == 2
-    assert [row.trade_id for row in spark.read.parquet(f"{output_dir}/late_trades").collect()] == [4]
+    set_aside = spark.read.parquet(f"{output_dir}/late_trades").collect()
+    assert [row.trade_id for row in set_aside] == [4]
 
 
 def test_a_batch_that_fails_halfway_is_replayed_without_harm(spark, tmp_path, monkeypatch):
     data_dir, output = str(tmp_path), tmp_path / "out"
     deliver(tmp_path, LINEAR_MODELS, FOLLOW_THE_CLOSE)
-    first_day = [minute_bar(1, "A", "2024-03-07 15:00", 1.0), minute_bar(2, "B", "2024-03-07 15:00", 2.0)]
+    first_day = [minute_bar(i, symbol, "2024-03-07 15:00", 2.0) for i, symbol in enumerate("AB")]
     deliver(tmp_path, MINUTE_BARS, [*first_day, minute_bar(3, "A", "2024-03-08 15:00", 3.0)])
     before = forecasts.stream_session_snapshots(spark, data_dir, str(output))
     untouched_files = {file for file in before.inputFiles() if "2024-03-08" in file}
@@ -131,7 +140,7 @@ def test_a_live_job_refreshes_until_it_is_asked_to_stop(spark, tmp_path):
     runner.start()
     try:
         await_refresh(0)
-        next_day = [minute_bar(2, "A", "2024-03-08 15:00", 2.0), minute_bar(3, "C", "2024-03-08 15:00", 3.0)]
+        next_day = [minute_bar(i, name, "2024-03-08 15:00", 2.0) for i, name in enumerate("AC", 2)]
         deliver(tmp_path, MINUTE_BARS, next_day)
         await_refresh(1)
     finally:
@@ -154,10 +163,12 @@ def test_a_late_bar_moves_the_prediction_but_never_displaces_a_newer_bar(spark,
 
     newest = forecasts.live_forecast_stream(spark, str(tmp_path), pace=Pace(files_per_batch=1))
 
-    assert [(row.close, row.predicted_price) for row in newest.collect()] == [(12.0, pytest.approx(10))]
+    (published,) = newest.collect()
+    assert (published.close, published.predicted_price) == (12.0, pytest.approx(10))
 
 
 def test_unusable_answers_are_reported_and_change_nothing(spark, tmp_path):
     deliver(tmp_path, FEED_POLLS, [(1, "A", utc("2024-03-07"), None)])
     assert upkeep.stream_poll_ingest(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
-    assert spark.read.parquet(str(tmp_path / "out/reports/unusable_polls")).first().status == "failed"
+    report = spark.read.parquet(str(tmp_path / "out/reports/unusable_polls"))
+    assert report.first().status == "failed"

@@ -14,7 +14,8 @@ def test_daily_headers_and_text_are_normalized(spark):
         "Symbol string, ` Date` string, OPEN string, High double, Low int, Close string, "
         "`Adj Close` string, Volume long, Dividends double"
     )
-    rows = spark.createDataFrame([("A", "2023-03-01 00:00:00-05:00", " 1e1", nan, 3, "12.5d", "4", 5, 0.0)], schema)
+    row = ("A", "2023-03-01 00:00:00-05:00", " 1e1", nan, 3, "12.5d", "4", 5, 0.0)
+    rows = spark.createDataFrame([row], schema)
 
     assert tuple(as_daily_bars(rows).first()) == ("A", date(2023, 3, 1), 10, None, 3, None, 4, 5)
     with pytest.raises(ValueError, match="lacks the columns volume"):
