@@ -77,11 +77,11 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("--input", required=True, help="the folder with the input tables")
         command.add_argument("--output", required=True, help="the folder for results and reports")
-        for option in JOB_OPTIONS.keys() & parameters.keys():
+        for option in sorted(JOB_OPTIONS.keys() & parameters.keys()):
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=parameters[option].default, **JOB_OPTIONS[option])
         if "pace" in parameters:
-            command.add_argument("--live", action="store_true", help="run until SIGINT or SIGTERM")
+            command.add_argument("--live", action="store_true", help="run until asked to stop")
             command.add_argument("--refresh-seconds", type=int, default=Pace.refresh_seconds)
             command.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     return parser

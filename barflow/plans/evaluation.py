@@ -1,4 +1,4 @@
-"""Judging the predictions and multi-step forecasts that outside models hand in."""
+"""Evaluating the predictions and multi-step forecasts that outside models hand in."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,5 +1,6 @@
 """The Spark session that the command line runs jobs in."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,10 +13,28 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh of a stream generates more classes than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Split a skewed join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str = "barflow", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partition counts are left to the deployment."""
+    """Start or reuse a session. Master, memory and a cluster's partitions are the caller's."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_one_machine(spark):
+        # Streams would otherwise pay for each of 200 state stores in every batch.
+        setting, value = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    else:
+        # Keeps the state of a whole market's streams on disk instead of on the executors' heaps.
+        setting, value = "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE
+    if not spark.conf.get(setting, None):
+        spark.conf.set(setting, value)
+    return spark
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, as opposed to on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -1,6 +1,5 @@
 """Working storage that outlives any executor: the shared folder in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.session import is_one_machine
 from barflow.sources.files import Location
 
 
@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="barflow-")
     if not context.getCheckpointDir():

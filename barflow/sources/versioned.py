@@ -68,6 +68,13 @@ class VersionedTable:
         """The labels of all committed changes, by which a resumed job knows what to skip."""
         return set(_newest_commit(self.folder)[1]["labels"])
 
+    def superseded(self) -> list[str]:
+        """The folders that the current version no longer uses, for a retention job to expire."""
+        number, commit = _newest_commit(self.folder)
+        data, in_use = self.folder / "data", set(commit["partitions"].values())
+        unused = (name for name in data.names() if name not in in_use)
+        return [(data / name).path for name in unused if int(name.partition("-")[0]) <= number]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in."""
         if not self._is_partitioned:

@@ -43,7 +43,7 @@ class Chain:
 
     def __exit__(self, error_type, *_) -> None:
         if error_type is None:
-            self._pace.follow(*self._running)
+            self._pace.follow(self._output, *self._running)
         for query in self._running:
             query.stop()
 
@@ -53,7 +53,7 @@ class Chain:
             writer = rows.writeStream.format("parquet").option("path", self._output.path(name))
             self._running.append(self._pace.start(writer, self._output, name))
         if not self._pace.live:
-            self._pace.follow(*self._running)
+            self._pace.follow(self._output, *self._running)
             self._running.clear()
         folder = self._output.folder
         return [AppendedTable(folder / name, rows.schema) for name, rows in tables.items()]

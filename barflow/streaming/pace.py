@@ -12,7 +12,7 @@ from barflow.sources.output import Output
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class Pace:
 
     Without ``files_per_batch`` a batch takes all waiting files and orders their rows itself. With
     it, a long backlog is worked off in steps, and the files must have arrived in the order of
-    their rows. Setting ``stop`` ends the job once its current batch is done.
+    their rows. Setting ``stop``, or creating a file named ``STOP`` in the output folder, ends the
+    job once its current batch is done.
     """
 
     live: bool = False
@@ -36,11 +37,15 @@ class Pace:
             return writer.trigger(processingTime=f"{self.refresh_seconds} seconds").start()
         return writer.trigger(availableNow=True).start()
 
-    def follow(self, *queries: StreamingQuery) -> None:
+    def stop_requested(self, output: Output) -> bool:
+        """Whether the job has been asked to stop, from within its process or from outside."""
+        return self.stop.is_set() or (output.folder / "STOP").exists()
+
+    def follow(self, output: Output, *queries: StreamingQuery) -> None:
         """Wait until the queries end or a stop is requested. If one fails, all are stopped."""
         try:
             running = list(queries)
-            while running and not self.stop.is_set():
+            while running and not self.stop_requested(output):
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
             for query in running:
                 _finish_batch(query)
@@ -53,7 +58,7 @@ class Pace:
         self, rows: DataFrame, output: Output, refresh: Callable[[DataFrame, int], None]
     ) -> None:
         """Call ``refresh`` with every batch. After a failure the last batch comes again."""
-        self.follow(self.start(rows.writeStream.foreachBatch(refresh), output, "refresh"))
+        self.follow(output, self.start(rows.writeStream.foreachBatch(refresh), output, "refresh"))
 
 
 def _finish_batch(query: StreamingQuery) -> None:

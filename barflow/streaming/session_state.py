@@ -23,8 +23,8 @@ from barflow.operators.bars import with_session_date
 from barflow.operators.features import AVERAGE_SPANS, INTRADAY_NUMBERS, bar_ratios
 from barflow.sources.tables import ddl, doubles
 
-# A session's state is dropped when nothing has arrived for it for this long. The feed's latest
-# bars come within a day; a bar that came later than this would start its session anew.
+# A session's state is dropped when no new bar has arrived for it for this long. Even the feed's
+# stragglers come within a day; one that came later than this would start its session anew.
 SESSION_MEMORY = "30 days"
 
 # This many Arrow batches of a task are reduced together before the shuffle.

@@ -60,8 +60,10 @@ def final_bars(trades: DataFrame, clock_marks: DataFrame) -> DataFrame:
 
 def _closing_mark(tape: DataFrame) -> DataFrame:
     """A clock mark just past the tape's last deadline. It is late itself, so it makes no bar."""
-    last = priced(tape).agg(F.max("traded_at").alias("traded_at")).dropna()
-    mark = last.withColumn("reported_at", clock.plus_seconds(_deadline(), DISORDER_SECONDS + 3))
+    last = priced(tape).agg(*(F.max(name).alias(name) for name in ("traded_at", "reported_at")))
+    # Counted in whole seconds, a bar's window ends less than two after its deadline.
+    all_closed = clock.plus_seconds(_deadline(), DISORDER_SECONDS + 2)
+    mark = last.dropna().withColumn("reported_at", F.greatest("reported_at", all_closed))
     return tape.limit(0).unionByName(mark, allowMissingColumns=True)
 
 
@@ -77,7 +79,7 @@ def _store_bars(
         if pace.files_per_batch:
             # The mark must not overtake files that are still waiting for their batch.
             chain.step(**tables)
-        if not pace.stop.is_set():
+        if not pace.stop_requested(output):
             _closing_mark(TRADES.read(spark, data_dir)).write.parquet(marks.path, mode="append")
     bars, _ = chain.step(**tables)
     return bars

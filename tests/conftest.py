@@ -4,8 +4,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from barflow.reference_sql import statements
 from barflow.session import build_session
+from barflow.sql_statements import statements
 from tests import odd_rows
 from tests.support import INPUT_TABLES, deliver, run_sql, sample_data
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from barflow.cli import jobs
 from barflow.functions.series import Series
 from barflow.operators import groups as groups_module
+from barflow.operators.evaluation import sketch_residuals
 from barflow.operators.groups import TASK_ROWS_SETTING, Groups
 from barflow.operators.long_series import cut
 from barflow.operators.quantiles import exact_quartiles
+from barflow.plans.evaluation import residual_stats_approx
 from barflow.plans.indicators import tick_indicators
 from barflow.plans.profiling import trade_outliers_approx
-from barflow.reference_sql import statements
 from barflow.sources.tables import TRADES
+from barflow.sql_statements import statements
 from tests.support import assert_same_rows, deliver, run_sql, run_together, setting, utc
 
 TASK_ROWS = 16
@@ -114,6 +116,33 @@ def test_averages_carry_across_the_pieces_of_a_burst_at_one_instant(spark, tmp_p
     np.testing.assert_allclose(found.iloc[:, 3:].T, expected, rtol=1e-11, atol=1e-10)
 
 
+def assert_near_rank(values: np.ndarray, quantile: float, fraction: float) -> None:
+    ranks = np.flatnonzero(np.sort(values) == quantile) + 1
+    assert np.abs(ranks - fraction * len(values)).min() <= len(values) / 10_000 + 1
+
+
+def test_sketched_residual_quartiles_keep_their_rank_when_many_sketches_are_merged(spark):
+    residual = F.tan(F.xxhash64("id") / 2.0**62).alias("residual")
+    pairs = spark.range(300_000, numPartitions=24).select((F.col("id") < 3).alias("few"), residual)
+    errors = pairs.toArrow().to_pandas().groupby("few")["residual"]
+
+    for row in sketch_residuals(pairs, ["few"]).collect():
+        values = errors.get_group(row.few).to_numpy()
+        exact = (len(values), values.mean(), values.std())
+        assert (row.n, row.error_mean, row.error_std) == pytest.approx(exact)
+        for quantile, fraction in zip(row[-3:], (0.25, 0.5, 0.75)):
+            assert_near_rank(values, quantile, fraction)
+
+
+def test_market_wide_residuals_cover_every_pair(spark, market):
+    errors = run_sql(statements()["aligned_predictions"], market).to_pandas().groupby("model_name")
+    summary = residual_stats_approx(spark, market).collect()
+
+    assert {row.model_name: row.n for row in summary} == errors.size().to_dict()
+    for row in summary:
+        assert_near_rank(errors.get_group(row.model_name)["residual"], row.error_median, 0.5)
+
+
 def test_sketched_fences_come_with_exact_outlier_counts(spark, market):
     trades = run_sql("SELECT DISTINCT * FROM trades", market).to_pandas().groupby("symbol")
     report = trade_outliers_approx(spark, market).collect()
@@ -123,8 +152,7 @@ def test_sketched_fences_come_with_exact_outlier_counts(spark, market):
         column = trades.get_group(row.symbol)[row.column_name]
         values = np.sort(column.dropna())
         assert (row.n_rows, row.n) == (len(column), len(values))
-        for quartile, fraction in ((row.q1, 0.25), (row.q3, 0.75)):
-            ranks = np.flatnonzero(values == quartile) + 1
-            assert np.abs(ranks - fraction * row.n).min() <= row.n / 10_000 + 1
+        assert_near_rank(values, row.q1, 0.25)
+        assert_near_rank(values, row.q3, 0.75)
         assert row.lower_bound == row.q1 - 1.5 * (row.q3 - row.q1)
         assert row.n_outliers == ((values < row.lower_bound) | (values > row.upper_bound)).sum()

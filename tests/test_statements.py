@@ -3,7 +3,7 @@
 import pytest
 
 from barflow.cli import jobs
-from barflow.reference_sql import statements
+from barflow.sql_statements import statements
 from tests.support import INPUT_TABLES, assert_same_rows, deliver, run_sql, run_together
 
 STATEMENTS = statements()

@@ -10,13 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from barflow.cli import jobs
-from barflow.reference_sql import statements
 from barflow.sources.files import Location
+from barflow.sources.output import Output
 from barflow.sources.tables import DAILY_BARS, FEED_POLLS, LINEAR_MODELS, MINUTE_BARS, TRADES
 from barflow.sources.versioned import VersionedTable
+from barflow.sql_statements import statements
 from barflow.streaming import forecasts, trade_bars, upkeep
+from barflow.streaming.bar_log import FEATURE_LOG_COLUMNS
 from barflow.streaming.pace import Pace
-from tests.support import assert_same_rows, deliver, run_sql, run_together, utc
+from barflow.streaming.session_state import first_versions, with_live_features
+from tests.support import assert_same_rows, deliver, run_sql, run_together, setting, utc
 
 # Each job's feed, and the order in which it must arrive; None where any order will do.
 FEEDS = {
@@ -144,7 +147,7 @@ def test_a_live_job_refreshes_until_it_is_asked_to_stop(spark, tmp_path):
         deliver(tmp_path, MINUTE_BARS, next_day)
         await_refresh(1)
     finally:
-        pace.stop.set()
+        (output / "STOP").touch()
         runner.join(60)
 
     assert not runner.is_alive() and not spark.streams.active
@@ -172,3 +175,21 @@ def test_unusable_answers_are_reported_and_change_nothing(spark, tmp_path):
     assert upkeep.stream_poll_ingest(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
     report = spark.read.parquet(str(tmp_path / "out/reports/unusable_polls"))
     assert report.first().status == "failed"
+
+
+def test_a_session_with_many_versions_is_read_in_parts_and_later_forgotten(spark, tmp_path):
+    minutes = np.random.default_rng(0).integers(0, 6, 200) + np.arange(200) // 4
+    versions = [minute_bar(i, "A", f"2024-03-07 15:{m:02d}", i) for i, m in enumerate(minutes)]
+    months_later = (200, "A", utc("2024-06-03 15:00"), 1.0, 1.0, 1.0, 1.0, 1, utc("2024-06-04"))
+    deliver(tmp_path, MINUTE_BARS, [months_later, *reversed(versions)])
+    feed = first_versions(MINUTE_BARS.stream(spark, str(tmp_path)))
+    features = with_live_features(feed, "update_id", "fetched_at").select(*FEATURE_LOG_COLUMNS)
+
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        writer = features.writeStream.format("memory").queryName("features")
+        query = Pace().start(writer, Output.at(spark, None), "features")
+        query.awaitTermination()
+
+    expected = run_sql(statements()["stream_live_features"], tmp_path)
+    assert_same_rows(spark.table("features"), expected)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
