@@ -43,9 +43,10 @@ def moving_averages(series: Series, column: str, prefix: str) -> dict[str, Colum
 
 
 def _finish(
-    rows: DataFrame, series: Series, numbers: Sequence[str], fill: float | None
+    rows: DataFrame, bars: DataFrame, numbers: Sequence[str], fill: float | None
 ) -> DataFrame:
-    table = rows.select(*series.row_key, *numbers)
+    """Drop the helper columns: whatever else ``bars`` had comes first, then the ``numbers``."""
+    table = rows.select(*(name for name in bars.columns if name not in numbers), *numbers)
     table = table.withColumn("volume", F.col("volume").cast("double"))
     return table if fill is None else table.fillna(fill, list(numbers))
 
@@ -86,7 +87,7 @@ def daily_features(bars: DataFrame, series: Series = DAILY, fill: float | None =
             "ema_12": F.col("macd"),
         }
     )
-    return _finish(table, series, (*DAILY_VALUES, *DAILY_INDICATORS), fill)
+    return _finish(table, bars, (*DAILY_VALUES, *DAILY_INDICATORS), fill)
 
 
 def bar_ratios() -> dict[str, Column]:
@@ -107,7 +108,7 @@ def live_features(bars: DataFrame, series: Series = SESSION, fill: float | None
     table = smoothed.withColumns(
         {**bar_ratios(), **moving_averages(series, "close", "sma"), "rsi": rsi}
     )
-    return _finish(table, series, INTRADAY_NUMBERS, fill)
+    return _finish(table, bars, INTRADAY_NUMBERS, fill)
 
 
 def windowed_features(bars: DataFrame, series: Series = SESSION) -> DataFrame:
@@ -126,4 +127,4 @@ def windowed_features(bars: DataFrame, series: Series = SESSION) -> DataFrame:
     table = framed.withColumns(
         {f"ema_{n}": indicators.front_weighted_mean(F.col(f"_closes_{n}")) for n in AVERAGE_SPANS}
     )
-    return _finish(table, series, INTRADAY_NUMBERS, fill=None)
+    return _finish(table, bars, INTRADAY_NUMBERS, fill=None)

@@ -69,7 +69,7 @@ def stream_daily_features(
         changes = dated.groupBy("symbol").agg(F.min("trade_date").alias("changed_from"))
         is_affected = F.col("trade_date") >= F.col("changed_from")
         histories = bars.read().join(changes, "symbol")
-        recomputed = daily_features(histories).join(changes, "symbol").where(is_affected)
+        recomputed = daily_features(histories).where(is_affected)
         features.put(recomputed, DAILY.row_key, stale=histories.where(is_affected))
 
     pace.for_each_batch(DAILY_BARS.stream(spark, data_dir, pace.files_per_batch), output, refresh)
