@@ -11,6 +11,7 @@ from barflow.plans.inputs import read_daily_series, read_sessions
 from barflow.sources import daily_files, quote_feed
 from barflow.sources.minute_store import MinuteBarStore
 from barflow.sources.output import Output
+from barflow.sources.scratch import fresh_folder
 from barflow.sources.tables import (
     DAILY_BARS,
     DAILY_LINES,
@@ -101,8 +102,7 @@ def upsert_minute_bars(
     A delivery is what was fetched on one UTC date. Each merge is one atomic commit that records
     the delivery, so a resumed run skips those it has merged, unless they have grown since.
     """
-    output = Output.at(spark, output_dir)
-    store = MinuteBarStore(output.folder / "bars")
+    store = MinuteBarStore(Output.at(spark, output_dir).folder / "bars")
     feed = MINUTE_BARS.read(spark, data_dir).withColumn("delivery", utc_date(F.col("fetched_at")))
     deliveries = feed.groupBy("delivery").agg(F.count("*"), F.max("update_id")).collect()
     labels = {day: f"{day}: {n_rows} rows up to {last}" for day, n_rows, last in deliveries}
@@ -111,7 +111,8 @@ def upsert_minute_bars(
     if pending:
         # One pass sorts the feed into deliveries, so that no merge has to scan all of it.
         waiting = feed.where(F.col("delivery").isin(pending))
-        staged = output.save("deliveries", waiting, partition_by="delivery")
+        staging = Output(fresh_folder(spark, "staging"))
+        staged = staging.save("deliveries", waiting, partition_by="delivery")
         for day in pending:
             store.merge(staged.where(F.col("delivery") == day), labels[day])
     return store.read()

@@ -10,14 +10,14 @@ from barflow.sources.scratch import checkpoint
 from barflow.sources.tables import LINEAR_MODELS, MINUTE_BARS
 from barflow.streaming.chain import AppendedTable, Chain
 from barflow.streaming.pace import Pace
-from barflow.streaming.session_state import first_versions, with_live_features, with_running_errors
+from barflow.streaming.session_state import with_live_features, with_running_errors
 
 FEATURE_LOG_COLUMNS = (*SESSION.row_key, "update_id", *INTRADAY_NUMBERS)
 
 
 def _log_features(feed: DataFrame, chain: Chain) -> AppendedTable:
-    features = with_live_features(first_versions(feed), order="update_id", clock="fetched_at")
-    (table,) = chain.step(features=features.select(*FEATURE_LOG_COLUMNS, "fetched_at"))
+    features = with_live_features(feed).select(*FEATURE_LOG_COLUMNS, "fetched_at")
+    (table,) = chain.step(features=features)
     return table
 
 

@@ -1,0 +1,30 @@
+"""Reducing a stream's rows within each task, before they are shuffled to a stateful step."""
+
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# This many of a task's Arrow batches are held and reduced together.
+_BATCHES_AT_ONCE = 100
+
+
+def thin_out(rows: DataFrame, keys: Sequence[str], first_by: str | None = None) -> DataFrame:
+    """Of a task's rows with equal ``keys``, pass on one: the lowest in ``first_by``, if given.
+
+    Unlike an aggregate, a stateful step has no partial phase, so a key that is repeated very often
+    would flood one task. Rows in different tasks still repeat, and the step must deal with those.
+    """
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            held = pa.Table.from_batches(some)
+            held = held.sort_by(first_by) if first_by else held
+            numbered = held.append_column("place", pa.array(np.arange(len(held))))
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("place", "min")])
+            kept = held.take(firsts["place_min"])
+            yield from kept.to_batches(max_chunksize=max(map(len, some)))
+
+    return rows.mapInArrow(reduce, rows.schema)

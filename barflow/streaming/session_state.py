@@ -8,11 +8,10 @@ them clear of the session's time zone.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,14 +21,12 @@ from barflow.functions.series import SESSION
 from barflow.operators.bars import with_session_date
 from barflow.operators.features import AVERAGE_SPANS, INTRADAY_NUMBERS, bar_ratios
 from barflow.sources.tables import ddl, doubles
+from barflow.streaming.combine import thin_out
 
 # A session's state is dropped when no new bar has arrived for it for this long. Even the feed's
 # stragglers come within a day; one that came later than this would start its session anew.
 SESSION_MEMORY = "30 days"
 
-# This many Arrow batches of a task are reduced together before the shuffle.
-_BATCHES_TO_COMBINE = 100
-
 _KEPT_CLOSES = max(*AVERAGE_SPANS, RSI_BARS + 1)
 
 
@@ -48,22 +45,6 @@ class Step:
     advance: Callable[..., tuple[list[np.ndarray], tuple]]
 
 
-def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _BATCHES_TO_COMBINE):
-        rows = pa.Table.from_batches(some).sort_by("update_id")
-        numbered = rows.append_column("row", pa.array(np.arange(len(rows))))
-        bars = numbered.group_by(["symbol", "bar_time"], use_threads=False)
-        yield from rows.take(bars.aggregate([("row", "min")])["row_min"]).to_batches()
-
-
-def first_versions(minute_bars: DataFrame) -> DataFrame:
-    """Thin out repeats and revisions before the shuffle, as only a bar's first version can count.
-
-    A stream cannot aggregate ahead of a stateful step, so each task combines its own rows.
-    """
-    return minute_bars.mapInArrow(_first_arrivals, minute_bars.schema)
-
-
 def _ever_later(batches: Iterator[pd.DataFrame], order: str, after: int) -> dict[str, np.ndarray]:
     """In ``order``, the columns of the rows whose bar is later than ``after`` and all before them.
 
@@ -155,11 +136,12 @@ def with_close_indicators(bars: DataFrame, order: str, clock: str) -> DataFrame:
     return _per_session(with_session_date(bars), order, clock, step)
 
 
-def with_live_features(bars: DataFrame, order: str, clock: str) -> DataFrame:
-    """``with_close_indicators`` made up to the whole live feature set, with 0 for the undefined."""
+def with_live_features(minute_bars: DataFrame) -> DataFrame:
+    """The whole live feature set of each new bar in the one-minute feed, 0 where undefined."""
+    first_versions = thin_out(minute_bars, ("symbol", "bar_time"), first_by="update_id")
+    features = with_close_indicators(first_versions, order="update_id", clock="fetched_at")
     ratios = {**bar_ratios(), "volume": F.col("volume").cast("double")}
-    features = with_close_indicators(bars, order, clock).withColumns(ratios)
-    return features.fillna(0.0, list(INTRADAY_NUMBERS))
+    return features.withColumns(ratios).fillna(0.0, list(INTRADAY_NUMBERS))
 
 
 def _advance_errors(

@@ -13,6 +13,7 @@ from barflow.operators.bars import BAR_SECONDS, priced, trade_bar_figures
 from barflow.sources.output import Output
 from barflow.sources.tables import TRADES, ddl
 from barflow.streaming.chain import AppendedTable, Chain
+from barflow.streaming.combine import thin_out
 from barflow.streaming.pace import Pace
 from barflow.streaming.session_state import with_close_indicators
 
@@ -33,13 +34,15 @@ def _deadline() -> Column:
 
 def _each_once(trades: DataFrame) -> DataFrame:
     """Copies share their ``reported_at``, so an id is forgotten as soon as the clock moves on."""
-    clocked = trades.withWatermark("reported_at", f"{DISORDER_SECONDS} seconds")
-    return clocked.dropDuplicates(["trade_id", "reported_at"])
+    identity = ["trade_id", "reported_at"]
+    clocked = thin_out(trades, identity).withWatermark("reported_at", f"{DISORDER_SECONDS} seconds")
+    return clocked.dropDuplicates(identity)
 
 
 def late_trades(trades: DataFrame) -> DataFrame:
     """The priced trades of a stream that missed their deadline, each once."""
-    return _each_once(priced(trades).where(F.col("reported_at") > _deadline()))
+    late = priced(trades).where(F.col("reported_at") > _deadline())
+    return _each_once(late)
 
 
 def final_bars(trades: DataFrame, clock_marks: DataFrame) -> DataFrame:

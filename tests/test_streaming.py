@@ -18,7 +18,7 @@ from barflow.sql_statements import statements
 from barflow.streaming import forecasts, trade_bars, upkeep
 from barflow.streaming.bar_log import FEATURE_LOG_COLUMNS
 from barflow.streaming.pace import Pace
-from barflow.streaming.session_state import first_versions, with_live_features
+from barflow.streaming.session_state import with_live_features
 from tests.support import assert_same_rows, deliver, run_sql, run_together, setting, utc
 
 # Each job's feed, and the order in which it must arrive; None where any order will do.
@@ -182,8 +182,8 @@ def test_a_session_with_many_versions_is_read_in_parts_and_later_forgotten(spark
     versions = [minute_bar(i, "A", f"2024-03-07 15:{m:02d}", i) for i, m in enumerate(minutes)]
     months_later = (200, "A", utc("2024-06-03 15:00"), 1.0, 1.0, 1.0, 1.0, 1, utc("2024-06-04"))
     deliver(tmp_path, MINUTE_BARS, [months_later, *reversed(versions)])
-    feed = first_versions(MINUTE_BARS.stream(spark, str(tmp_path)))
-    features = with_live_features(feed, "update_id", "fetched_at").select(*FEATURE_LOG_COLUMNS)
+    feed = MINUTE_BARS.stream(spark, str(tmp_path))
+    features = with_live_features(feed).select(*FEATURE_LOG_COLUMNS)
 
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
         writer = features.writeStream.format("memory").queryName("features")
