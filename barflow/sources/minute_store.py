@@ -26,7 +26,7 @@ class MinuteBarStore(VersionedTable):
     def __init__(self, folder: Location):
         super().__init__(folder, MINUTE_STORE_TYPES, F.col("session_date"))
 
-    def merge(self, minute_bars: DataFrame, label: str | None = None) -> list[str]:
+    def merge(self, minute_bars: DataFrame, label: str | None = None) -> set[str]:
         """Insert new bars and replace revised ones; return the trading days that were touched."""
         keys = ("symbol", "session_date", "bar_time")
         return self.upsert(with_session_date(minute_bars), keys, "update_id", label)

@@ -8,7 +8,7 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ class VersionedTable:
             raise FileNotFoundError(f"There is no committed table in {folder}")
         return cls(folder, commit["types"])
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The last complete version, or some of its partitions; empty before the first commit."""
         spark = self.folder.spark
         paths = [
@@ -75,15 +75,15 @@ class VersionedTable:
         unused = (name for name in data.names() if name not in in_use)
         return [(data / name).path for name in unused if int(name.partition("-")[0]) <= number]
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in."""
         if not self._is_partitioned:
-            return [WHOLE_TABLE]
-        return sorted(rows.agg(F.collect_set(self._partition)).first()[0])
+            return {WHOLE_TABLE}
+        return set(rows.agg(F.collect_set(self._partition)).first()[0])
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], version: str, label: str | None = None
-    ) -> list[str]:
+    ) -> set[str]:
         """Keep the highest ``version`` of each key, and return the partitions that were touched.
 
         An older version never replaces a newer one, so changes may come twice or out of order.
@@ -104,7 +104,10 @@ class VersionedTable:
         self.replace(kept.unionByName(rows.select(*self.types)), touched)
 
     def replace(
-        self, rows: DataFrame, partitions: Sequence[str] = (WHOLE_TABLE,), label: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (WHOLE_TABLE,),
+        label: str | None = None,
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``, in one atomic step."""
         if not partitions:

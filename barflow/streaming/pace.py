@@ -2,11 +2,12 @@
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from barflow.sources.output import Output
 
@@ -20,9 +21,9 @@ class Pace:
     """Whether a job ends when it has caught up, or stays ``live`` and refreshes on a timer.
 
     Without ``files_per_batch`` a batch takes all waiting files and orders their rows itself. With
-    it, a long backlog is worked off in steps, and the files must have arrived in the order of
-    their rows. Setting ``stop``, or creating a file named ``STOP`` in the output folder, ends the
-    job once its current batch is done.
+    it, a long backlog is worked off in steps, and the append-only jobs need the files to have
+    arrived in the order of their rows. Setting ``stop``, or creating a file named ``STOP`` in the
+    output folder, ends the job once its current batch is done.
     """
 
     live: bool = False
@@ -43,16 +44,17 @@ class Pace:
 
     def follow(self, output: Output, *queries: StreamingQuery) -> None:
         """Wait until the queries end or a stop is requested. If one fails, all are stopped."""
+        running, warned = list(queries), set()
         try:
-            running = list(queries)
             while running and not self.stop_requested(output):
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                _warn_of_dropped_rows((query.lastProgress for query in running), warned)
             for query in running:
                 _finish_batch(query)
         finally:
             for query in queries:
                 query.stop()
-                _warn_of_dropped_rows(query)
+                _warn_of_dropped_rows(query.recentProgress, warned)
 
     def for_each_batch(
         self, rows: DataFrame, output: Output, refresh: Callable[[DataFrame, int], None]
@@ -74,8 +76,10 @@ def _finish_batch(query: StreamingQuery) -> None:
             return
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
-    dropped = sum(state.numRowsDroppedByWatermark for state in operators)
-    if dropped:
-        log.warning("%d rows came out of arrival order, behind the watermark", dropped)
+def _warn_of_dropped_rows(batches: Iterable[StreamingQueryProgress | None], warned: set) -> None:
+    """Spark drops rows behind a watermark in silence. Say so, once for each batch."""
+    for batch in filter(None, batches):
+        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        if dropped and (batch.id, batch.batchId) not in warned:
+            warned.add((batch.id, batch.batchId))
+            log.warning("Batch %d left out %d rows that came out of order", batch.batchId, dropped)

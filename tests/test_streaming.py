@@ -87,7 +87,7 @@ def test_scoring_fails_at_once_without_a_model_table(spark, tmp_path, name):
         jobs()[name](spark, str(tmp_path))
 
 
-def test_a_bar_is_emitted_once_it_is_final_and_late_trades_are_set_aside(spark, tmp_path):
+def test_a_bar_is_emitted_when_final_and_late_trades_are_set_aside(spark, tmp_path, caplog):
     def trade(trade_id: int, traded: str, reported: str, price: float) -> tuple:
         return (trade_id, "A", utc(f"2024-03-07 {traded}"), price, 1, utc(f"2024-03-07 {reported}"))
 
@@ -107,6 +107,10 @@ def test_a_bar_is_emitted_once_it_is_final_and_late_trades_are_set_aside(spark,
     set_aside = spark.read.parquet(f"{output_dir}/late_trades").collect()
     assert [row.trade_id for row in set_aside] == [4]
 
+    assert "out of order" not in caplog.text
+    assert closes_after(trade(5, "15:00:50", "15:00:51", 4.0)) == [2.0]
+    assert caplog.text.count("left out 1 rows that came out of order") == 1
+
 
 def test_a_batch_that_fails_halfway_is_replayed_without_harm(spark, tmp_path, monkeypatch):
     data_dir, output = str(tmp_path), tmp_path / "out"
