@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.session import is_one_machine
 from barflow.sources.files import Location
 
+# The working folders that were made inside the innermost ``working_data`` block.
+_made: ContextVar[list[Location]] = ContextVar("working folders")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The cluster's shared working folder. Only a one-machine session may do without one."""
@@ -29,6 +34,29 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_data() -> Iterator[None]:
+    """Remove the checkpoints and working folders that are made inside the block when it ends.
+
+    DataFrames that read them must be used up by then. Outside any block, working data stays.
+    """
+    folders: list[Location] = []
+    outer = _made.set(folders)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def working_folder(spark: SparkSession, purpose: str) -> Location:
+    """A fresh folder that the enclosing ``working_data`` block removes."""
+    folder = fresh_folder(spark, purpose)
+    _made.get([]).append(folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage.
 
@@ -36,7 +64,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     sketched quantiles, so that losing an executor cannot make two readers of them disagree.
     """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    folder = pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _made.get([]).append(Location(rows.sparkSession, folder))
+    return pinned
+
+
+def stored(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and each reader scans only its own columns."""
+    folder = folder or working_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step on a DataFrame: its result is stored and its other working data removed."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = working_folder(rows.sparkSession, "table")
+        with working_data():
+            return stored(step(rows, *args, **kwargs), folder)
+
+    return run
 
 
 @contextmanager
