@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.sources.scratch import checkpoint
@@ -16,6 +16,16 @@ TASK_ROWS_SETTING = "spark.barflow.taskRows"
 BROADCAST_KEYS = 500_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one group that a task may get."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
+def broadcast_if_counted_few(short_rows: DataFrame) -> DataFrame:
+    """Count a stored or cached table and broadcast it if it is small; else joins shuffle it."""
+    return F.broadcast(short_rows) if short_rows.count() <= BROADCAST_KEYS else short_rows
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups that ``keys`` make of a table; without keys the table is one group.
@@ -39,7 +49,7 @@ class Groups:
     @classmethod
     def from_sizes(cls, sizes: DataFrame, keys: Sequence[str]) -> "Groups":
         """The same from a table that already holds each group's ``count``."""
-        task_rows = int(sizes.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+        task_rows = rows_per_task(sizes.sparkSession)
         too_large = checkpoint(sizes.where(F.col("count") > task_rows).select(*keys, "count"))
         n_heavy, largest = too_large.agg(F.count("*"), F.max("count")).first()
         if not n_heavy:
@@ -78,11 +88,11 @@ class Groups:
         share = F.pmod(F.xxhash64(*rows.columns), "_shares").alias("_share")
         return self._with_share_count(rows).select(*rows.columns, share)
 
-    def join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+    def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Give each row its group's row of ``per_group``, share by share for the heavy groups."""
         if self.heavy is None:
-            return rows.join(per_group, list(self.keys))
+            return rows.join(per_group, list(self.keys), how)
         every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_share")
         copies = self._with_share_count(per_group).select(*per_group.columns, every_share)
         shared = rows if "_share" in rows.columns else self.with_share(rows)
-        return shared.join(copies, [*self.keys, "_share"]).drop("_share")
+        return shared.join(copies, [*self.keys, "_share"], how).drop("_share")
