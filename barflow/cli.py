@@ -24,7 +24,8 @@ from barflow.plans import (
 )
 from barflow.session import build_session
 from barflow.sources.output import Output
-from barflow.streaming import bar_log, forecasts, trade_bars, upkeep
+from barflow.sources.scratch import working_data
+from barflow.streaming import bar_log, forecasts, polled_dashboard, trade_bars, upkeep
 from barflow.streaming.pace import Pace
 
 JOB_MODULES = (
@@ -43,6 +44,7 @@ JOB_MODULES = (
     upkeep,
     bar_log,
     forecasts,
+    polled_dashboard,
     trade_bars,
 )
 
@@ -50,6 +52,7 @@ JOB_MODULES = (
 JOB_OPTIONS = {
     "features_dir": {"help": "train on this saved CSV feature table instead of deriving one"},
     "run_stamp": {"help": "archive the report under this yyyyMMdd_HHmmss stamp"},
+    "shards": {"type": int, "help": "how many parts of the data train side by side"},
     "steps": {"type": int, "help": "how many bars to forecast"},
     "tape_goes_on": {"action": "store_true", "help": "leave the last minutes' bars open"},
 }
@@ -94,6 +97,7 @@ def _pace(arguments: argparse.Namespace) -> Pace:
     return pace
 
 
+@working_data()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. One that stores nothing of its own has its result saved under its name."""
     arguments = _parser().parse_args(argv)

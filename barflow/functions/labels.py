@@ -25,7 +25,19 @@ RSI_ADVICE = {
 GRADES = ("Excellent", "Good", "Fair", "Poor")
 GRADE_LIMITS = {"mae": (2, 5, 10), "rmse": (3, 7, 15), "mape": (1.5, 3, 5)}
 
-# The same for the size of the gap between prediction and price, in percent.
+# What the dashboard says about each grade.
+GRADE_NOTES = {
+    "Excellent": "High accuracy",
+    "Good": "Moderate accuracy",
+    "Fair": "Acceptable accuracy",
+    "Poor": "Low accuracy",
+}
+
+# The signals that call a rise of the price, and those that call a fall.
+RISING_SIGNALS = ("Buy", "Upward", "Bullish")
+FALLING_SIGNALS = ("Sell", "Downward", "Bearish")
+
+# Tiers and limits for the size of the gap between prediction and price, in percent.
 GAP_TIERS = ("close", "caution", "miss")
 GAP_LIMITS = (2, 5)
 
@@ -50,6 +62,11 @@ def _three_way(value: Column, low: float, high: float, labels: Sequence[str]) ->
     return F.when(value < low, below).when(value > high, above).when(value.isNotNull(), between)
 
 
+def _looked_up(texts: dict[str, str], label: Column) -> Column:
+    table = F.create_map(*(F.lit(text) for entry in texts.items() for text in entry))
+    return F.try_element_at(table, label)
+
+
 def trend(change_pct: Column, limit: float = TREND_LIMIT_PCT) -> Column:
     """``up`` or ``down`` for a price change beyond ``limit`` percent, else ``flat``."""
     return _three_way(change_pct, -limit, limit, ("down", "flat", "up"))
@@ -78,6 +95,11 @@ def grade(measure: str, value: Column) -> Column:
     return _first_below(_settled(value), GRADE_LIMITS[measure], GRADES)
 
 
+def grade_note(model_grade: Column) -> Column:
+    """The description that goes with a result of ``grade``."""
+    return _looked_up(GRADE_NOTES, model_grade)
+
+
 def rsi_status(rsi: Column) -> Column:
     """One of five zones, from ``Oversold`` to ``Overbought``."""
     level = _settled(rsi)
@@ -90,8 +112,7 @@ def rsi_status(rsi: Column) -> Column:
 
 def rsi_advice(status: Column) -> Column:
     """The advice that goes with a result of ``rsi_status``."""
-    advice = F.create_map(*(F.lit(text) for entry in RSI_ADVICE.items() for text in entry))
-    return F.try_element_at(advice, status)
+    return _looked_up(RSI_ADVICE, status)
 
 
 def rsi_signal(rsi: Column) -> Column:

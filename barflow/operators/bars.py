@@ -7,7 +7,9 @@ from barflow.columns import DAILY_FIELDS, MINUTE_VALUES
 from barflow.functions import clock
 from barflow.functions.numbers import named
 from barflow.functions.series import DAILY, SESSION, TAPE, Series
+from barflow.operators.groups import broadcast_if_counted_few
 from barflow.operators.versions import newest
+from barflow.sources.scratch import checkpoint
 
 BAR_SECONDS = 60
 
@@ -24,18 +26,26 @@ def with_session_date(bars: DataFrame) -> DataFrame:
     return bars.withColumn("session_date", clock.session_date(F.col("bar_time")))
 
 
-def session_bars(minute_bars: DataFrame) -> DataFrame:
+def session_bars(minute_bars: DataFrame, version: str = "update_id") -> DataFrame:
     """The current version of each one-minute bar, with its trading day."""
-    versions = minute_bars.select("symbol", "bar_time", "update_id", *MINUTE_VALUES)
-    current = newest(versions, ("symbol", "bar_time"), "update_id")
+    versions = minute_bars.select("symbol", "bar_time", version, *MINUTE_VALUES)
+    current = newest(versions, ("symbol", "bar_time"), version)
     return with_session_date(current).select(*SESSION.row_key, *MINUTE_VALUES)
 
 
-def latest_session(bars: DataFrame) -> DataFrame:
-    """The rows of each symbol's own latest trading day.
+def latest_versions(minute_bars: DataFrame) -> DataFrame:
+    """Out of a long history, all versions of the bars of each symbol's own latest trading day.
 
-    Spark applies a filter on a rank within each task first, so older days are not shuffled.
+    The days come from a pass over two columns. Unless the symbols are too many to broadcast, older
+    rows are then dropped as they are read, before anything is shuffled.
     """
+    last_bars = minute_bars.groupBy("symbol").agg(F.max("bar_time").alias("bar_time"))
+    days = broadcast_if_counted_few(checkpoint(with_session_date(last_bars).drop("bar_time")))
+    return with_session_date(minute_bars).join(days, list(SESSION.keys), "left_semi")
+
+
+def latest_session(bars: DataFrame) -> DataFrame:
+    """Out of the bars of a few days, those of each symbol's own latest one, in a single pass."""
     recency = F.rank().over(Window.partitionBy("symbol").orderBy(F.desc("session_date")))
     return bars.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
 

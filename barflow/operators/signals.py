@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions import labels
 from barflow.functions.errors import error_measures
-from barflow.functions.numbers import named, percent_change
+from barflow.functions.numbers import named, percent_change, percent_of
 from barflow.functions.series import SESSION
 
 # Momentum spans five closes, and is only reported once the session is longer than that.
@@ -79,11 +79,11 @@ def price_panel() -> Panel:
     return figures, {"price_change_pct": change, "trend": labels.trend(change)}
 
 
-def volume_panel() -> Panel:
+def volume_panel(volume_type: str = "bigint") -> Panel:
     """The change from the session's first volume to its last; 0 if it opened without volume."""
     figures = {
-        "first_volume": _first("volume").cast("bigint"),
-        "last_volume": _last("volume").cast("bigint"),
+        "first_volume": _first("volume").cast(volume_type),
+        "last_volume": _last("volume").cast(volume_type),
     }
     first = F.col("first_volume")
     change = F.when(first > 0, percent_change(first, F.col("last_volume"))).otherwise(0.0)
@@ -111,16 +111,23 @@ def with_momentum_base(bars: DataFrame) -> DataFrame:
     return bars.withColumn("momentum_base", SESSION.previous("close", MOMENTUM_BARS - 1))
 
 
+def _momentum(n_bars: Column, base: Column, close: Column) -> Column:
+    return F.when(n_bars > MOMENTUM_BARS, percent_change(base, close)).otherwise(0.0)
+
+
+def _sentiment_score() -> Column:
+    terms = (F.col("momentum_pct"), 100 - F.col("rsi"), F.col("volume_trend_pct"))
+    return sum(weight * term for weight, term in zip(SENTIMENT_WEIGHTS, terms)) / 100
+
+
 def sentiment_panel() -> Panel:
     """Momentum, relative strength and the last volume against the mean, blended into one score."""
-    momentum = percent_change(_last("momentum_base"), _last("close"))
     figures = {
         "rsi": _last("rsi"),
-        "momentum_pct": F.when(F.count("*") > MOMENTUM_BARS, momentum).otherwise(0.0),
+        "momentum_pct": _momentum(F.count("*"), _last("momentum_base"), _last("close")),
         "volume_trend_pct": percent_change(F.avg("volume"), _last("volume")),
     }
-    terms = (F.col("momentum_pct"), 100 - F.col("rsi"), F.col("volume_trend_pct"))
-    score = sum(weight * term for weight, term in zip(SENTIMENT_WEIGHTS, terms)) / 100
+    score = _sentiment_score()
     return figures, {"sentiment_score": score, "sentiment": labels.sentiment(score)}
 
 
@@ -153,13 +160,56 @@ def per_session(bars: DataFrame, *panels: Panel) -> DataFrame:
     return bars.groupBy(*SESSION.keys).agg(*named(figures)).withColumns(derived)
 
 
-def snapshots(scored: DataFrame) -> DataFrame:
+def snapshots(scored: DataFrame, volume_type: str = "bigint") -> DataFrame:
     """One row per session with all of the dashboard's figures and labels."""
-    market = (price_panel(), volume_panel(), rsi_panel(), ema_panel(), sentiment_panel())
+    market = (price_panel(), volume_panel(volume_type), rsi_panel(), ema_panel(), sentiment_panel())
     sessions = per_session(with_momentum_base(scored), *market, outlook_panel(), accuracy_panel())
     return sessions.select(*SNAPSHOT_TYPES)
 
 
+def with_replayed_figures(bars: DataFrame) -> DataFrame:
+    """Add the session's figures as they stood at each bar, and the ``next_close`` to judge by."""
+    volume_so_far = F.avg("volume").over(SESSION.so_far())
+    return with_momentum_base(bars).withColumns(
+        {
+            "momentum_pct": _momentum(SESSION.row_no(), F.col("momentum_base"), F.col("close")),
+            "volume_trend_pct": percent_change(volume_so_far, F.col("volume")),
+            "next_close": F.lead("close").over(SESSION.ordered()),
+        }
+    )
+
+
+def hit_rates(replayed: DataFrame) -> DataFrame:
+    """From scored ``with_replayed_figures``, how the price moved after each value of each signal.
+
+    A bar is judged if its close and the next are above 0. A signal that calls no move has no hits.
+    """
+    close, next_close, value = F.col("close"), F.col("next_close"), F.col("signal_value")
+    shown = {
+        "ema_signal": labels.ema_signal(F.col("ema_5"), F.col("ema_20")),
+        "rsi_signal": labels.rsi_signal(F.col("rsi")),
+        "direction": labels.direction(percent_change(close, F.col("predicted_price"))),
+        "sentiment": labels.sentiment(_sentiment_score()),
+    }
+    is_hit = F.when(value.isin(*labels.RISING_SIGNALS), next_close > close).when(
+        value.isin(*labels.FALLING_SIGNALS), next_close < close
+    )
+    n_bars, n_hits = F.count("*"), F.sum(is_hit.cast("int"))
+    figures = {
+        "n_bars": n_bars,
+        "n_hits": n_hits,
+        "hit_pct": percent_of(n_hits, n_bars),
+        "mean_return_pct": F.avg(percent_change(close, next_close)),
+    }
+    return (
+        replayed.where((close > 0) & (next_close > 0))
+        .withColumns(shown)
+        .unpivot(["symbol", "close", "next_close"], list(shown), "signal_name", "signal_value")
+        .groupBy("symbol", "signal_name", "signal_value")
+        .agg(*named(figures))
+    )
+
+
 def with_prediction_band(scored: DataFrame) -> DataFrame:
     """Add a band around each prediction, as wide as the errors of its whole session suggest."""
     predicted = F.col("predicted_price")

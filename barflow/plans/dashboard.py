@@ -11,12 +11,11 @@ from barflow.functions.indicators import rsi
 from barflow.functions.series import SESSION
 from barflow.models import deployed
 from barflow.operators import signals
-from barflow.operators.bars import latest_session
 from barflow.operators.features import AVERAGE_SPANS, live_features, with_previous_close
 from barflow.operators.smoothing import with_ema
-from barflow.plans.inputs import read_sessions
+from barflow.plans.inputs import read_latest_sessions, read_sessions
 from barflow.sources.output import Output
-from barflow.sources.scratch import checkpoint
+from barflow.sources.scratch import checkpoint, working_data
 from barflow.sources.tables import LINEAR_MODELS, MINUTE_BARS
 from barflow.sources.versioned import VersionedTable
 
@@ -28,7 +27,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     models = LINEAR_MODELS.read(spark, data_dir)
-    return deployed.score(live_features(latest_session(read_sessions(spark, data_dir))), models)
+    return deployed.score(live_features(read_latest_sessions(spark, data_dir)), models)
 
 
 def _unscorable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +129,23 @@ def market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.per_session(bars, signals.sentiment_panel())
 
 
+def signal_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the four trading signals at every bar, and count how often the price went their way.
+
+    A bar's signals are those that the dashboard showed when it was the last; no later bar enters.
+    """
+    models = LINEAR_MODELS.read(spark, data_dir)
+    Output.at(spark, output_dir).report(unscorable_symbols=_unscorable(spark, data_dir))
+    replayed = signals.with_replayed_figures(live_features(read_sessions(spark, data_dir)))
+    return signals.hit_rates(deployed.predict(replayed, models))
+
+
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the lines of the dashboard's charts for each symbol's latest session, bar by bar."""
     return signals.chart_series(_scored_latest(spark, data_dir))
 
 
+@working_data()
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,16 +7,18 @@ from barflow.columns import DAILY_FIELDS, DAILY_VALUES, MINUTE_VALUES, PRICES
 from barflow.functions.clock import utc_date
 from barflow.functions.series import DAILY, SESSION
 from barflow.operators import bars
-from barflow.plans.inputs import read_daily_series, read_sessions
-from barflow.sources import daily_files, quote_feed
+from barflow.plans.inputs import read_daily_series, read_latest_sessions, read_sessions
+from barflow.sources import daily_files, price_files, quote_feed
+from barflow.sources.files import Location
 from barflow.sources.minute_store import MinuteBarStore
 from barflow.sources.output import Output
-from barflow.sources.scratch import fresh_folder
+from barflow.sources.scratch import checkpoint, working_data, working_folder
 from barflow.sources.tables import (
     DAILY_BARS,
     DAILY_LINES,
     FEED_POLLS,
     MINUTE_BARS,
+    PRICE_FILES,
     TRADES,
     ddl,
     doubles,
@@ -32,24 +34,40 @@ HISTORY_TYPES = {
 }
 
 
+@working_data()
 def import_price_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn a folder of downloaded ``<symbol>.csv`` files into ``daily_lines`` and ``daily_bars``.
+    """Turn downloaded ``<symbol>.csv`` files into the tables ``daily_lines`` and ``daily_bars``.
 
-    Afterwards ``output_dir`` serves as the data folder of all jobs on daily prices.
+    ``data_dir`` is the download folder itself, subfolders included, or holds its files as the
+    table ``price_files``. Afterwards ``output_dir`` serves as the data folder of all jobs on daily
+    prices. Of the rows for one date, the last line of the latest download ``is_current``. Lines
+    that do not fit their header go to ``quarantine``, and files that bring nothing are reported.
     """
-    output = Output.at(spark, output_dir)
-    lines = output.save(DAILY_LINES.file_name, daily_files.read_price_files(spark, data_dir))
-    typed = daily_files.data_rows(daily_files.parse_lines(lines)).withColumns(
-        {
-            "row_id": F.col("line_id"),
-            "volume": F.round("volume").try_cast("bigint"),
-            "loaded_at": F.current_timestamp(),
-        }
+    output, source = Output.at(spark, output_dir), Location(spark, data_dir)
+    if (source / PRICE_FILES.file_name).exists():
+        files = price_files.landed(PRICE_FILES.read(spark, data_dir))
+    else:
+        files = price_files.read_folder(source)
+    files = checkpoint(price_files.described(files))
+    lines = price_files.lines(files)
+    misfits = lines.where("NOT fits").select("file_id", "file_path", "line_no", "line_text")
+    skipped = files.where("status != 'ok'").select("file_id", "file_path", "status")
+
+    # Ids ascend with file and line. They depend on sampled ranges, so they are stored first.
+    in_order = checkpoint(price_files.typed_rows(lines)).orderBy("file_id", "line_no")
+    rows = output.save("imported", in_order.withColumn("row_id", F.monotonically_increasing_id()))
+    texts = rows.withColumnRenamed("row_id", "line_id").select(*DAILY_LINES.types)
+    output.side_by_side(
+        lambda: output.save(DAILY_LINES.file_name, texts),
+        lambda: output.save(DAILY_BARS.file_name, rows.select(*DAILY_BARS.types)),
+        lambda: output.save("quarantine", misfits),
+        lambda: output.report(skipped_files=skipped),
     )
-    output.save(DAILY_BARS.file_name, typed.select(*DAILY_BARS.types))
-    return lines
+    last = rows.dropna(subset="trade_date").groupBy(*DAILY.row_key).agg(F.max("row_id").alias("id"))
+    current = last.select(F.col("id").alias("row_id"), F.lit(True).alias("is_current"))
+    return rows.join(current, "row_id", "left").fillna(False).drop("row_id", "line_text")
 
 
 def load_daily_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,18 +100,19 @@ def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log for every answer of the quote service whether it is usable and how many bars it has."""
-    return quote_feed.poll_status(FEED_POLLS.read(spark, data_dir))
+    return quote_feed.poll_status(quote_feed.parse_polls(FEED_POLLS.read(spark, data_dir)))
 
 
 def normalize_feed_polls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the quote service's answers into typed one-minute bars, and report unusable answers."""
-    polls = FEED_POLLS.read(spark, data_dir)
-    Output.at(spark, output_dir).report(unusable_polls=quote_feed.unusable_polls(polls))
-    return quote_feed.poll_bars(polls)
+    lines = checkpoint(quote_feed.parse_polls(FEED_POLLS.read(spark, data_dir)))
+    Output.at(spark, output_dir).report(unusable_polls=quote_feed.unusable_polls(lines))
+    return quote_feed.poll_bars(lines)
 
 
+@working_data()
 def upsert_minute_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -111,7 +130,7 @@ def upsert_minute_bars(
     if pending:
         # One pass sorts the feed into deliveries, so that no merge has to scan all of it.
         waiting = feed.where(F.col("delivery").isin(pending))
-        staging = Output(fresh_folder(spark, "staging"))
+        staging = Output(working_folder(spark, "staging"))
         staged = staging.save("deliveries", waiting, partition_by="delivery")
         for day in pending:
             store.merge(staged.where(F.col("delivery") == day), labels[day])
@@ -120,7 +139,7 @@ def upsert_minute_bars(
 
 def latest_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve each symbol's own latest trading day of one-minute bars, numbered from 1."""
-    latest = bars.latest_session(read_sessions(spark, data_dir))
+    latest = read_latest_sessions(spark, data_dir)
     bar_no = SESSION.row_no().cast("int").alias("bar_no")
     return latest.select(*SESSION.row_key, bar_no, *MINUTE_VALUES)
 
@@ -142,15 +161,13 @@ def merge_sessions_into_daily(
     that day arrives. ``origin`` tells which of the two a bar came from.
     """
     folder = Output.at(spark, output_dir).folder / "daily_history"
-    history = VersionedTable(folder, HISTORY_TYPES, F.year("trade_date"))
-    loads = DAILY_BARS.read(spark, data_dir).dropna(subset="trade_date")
-    delivered = bars.daily_series(loads).withColumn("origin", F.lit("daily"))
-    history.put(delivered, DAILY.row_key, stale=loads)
+    history = VersionedTable(folder, HISTORY_TYPES, DAILY.row_key, partition=F.year("trade_date"))
+    history.put(read_daily_series(spark, data_dir).withColumn("origin", F.lit("daily")))
 
     rolled_up = bars.roll_up_sessions(read_sessions(spark, data_dir))
     stored = history.read().where(F.col("origin") == "daily")
     stand_ins = rolled_up.join(stored, list(DAILY.row_key), "left_anti")
-    history.put(stand_ins.withColumn("origin", F.lit("session")), DAILY.row_key)
+    history.put(stand_ins.withColumn("origin", F.lit("session")))
     return history.read()
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators.bars import daily_series, session_bars
+from barflow.operators.bars import daily_series, latest_versions, session_bars
 from barflow.operators.features import daily_features
 from barflow.sources.tables import DAILY_BARS, MINUTE_BARS
 
@@ -20,3 +20,8 @@ def read_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each one-minute bar, with its trading day."""
     return session_bars(MINUTE_BARS.read(spark, data_dir))
+
+
+def read_latest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each symbol's own latest trading day only."""
+    return session_bars(latest_versions(MINUTE_BARS.read(spark, data_dir)))

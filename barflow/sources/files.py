@@ -22,6 +22,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full address, with its scheme."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self._resolve()

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from barflow.columns import PRICES
 from barflow.operators.bars import with_session_date
+from barflow.operators.versions import newest
 from barflow.sources.files import Location
 from barflow.sources.tables import doubles
 from barflow.sources.versioned import VersionedTable
 
+SESSION_KEY_TYPES = {"symbol": "string", "session_date": "date", "bar_time": "timestamp"}
+
 MINUTE_STORE_TYPES = {
-    "symbol": "string",
-    "session_date": "date",
-    "bar_time": "timestamp",
+    **SESSION_KEY_TYPES,
     "update_id": "bigint",
     **doubles(*PRICES),
     "volume": "bigint",
@@ -24,9 +25,9 @@ class MinuteBarStore(VersionedTable):
     """The current version of every one-minute bar, partitioned by trading day."""
 
     def __init__(self, folder: Location):
-        super().__init__(folder, MINUTE_STORE_TYPES, F.col("session_date"))
+        day = F.col("session_date")
+        super().__init__(folder, MINUTE_STORE_TYPES, list(SESSION_KEY_TYPES), "update_id", day)
 
-    def merge(self, minute_bars: DataFrame, label: str | None = None) -> set[str]:
-        """Insert new bars and replace revised ones; return the trading days that were touched."""
-        keys = ("symbol", "session_date", "bar_time")
-        return self.upsert(with_session_date(minute_bars), keys, "update_id", label)
+    def merge(self, minute_bars: DataFrame, label: str | None = None) -> None:
+        """Insert new bars and replace revised ones. Bars may come twice or out of order."""
+        self.put(newest(with_session_date(minute_bars), self.keys, self.version), label)

@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import UTC, datetime
 from functools import partial
 
@@ -81,8 +82,13 @@ class Output:
             *(partial(self.save, f"reports/{name}", rows) for name, rows in reports.items())
         )
 
+    def report_batch(self, batch_id: int, **reports: DataFrame) -> None:
+        """Save one batch's part of a stream's reports. A replayed batch replaces its own."""
+        self.report(**{f"{name}/batch={batch_id}": rows for name, rows in reports.items()})
+
     def side_by_side(self, *steps: Callable[[], object]) -> list:
         """Run independent steps as concurrent Spark jobs and return their results in order."""
         with ThreadPoolExecutor(len(steps)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            inheriting = inheritable_thread_target(self.spark)
+            running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
             return [step.result() for step in running]

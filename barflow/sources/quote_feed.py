@@ -1,5 +1,7 @@
 """Answers of the quote service: CSV text whose header varies in case, order and extra columns."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,7 @@ def _lines(polls: DataFrame) -> DataFrame:
     index of the time and of each number. The layout is null if one of them is lacking.
     """
     header = parsing.split_fields(parsing.ascii_lower(F.substring_index("response", "\n", 1)))
-
-    def index_of(name: str) -> Column:
-        return (F.nullif(F.array_position("header", name), F.lit(0)) - 1).cast("int")
-
+    index_of = partial(parsing.index_of, F.col("header"))
     indexes = F.array(F.coalesce(*map(index_of, TIME_HEADERS)), *map(index_of, MINUTE_VALUES))
     answers = polls.distinct().withColumn("header", F.transform(header, lambda name: F.trim(name)))
     described = answers.select(
@@ -45,36 +44,45 @@ def _bar_time() -> Column:
     return F.when(F.size("fields") == F.col("width"), parsing.parse_instant(_field(0)))
 
 
-def poll_bars(polls: DataFrame) -> DataFrame:
-    """One typed row per bar in each answer. ``line_no`` counts from the header, which is 1."""
-    numbers = [
-        parsing.parse_number(_field(place)).alias(name)
-        for place, name in enumerate(MINUTE_VALUES, start=1)
-    ]
-    line_no, bar_time = (F.col("index") + 1).alias("line_no"), _bar_time().alias("bar_time")
-    typed = _lines(polls).select("poll_id", line_no, "symbol", bar_time, *numbers)
-    return typed.dropna(subset="bar_time")
+def parse_polls(polls: DataFrame) -> DataFrame:
+    """Every line of every distinct answer, typed. ``line_no`` counts from the header, which is 1.
 
-
-def poll_status(polls: DataFrame) -> DataFrame:
-    """One row per answer: whether it is usable, and how many of its lines are bars."""
+    Both the bars and the answers' status follow from these rows, so they need parsing only once.
+    """
     has_text = (F.size("fields") > 1) | (parsing.field_at(F.col("fields"), 0) != "")
+    return _lines(polls).select(
+        *_POLL,
+        (F.col("index") + 1).alias("line_no"),
+        has_text.alias("has_text"),
+        F.col("layout").isNotNull().alias("has_layout"),
+        _bar_time().alias("bar_time"),
+        *(parsing.parse_number(_field(n)).alias(name) for n, name in enumerate(MINUTE_VALUES, 1)),
+    )
+
+
+def poll_bars(lines: DataFrame) -> DataFrame:
+    """The parsed lines that are bars."""
+    bars = lines.dropna(subset="bar_time")
+    return bars.select("poll_id", "line_no", "symbol", "bar_time", *MINUTE_VALUES)
+
+
+def poll_status(lines: DataFrame) -> DataFrame:
+    """From parsed lines, one row per answer: whether it is usable, and how many lines are bars."""
     n_bars = F.count("bar_time")
     status = (
-        F.when(F.count_if(has_text) == 0, "failed")
-        .when(F.count("layout") == 0, "bad_header")
+        F.when(F.count_if("has_text") == 0, "failed")
+        .when(F.count_if("has_layout") == 0, "bad_header")
         .when(n_bars == 0, "empty")
         .otherwise("ok")
     )
-    timed = _lines(polls).withColumn("bar_time", _bar_time())
-    return timed.groupBy(*_POLL).agg(
+    return lines.groupBy(*_POLL).agg(
         status.alias("status"),
         n_bars.alias("n_bars"),
-        (F.count_if(has_text & (F.col("index") > 0)) - n_bars).alias("n_rejected"),
+        (F.count_if(F.col("has_text") & (F.col("line_no") > 1)) - n_bars).alias("n_rejected"),
         F.max("bar_time").alias("last_bar_time"),
     )
 
 
-def unusable_polls(polls: DataFrame) -> DataFrame:
-    """The answers that bring no bar, with the reason as ``status``."""
-    return poll_status(polls).where(F.col("status") != "ok")
+def unusable_polls(lines: DataFrame) -> DataFrame:
+    """From parsed lines, the answers that bring no bar, with the reason as ``status``."""
+    return poll_status(lines).where(F.col("status") != "ok")

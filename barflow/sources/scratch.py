@@ -87,13 +87,3 @@ def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame
             return stored(step(rows, *args, **kwargs), folder)
 
     return run
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache repeatable rows while several writes use them. Lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

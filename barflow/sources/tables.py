@@ -86,6 +86,12 @@ DAILY_LINES = InputTable(
     "daily_lines", {"line_id": "bigint", "symbol": "string", "line_text": "string"}
 )
 
+# A download folder, one row per whole file. ``file_id`` is higher for a symbol's later downloads.
+PRICE_FILES = InputTable(
+    "price_files",
+    {"file_id": "bigint", "file_path": "string", "modified_at": "timestamp", "content": "string"},
+)
+
 # Typed daily history. Of the rows for one symbol and date, the highest ``row_id`` is current.
 DAILY_BARS = InputTable(
     "daily_bars",

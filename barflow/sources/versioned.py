@@ -1,47 +1,64 @@
-"""A Parquet table that can be updated in place while others read it.
+"""A Parquet table of symbols' rows that can be updated while others read it.
 
-Overwriting Parquet folders is not atomic: a stop in the middle loses rows. So a change writes the
-partitions it touches to a new folder, and then one small commit file that lists the current folder
-of every partition. Readers follow the newest commit and never see half a change. A table has one
-writer at a time.
+Overwriting Parquet folders is not atomic, and costs as much as the folder however little changes.
+So a change writes only its own rows, as a new layer, and then one small commit file that lists the
+layers of every partition. Readers follow the newest commit, never see half a change, and let the
+newer rows of a key hide the older ones. A table has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.versions import newest
 from barflow.sources.files import Location
 from barflow.sources.tables import ddl
 
-# Superseded versions stay readable for this many commits, for readers that are still on them.
+# Superseded layers stay readable for this many commits, for readers that are still on them.
 KEPT_COMMITS = 10
 
-# Up to this many partitions are written as they come. More are clustered first, since each task
-# would otherwise open a file in each of them.
-UNCLUSTERED_PARTITIONS = 8
+# A partition that has gathered this many layers is rewritten as one.
+MAX_LAYERS = 16
 
-# The one partition of a table that is not split.
-WHOLE_TABLE = "all"
+# Files are sorted by a hash bucket of the symbol, so a read for a few symbols skips most pages.
+SYMBOL_BUCKETS = 256
+
+# Every stored row also carries its bucket and the number of the commit that brought it.
+_BOOKKEEPING = {"_bucket": "int", "_commit": "bigint"}
+
+
+class Reach(NamedTuple):
+    """The partitions and symbol buckets that some rows belong in."""
+
+    partitions: Collection[str]
+    buckets: Collection[int]
 
 
 class VersionedTable:
     """A stored table with the columns in ``types``, split by the value of ``partition``.
 
-    ``partition`` should be a calendar period, never null: a change costs as much as the periods
-    it touches, and their names pass through the commit file.
+    The rows that one change brings for a value of ``keys`` replace all its stored rows, unless
+    those have a higher ``version``. Without keys, changes only add rows. ``partition`` should be a
+    calendar period that the keys determine, never null: its values pass through the commit file.
     """
 
-    def __init__(self, folder: Location, types: dict[str, str], partition: Column | None = None):
-        self.folder = folder
-        self.types = types
+    def __init__(
+        self,
+        folder: Location,
+        types: dict[str, str],
+        keys: Sequence[str] = (),
+        version: str | None = None,
+        partition: Column | None = None,
+    ):
+        self.folder, self.types, self.keys, self.version = folder, types, list(keys), version
         self._is_partitioned = partition is not None
-        self._partition = partition.cast("string") if self._is_partitioned else F.lit(WHOLE_TABLE)
+        self._partition = partition.cast("string") if self._is_partitioned else F.lit("all")
         self._own_commits: list[tuple[Location, set[str]]] = []
-        self._own_versions: set[str] = set()
+        self._own_layers: set[str] = set()
 
     @classmethod
     def open(cls, folder: Location) -> "VersionedTable":
@@ -49,20 +66,19 @@ class VersionedTable:
         number, commit = _newest_commit(folder)
         if not number:
             raise FileNotFoundError(f"There is no committed table in {folder}")
-        return cls(folder, commit["types"])
+        return cls(folder, commit["types"], commit["keys"], commit["version"])
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The last complete version, or some of its partitions; empty before the first commit."""
-        spark = self.folder.spark
-        paths = [
-            (self.folder / "data" / version / f"part={partition}").path
-            for partition, version in _newest_commit(self.folder)[1]["partitions"].items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
-            return spark.range(0).selectExpr(*nulls).limit(0)
-        return spark.read.schema(ddl(self.types)).parquet(*paths)
+    def reach_of(self, rows: DataFrame) -> Reach:
+        """Where the stored rows lie that share a partition and a symbol with these."""
+        return Reach(*rows.agg(F.collect_set(self._partition), F.collect_set(_bucket())).first())
+
+    def read(self, reach: Reach | None = None) -> DataFrame:
+        """The last complete version, or a part of it; empty before the first commit."""
+        return self._read(reach).select(*self.types)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that these rows belong in."""
+        return self.read(self.reach_of(rows) if _newest_commit(self.folder)[0] else None)
 
     def labels(self) -> set[str]:
         """The labels of all committed changes, by which a resumed job knows what to skip."""
@@ -71,68 +87,73 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The folders that the current version no longer uses, for a retention job to expire."""
         number, commit = _newest_commit(self.folder)
-        data, in_use = self.folder / "data", set(commit["partitions"].values())
+        data, in_use = self.folder / "data", set(chain(*commit["layers"].values()))
         unused = (name for name in data.names() if name not in in_use)
         return [(data / name).path for name in unused if int(name.partition("-")[0]) <= number]
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows belong in."""
-        if not self._is_partitioned:
-            return {WHOLE_TABLE}
-        return set(rows.agg(F.collect_set(self._partition)).first()[0])
-
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], version: str, label: str | None = None
-    ) -> set[str]:
-        """Keep the highest ``version`` of each key, and return the partitions that were touched.
-
-        An older version never replaces a newer one, so changes may come twice or out of order.
-        """
-        touched = self.partitions_of(rows)
-        both = self.read(touched).unionByName(rows.select(*self.types))
-        self.replace(newest(both, keys, version), touched, label)
-        return touched
-
-    def put(self, rows: DataFrame, keys: Sequence[str], stale: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of all stored rows with one of their keys.
-
-        Where ``rows`` are costly, a cheaper table with all their keys can be given as ``stale``.
-        """
-        stale = rows if stale is None else stale
-        touched = self.partitions_of(stale)
-        kept = self.read(touched).join(stale.select(*keys).distinct(), list(keys), "left_anti")
-        self.replace(kept.unionByName(rows.select(*self.types)), touched)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] = (WHOLE_TABLE,),
-        label: str | None = None,
-    ) -> None:
-        """Make ``rows`` the whole content of ``partitions``, in one atomic step."""
-        if not partitions:
-            return
+    def put(self, rows: DataFrame, label: str | None = None) -> None:
+        """Store a change, with one version of each of its keys, in one atomic step."""
+        layers = self._commit(self._stamped(rows), (), label)
+        crowded = [partition for partition, own in layers.items() if len(own) >= MAX_LAYERS]
+        if crowded:
+            self._commit(self._read(Reach(crowded, range(SYMBOL_BUCKETS))), crowded)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table, in one atomic step."""
+        self._commit(self._stamped(rows), _newest_commit(self.folder)[1]["layers"])
+
+    def _read(self, reach: Reach | None) -> DataFrame:
+        spark, types = self.folder.spark, self.types | _BOOKKEEPING
+        paths = [
+            [(self.folder / "data" / layer / f"part={partition}").path for layer in layers]
+            for partition, layers in _newest_commit(self.folder)[1]["layers"].items()
+            if reach is None or partition in reach.partitions
+        ]
+        if not paths:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+            return spark.range(0).selectExpr(*nulls).limit(0)
+        rows = spark.read.schema(ddl(types)).parquet(*chain(*paths))
+        if reach and len(reach.buckets) <= SYMBOL_BUCKETS // 2:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, reach.buckets))})")
+        if not self.keys or max(map(len, paths)) == 1:
+            return rows
+        newest_first = map(F.desc, filter(None, (self.version, "_commit")))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(*newest_first))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        number = F.lit(_newest_commit(self.folder)[0] + 1).cast("bigint")
+        return rows.select(*self.types, _bucket().alias("_bucket"), number.alias("_commit"))
+
+    def _commit(
+        self, rows: DataFrame, replaced: Collection[str], label: str | None = None
+    ) -> dict[str, list[str]]:
+        """Write a layer on top of the others or, in the ``replaced`` partitions, in their place."""
         number, last = _newest_commit(self.folder)
-        version = f"{number + 1:010d}-{uuid.uuid4().hex}"
-        written = self._write(rows, version, clustered=len(partitions) > UNCLUSTERED_PARTITIONS)
-        kept = {name: at for name, at in last["partitions"].items() if name not in partitions}
+        layer = f"{number + 1:010d}-{uuid.uuid4().hex}"
+        layers = {name: own for name, own in last["layers"].items() if name not in replaced}
+        for partition in self._write(rows, self.folder / "data" / layer):
+            layers.setdefault(partition, []).append(layer)
         commit = {
             "types": self.types,
-            "partitions": kept | dict.fromkeys(written, version),
+            "keys": self.keys,
+            "version": self.version,
+            "layers": layers,
             "labels": last["labels"] + ([label] if label else []),
         }
         commit_file = self.folder / "commits" / f"{number + 1:010d}.json"
         commit_file.create(json.dumps(commit).encode())
-        self._own_versions.add(version)
-        self._own_commits.append((commit_file, set(commit["partitions"].values())))
+        self._own_layers.add(layer)
+        self._own_commits.append((commit_file, set(chain(*layers.values()))))
         self._drop_superseded()
+        return layers
 
-    def _write(self, rows: DataFrame, version: str, clustered: bool) -> list[str]:
-        target = self.folder / "data" / version
-        rows = rows.select(*self.types).withColumn("part", self._partition)
-        if clustered:
+    def _write(self, rows: DataFrame, target: Location) -> list[str]:
+        rows = rows.withColumn("part", self._partition)
+        if self._is_partitioned:
+            # Otherwise every task would open a file in every partition.
             rows = rows.hint("rebalance", "part")
-        rows.write.parquet(target.path, partitionBy="part")
+        rows.sortWithinPartitions("part", "_bucket").write.parquet(target.path, partitionBy="part")
         return [name.removeprefix("part=") for name in target.names()]
 
     def _drop_superseded(self) -> None:
@@ -141,15 +162,21 @@ class VersionedTable:
             return
         oldest, _ = self._own_commits.pop(0)
         oldest.remove()
-        needed = set().union(*(versions for _, versions in self._own_commits))
-        for version in self._own_versions - needed:
-            (self.folder / "data" / version).remove()
-        self._own_versions &= needed
+        needed = set().union(*(layers for _, layers in self._own_commits))
+        for layer in self._own_layers - needed:
+            (self.folder / "data" / layer).remove()
+        self._own_layers &= needed
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("symbol"), F.lit(SYMBOL_BUCKETS))
 
 
 def _newest_commit(folder: Location) -> tuple[int, dict]:
     names = (folder / "commits").names()
     if not names:
-        return 0, {"partitions": {}, "labels": []}
+        return 0, {"layers": {}, "labels": []}
     commit = json.loads((folder / "commits" / names[-1]).read_bytes())
+    if "layers" not in commit:
+        raise ValueError(f"{folder} has the layout of release 0.1; build it anew in another folder")
     return int(names[-1].removesuffix(".json")), commit

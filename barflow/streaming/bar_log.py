@@ -1,24 +1,75 @@
-"""Append-only records of the one-minute feed: what was known and predicted when a bar arrived."""
+"""Append-only records of the one-minute feed: what was known and predicted when a bar arrived.
+
+A log is its own memory. Each batch reads back the sessions that it touches and runs the batch
+indicators over their logged and new bars, so no session is ever forgotten and no bar is too late.
+A replayed batch finds its bars logged already and adds nothing.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barflow.functions.series import SESSION
+from barflow.columns import MINUTE_VALUES
+from barflow.functions.series import SESSION, Series
 from barflow.models import deployed
-from barflow.operators.features import INTRADAY_NUMBERS
+from barflow.operators.bars import with_session_date
+from barflow.operators.features import INTRADAY_NUMBERS, live_features
+from barflow.sources.minute_store import SESSION_KEY_TYPES
 from barflow.sources.output import Output
-from barflow.sources.scratch import checkpoint
-from barflow.sources.tables import LINEAR_MODELS, MINUTE_BARS
-from barflow.streaming.chain import AppendedTable, Chain
+from barflow.sources.scratch import checkpoint, working_data
+from barflow.sources.tables import LINEAR_MODELS, MINUTE_BARS, doubles
+from barflow.sources.versioned import VersionedTable
 from barflow.streaming.pace import Pace
-from barflow.streaming.session_state import with_live_features, with_running_errors
 
-FEATURE_LOG_COLUMNS = (*SESSION.row_key, "update_id", *INTRADAY_NUMBERS)
+FEATURE_LOG_TYPES = {**SESSION_KEY_TYPES, "update_id": "bigint", **doubles(*INTRADAY_NUMBERS)}
+
+PREDICTION_LOG_TYPES = {
+    **SESSION_KEY_TYPES,
+    **doubles("close", *deployed.SCORE_COLUMNS, "running_mae", "running_rmse"),
+}
+
+
+def _accepted(fetched: DataFrame, log: VersionedTable) -> DataFrame:
+    """The touched sessions' bars: earlier ones with their ``logged`` row, new ones without.
+
+    A bar is new if it is later than all that its session had before it.
+    """
+    versions = with_session_date(fetched)
+    sessions = versions.select(*SESSION.keys).distinct()
+    earlier = log.read_near(versions).join(sessions, list(SESSION.keys), "left_semi")
+    first_versions = versions.groupBy(*SESSION.row_key).agg(
+        *(F.min_by(name, "update_id").alias(name) for name in ("update_id", *MINUTE_VALUES))
+    )
+    bars = earlier.select(
+        *SESSION.row_key, F.col("reported_close").alias("close"), F.struct("*").alias("logged")
+    ).unionByName(first_versions, allowMissingColumns=True)
+    # Logged bars have no update_id here, which sorts them first.
+    latest_before = F.max("bar_time").over(Series(SESSION.keys, ("update_id",)).before())
+    is_overtaken = F.col("update_id").isNotNull() & (F.col("bar_time") <= latest_before)
+    return bars.withColumn("is_overtaken", is_overtaken).where("is_overtaken IS NOT TRUE")
+
+
+def _keep_log(
+    data_dir: str,
+    output: Output,
+    pace: Pace,
+    name: str,
+    types: dict[str, str],
+    derive: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Append to the table ``name`` what ``derive`` makes of the new bars amid their sessions."""
+    # The log shows a missing close as 0, but later indicators must know that it was missing.
+    stored_types = types | doubles("reported_close")
+    log = VersionedTable(output.folder / name, stored_types, partition=F.col("session_date"))
 
+    def refresh(fetched: DataFrame, _batch_id: int) -> None:
+        bars = _accepted(fetched, log).withColumn("reported_close", F.col("close"))
+        log.put(derive(bars).where(F.col("update_id").isNotNull()))
 
-def _log_features(feed: DataFrame, chain: Chain) -> AppendedTable:
-    features = with_live_features(feed).select(*FEATURE_LOG_COLUMNS, "fetched_at")
-    (table,) = chain.step(features=features)
-    return table
+    feed = MINUTE_BARS.stream(output.spark, data_dir, pace.files_per_batch)
+    pace.for_each_batch(feed, output, refresh)
+    return log.read().select(*types)
 
 
 def stream_live_features(
@@ -28,20 +79,27 @@ def stream_live_features(
 
     Only a bar later than all its session has seen is new. Rows are never revised.
     """
-    with Chain(Output.at(spark, output_dir), pace) as chain:
-        features = _log_features(MINUTE_BARS.stream(spark, data_dir, pace.files_per_batch), chain)
-    return features.read().select(*FEATURE_LOG_COLUMNS)
+    output = Output.at(spark, output_dir)
+    return _keep_log(data_dir, output, pace, "features", FEATURE_LOG_TYPES, live_features)
 
 
+@working_data()
 def stream_scored_bars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Score each new bar once and append it to ``predictions`` with its session's running error."""
+    """Score each new bar once and append it to ``predictions`` with its session's running error.
+
+    Earlier bars count with the error that was logged for them, also if the models have changed.
+    """
     models = checkpoint(LINEAR_MODELS.read(spark, data_dir))
-    with Chain(Output.at(spark, output_dir), pace) as chain:
-        features = _log_features(MINUTE_BARS.stream(spark, data_dir, pace.files_per_batch), chain)
-        scored = deployed.score(features.stream(), models).select(
-            *SESSION.row_key, "close", *deployed.SCORE_COLUMNS, "fetched_at"
-        )
-        (log,) = chain.step(predictions=with_running_errors(scored, clock="fetched_at"))
-    return log.read().drop("fetched_at")
+
+    def scored(bars: DataFrame) -> DataFrame:
+        error, so_far = F.coalesce("logged.prediction_error", "prediction_error"), SESSION.so_far()
+        running = {
+            "running_mae": F.avg(error).over(so_far),
+            "running_rmse": F.sqrt(F.avg(error * error).over(so_far)),
+        }
+        return deployed.score(live_features(bars), models).withColumns(running)
+
+    output = Output.at(spark, output_dir)
+    return _keep_log(data_dir, output, pace, "predictions", PREDICTION_LOG_TYPES, scored)

@@ -1,8 +1,9 @@
-"""Published predictions and dashboard snapshots that follow the one-minute feed.
+"""Published predictions, dashboard snapshots and chart lines that follow the one-minute feed.
 
 A late or revised bar changes every later indicator of its session. So each batch is merged into
-the stored bars, and the sessions that it touches are computed anew by the batch operators. Every
-step gives the same tables when it is repeated, which is what makes a replayed batch harmless.
+the stored bars, and the sessions that it touches are computed anew by the batch operators; no other
+session is written. Every step gives the same tables when it is repeated, which is what makes a
+replayed batch harmless.
 """
 
 import json
@@ -20,9 +21,9 @@ from barflow.operators import signals
 from barflow.operators.bars import latest_session, with_session_date
 from barflow.operators.features import live_features, windowed_features
 from barflow.operators.versions import newest
-from barflow.sources.minute_store import MinuteBarStore
+from barflow.sources.minute_store import SESSION_KEY_TYPES, MinuteBarStore
 from barflow.sources.output import Output
-from barflow.sources.scratch import checkpoint
+from barflow.sources.scratch import checkpoint, working_data
 from barflow.sources.tables import LINEAR_MODELS, MINUTE_BARS, doubles
 from barflow.sources.versioned import VersionedTable
 from barflow.streaming.pace import Pace
@@ -42,24 +43,26 @@ DAY_PREDICTION_TYPES = {
     **doubles("predicted_price", "actual_price", "prediction_error", "prediction_error_pct"),
 }
 
+CHART_TYPES = {
+    **SESSION_KEY_TYPES,
+    **doubles("close", "predicted_price", "band_upper", "ema_5", "ema_20", "rsi"),
+    "volume": "bigint",
+    "is_above": "boolean",
+}
+
 
 @dataclass(frozen=True)
 class Refresh:
-    """One batch: the rows ``fetched``, the ``sessions`` they touch and all of those ``bars``."""
+    """One batch: the rows ``fetched``, and all the ``bars`` of the sessions that they touch."""
 
     batch_id: int
     started: float
     fetched: DataFrame
-    sessions: DataFrame
     bars: DataFrame
     models: DataFrame
 
-    def untouched(self, published: DataFrame) -> DataFrame:
-        """The published rows that belong to other sessions."""
-        others = with_session_date(published).join(self.sessions, list(SESSION.keys), "left_anti")
-        return others.select(*published.columns)
-
 
+@working_data()
 def _follow_feed(
     data_dir: str, output: Output, pace: Pace, publish: Callable[[Refresh], None]
 ) -> None:
@@ -67,19 +70,16 @@ def _follow_feed(
     models = checkpoint(LINEAR_MODELS.read(output.spark, data_dir))
     store = MinuteBarStore(output.folder / "bars")
 
-    def merge_and_publish(fetched: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        days = store.merge(fetched)
-        sessions = with_session_date(fetched).select(*SESSION.keys).distinct()
-        bars = store.read(days).join(sessions, list(SESSION.keys), "left_semi")
-        publish(Refresh(batch_id, started, fetched, sessions, bars, models))
-
     def refresh(fetched: DataFrame, batch_id: int) -> None:
-        report = f"reports/unscorable_symbols/batch={batch_id}"
-        output.side_by_side(
-            lambda: merge_and_publish(fetched, batch_id),
-            lambda: output.save(report, deployed.unscorable(models, fetched)),
+        started, touched = time.monotonic(), with_session_date(fetched).select(*SESSION.keys)
+        unscorable = deployed.unscorable(models, fetched)
+        reach, *_ = output.side_by_side(
+            lambda: store.reach_of(touched),
+            lambda: store.merge(fetched),
+            lambda: output.report_batch(batch_id, unscorable_symbols=unscorable),
         )
+        bars = store.read(reach).join(touched.distinct(), list(SESSION.keys), "left_semi")
+        publish(Refresh(batch_id, started, fetched, bars, models))
 
     feed = MINUTE_BARS.stream(output.spark, data_dir, pace.files_per_batch)
     pace.for_each_batch(feed, output, refresh)
@@ -90,14 +90,12 @@ def live_forecast_stream(
 ) -> DataFrame:
     """Keep each symbol's newest price, prediction and error published in the table ``newest``."""
     output = Output.at(spark, output_dir)
-    published = VersionedTable(output.folder / "newest", NEWEST_TYPES)
+    published = VersionedTable(output.folder / "newest", NEWEST_TYPES, ["symbol"], "bar_time")
 
     def publish(refresh: Refresh) -> None:
-        last_bars = newest(live_features(refresh.bars), SESSION.keys, "bar_time")
+        last_bars = newest(live_features(refresh.bars), ["symbol"], "bar_time")
         scored = deployed.score(last_bars, refresh.models)
-        fresh = scored.withColumn("prediction_time", F.current_timestamp()).select(*NEWEST_TYPES)
-        candidates = fresh.unionByName(refresh.untouched(published.read()))
-        published.replace(newest(candidates, ["symbol"], "bar_time"))
+        published.put(scored.withColumn("prediction_time", F.current_timestamp()))
 
     _follow_feed(data_dir, output, pace, publish)
     return published.read()
@@ -112,19 +110,19 @@ def windowed_forecast_stream(
     and duration in ``reports/refreshes``.
     """
     output = Output.at(spark, output_dir)
-    predictions = VersionedTable(output.folder / "predictions", DAY_PREDICTION_TYPES)
-    last_predictions = VersionedTable(output.folder / "newest", DAY_PREDICTION_TYPES)
+    folder, types = output.folder, DAY_PREDICTION_TYPES | SESSION_KEY_TYPES
+    predictions = VersionedTable(folder / "predictions", types, ["symbol"], "session_date")
+    last_predictions = VersionedTable(folder / "newest", types, ["symbol"], "bar_time")
 
     def publish(refresh: Refresh) -> None:
         scored = deployed.score(windowed_features(latest_session(refresh.bars)), refresh.models)
-        fresh = scored.withColumnRenamed("close", "actual_price").select(*DAY_PREDICTION_TYPES)
-        candidates = with_session_date(fresh.unionByName(refresh.untouched(predictions.read())))
-        _, n_fetched, n_scored = output.side_by_side(
-            lambda: predictions.replace(latest_session(candidates)),
+        fresh = checkpoint(scored.withColumnRenamed("close", "actual_price").select(*types))
+        n_fetched, n_scored, *_ = output.side_by_side(
             refresh.fetched.count,
             fresh.count,
+            lambda: predictions.put(fresh),
+            lambda: last_predictions.put(newest(fresh, ["symbol"], "bar_time")),
         )
-        last_predictions.replace(newest(predictions.read(), ["symbol"], "bar_time"))
         entry = {
             "batch_id": refresh.batch_id,
             "rows_fetched": n_fetched,
@@ -136,7 +134,7 @@ def windowed_forecast_stream(
         report.create(json.dumps(entry).encode())
 
     _follow_feed(data_dir, output, pace, publish)
-    return predictions.read()
+    return predictions.read().select(*DAY_PREDICTION_TYPES)
 
 
 def stream_session_snapshots(
@@ -144,12 +142,33 @@ def stream_session_snapshots(
 ) -> DataFrame:
     """Keep the dashboard's figures of every session, however old, current in ``snapshots``."""
     output = Output.at(spark, output_dir)
-    folder = output.folder / "snapshots"
-    table = VersionedTable(folder, signals.SNAPSHOT_TYPES, F.col("session_date"))
+    folder, day = output.folder / "snapshots", F.col("session_date")
+    table = VersionedTable(folder, signals.SNAPSHOT_TYPES, SESSION.keys, partition=day)
 
     def publish(refresh: Refresh) -> None:
         scored = deployed.score(live_features(refresh.bars), refresh.models)
-        table.put(signals.snapshots(scored), SESSION.keys, stale=refresh.sessions)
+        table.put(signals.snapshots(scored))
+
+    _follow_feed(data_dir, output, pace, publish)
+    return table.read()
+
+
+def stream_chart_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the lines of the dashboard's ``charts`` published for each symbol's latest session.
+
+    Any bar moves the band and the mean volume of its whole session, so a touched symbol's lines
+    are all drawn anew. A newer session replaces them, and an older one never comes back.
+    """
+    output = Output.at(spark, output_dir)
+    table = VersionedTable(output.folder / "charts", CHART_TYPES, ["symbol"], "session_date")
+
+    def publish(refresh: Refresh) -> None:
+        # The feature set holds volumes as doubles, so the whole numbers go along beside them.
+        bars = latest_session(refresh.bars).withColumn("shares", F.coalesce("volume", F.lit(0)))
+        scored = deployed.score(live_features(bars), refresh.models)
+        table.put(signals.chart_series(scored.withColumn("volume", F.col("shares"))))
 
     _follow_feed(data_dir, output, pace, publish)
     return table.read()

@@ -1,17 +1,16 @@
 """How a streaming job is started, refreshed and stopped."""
 
-import logging
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery
 
 from barflow.sources.output import Output
+from barflow.sources.scratch import working_data
 
-log = logging.getLogger(__name__)
+STOP_FILE = "STOP"
 
 _POLL_SECONDS = 1
 
@@ -23,7 +22,7 @@ class Pace:
     Without ``files_per_batch`` a batch takes all waiting files and orders their rows itself. With
     it, a long backlog is worked off in steps, and the append-only jobs need the files to have
     arrived in the order of their rows. Setting ``stop``, or creating a file named ``STOP`` in the
-    output folder, ends the job once its current batch is done.
+    output folder, ends the job after its current batch. No job starts while that file exists.
     """
 
     live: bool = False
@@ -31,36 +30,38 @@ class Pace:
     files_per_batch: int | None = None
     stop: threading.Event = field(default_factory=threading.Event)
 
-    def start(self, writer: DataStreamWriter, output: Output, name: str) -> StreamingQuery:
-        """Start a query whose progress is kept in the job's output folder under ``name``."""
-        writer = writer.option("checkpointLocation", output.path(f"progress/{name}"))
-        if self.live:
-            return writer.trigger(processingTime=f"{self.refresh_seconds} seconds").start()
-        return writer.trigger(availableNow=True).start()
-
     def stop_requested(self, output: Output) -> bool:
         """Whether the job has been asked to stop, from within its process or from outside."""
-        return self.stop.is_set() or (output.folder / "STOP").exists()
-
-    def follow(self, output: Output, *queries: StreamingQuery) -> None:
-        """Wait until the queries end or a stop is requested. If one fails, all are stopped."""
-        running, warned = list(queries), set()
-        try:
-            while running and not self.stop_requested(output):
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-                _warn_of_dropped_rows((query.lastProgress for query in running), warned)
-            for query in running:
-                _finish_batch(query)
-        finally:
-            for query in queries:
-                query.stop()
-                _warn_of_dropped_rows(query.recentProgress, warned)
+        return self.stop.is_set() or (output.folder / STOP_FILE).exists()
 
     def for_each_batch(
         self, rows: DataFrame, output: Output, refresh: Callable[[DataFrame, int], None]
     ) -> None:
-        """Call ``refresh`` with every batch. After a failure the last batch comes again."""
-        self.follow(output, self.start(rows.writeStream.foreachBatch(refresh), output, "refresh"))
+        """Call ``refresh`` with every batch, and remove the working data of each when it is done.
+
+        Progress is kept in the output folder. After a failure the last batch comes again.
+        """
+        if (output.folder / STOP_FILE).exists():
+            raise FileExistsError(f"Remove {output.folder / STOP_FILE} to start this job again")
+
+        def refresh_and_release(batch: DataFrame, batch_id: int) -> None:
+            with working_data():
+                refresh(batch, batch_id)
+
+        timer = {"processingTime": f"{self.refresh_seconds} seconds"}
+        query = (
+            rows.writeStream.foreachBatch(refresh_and_release)
+            .option("checkpointLocation", output.path("progress/refresh"))
+            .trigger(**(timer if self.live else {"availableNow": True}))
+            .start()
+        )
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                if self.stop_requested(output):
+                    _finish_batch(query)
+                    break
+        finally:
+            query.stop()
 
 
 def _finish_batch(query: StreamingQuery) -> None:
@@ -74,12 +75,3 @@ def _finish_batch(query: StreamingQuery) -> None:
     while query.status["isTriggerActive"] and last_batch() == before:
         if query.awaitTermination(_POLL_SECONDS):
             return
-
-
-def _warn_of_dropped_rows(batches: Iterable[StreamingQueryProgress | None], warned: set) -> None:
-    """Spark drops rows behind a watermark in silence. Say so, once for each batch."""
-    for batch in filter(None, batches):
-        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-        if dropped and (batch.id, batch.batchId) not in warned:
-            warned.add((batch.id, batch.batchId))
-            log.warning("Batch %d left out %d rows that came out of order", batch.batchId, dropped)

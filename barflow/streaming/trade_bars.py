@@ -1,90 +1,105 @@
 """From the live trade tape to final one-minute bars, and on to trading signals.
 
-The tape arrives in the order of ``reported_at``, so that is the stream's clock. A minute's bar is
-final once the clock has passed the deadline by which its trades must be reported.
+The tape arrives in the order of ``reported_at``, so a minute's bar is final once a batch brings a
+report from after the minute's deadline. There is no watermark and nothing is dropped: every priced
+trade ends up in exactly one bar or in the side table. Each step first leaves out what its table
+holds already, so a batch that is replayed, in whole or in part, changes nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.columns import PRICES
 from barflow.functions import clock, labels
 from barflow.functions.series import SESSION
-from barflow.operators.bars import BAR_SECONDS, priced, trade_bar_figures
+from barflow.operators.bars import BAR_SECONDS, priced, trade_bar_figures, with_session_date
+from barflow.operators.features import live_features
+from barflow.sources.minute_store import SESSION_KEY_TYPES
 from barflow.sources.output import Output
-from barflow.sources.tables import TRADES, ddl
-from barflow.streaming.chain import AppendedTable, Chain
-from barflow.streaming.combine import thin_out
+from barflow.sources.scratch import checkpoint, working_data
+from barflow.sources.tables import TRADES, doubles
+from barflow.sources.versioned import VersionedTable
 from barflow.streaming.pace import Pace
-from barflow.streaming.session_state import with_close_indicators
 
 # A trade is late if it is reported more than this long after the end of its minute.
 REPORTING_SECONDS = 600
 
-# How far the tape may stray from the order of reported_at without a trade being missed.
-DISORDER_SECONDS = 60
-
+MINUTE_TYPES = {"symbol": "string", "bar_time": "timestamp"}
+BAR_TYPES = {**MINUTE_TYPES, **doubles(*PRICES), "volume": "bigint", "n_trades": "bigint"}
+SIGNAL_TYPES = {
+    **SESSION_KEY_TYPES,
+    **doubles("close", "ema_5", "ema_20", "rsi"),
+    "ema_signal": "string",
+    "rsi_signal": "string",
+}
 
-def _bar_time() -> Column:
-    return clock.interval_start(F.col("traded_at"), BAR_SECONDS)
+_MINUTE = list(MINUTE_TYPES)
 
 
 def _deadline() -> Column:
-    return clock.plus_seconds(_bar_time(), BAR_SECONDS + REPORTING_SECONDS)
-
-
-def _each_once(trades: DataFrame) -> DataFrame:
-    """Copies share their ``reported_at``, so an id is forgotten as soon as the clock moves on."""
-    identity = ["trade_id", "reported_at"]
-    clocked = thin_out(trades, identity).withWatermark("reported_at", f"{DISORDER_SECONDS} seconds")
-    return clocked.dropDuplicates(identity)
-
-
-def late_trades(trades: DataFrame) -> DataFrame:
-    """The priced trades of a stream that missed their deadline, each once."""
-    return _each_once(priced(trades).where(F.col("reported_at") > _deadline()))
-
+    return clock.plus_seconds(F.col("bar_time"), BAR_SECONDS + REPORTING_SECONDS)
+
+
+class _Tape:
+    """The tables of a trade job. ``after_closing`` gets the bars and the minutes just closed."""
+
+    def __init__(
+        self, output: Output, after_closing: Callable[[VersionedTable, DataFrame], None] | None
+    ):
+        folder, types = output.folder, TRADES.types | MINUTE_TYPES
+        day = clock.session_date(F.col("bar_time"))
+        hour = F.unix_seconds(clock.interval_start(F.col("bar_time"), 3600))
+        self._output, self._after_closing = output, after_closing
+        self.bars = VersionedTable(folder / "bars", BAR_TYPES, partition=day)
+        self.counted = VersionedTable(folder / "counted_trades", types, partition=hour)
+        self.open_minutes = VersionedTable(folder / "open_minutes", MINUTE_TYPES)
+        self.set_aside = VersionedTable(
+            folder / "late_trades", types | {"reason": "string"}, ["trade_id"], partition=day
+        )
 
-def final_bars(trades: DataFrame, clock_marks: DataFrame) -> DataFrame:
-    """The bars of a stream's timely trades, each emitted once, when it can no longer change.
+    def follow(self, data_dir: str, pace: Pace, tape_goes_on: bool) -> None:
+        """Work off the tape and, if it has ended, close its last minutes."""
+        tape = TRADES.stream(self._output.spark, data_dir, pace.files_per_batch)
+        pace.for_each_batch(tape, self._output, self._take)
+        if not (pace.live or tape_goes_on or pace.stop_requested(self._output)):
+            with working_data():
+                self._close(self.open_minutes.read(), F.lit(True))
+
+    def _take(self, batch: DataFrame, _batch_id: int) -> None:
+        bar_time = clock.interval_start(F.col("traded_at"), BAR_SECONDS)
+        trades = priced(batch).withColumn("bar_time", bar_time)
+        emitted = self.bars.read_near(trades).select(*_MINUTE, "n_trades")
+        reason = F.when(F.col("reported_at") > _deadline(), "reported_late").when(
+            F.col("n_trades").isNotNull(), "bar_already_emitted"
+        )
+        unseen = checkpoint(
+            trades.distinct()
+            .join(self.counted.read_near(trades), "trade_id", "left_anti")
+            .join(emitted, _MINUTE, "left")
+            .withColumn("reason", reason)
+        )
+        timely = trades.where(F.col("reported_at") <= _deadline())
+        minutes, now, *_ = self._output.side_by_side(
+            lambda: checkpoint(self.open_minutes.read().union(timely.select(*_MINUTE)).distinct()),
+            lambda: batch.agg(F.max(F.unix_micros("reported_at"))).first()[0],
+            lambda: self.set_aside.put(unseen.where("reason IS NOT NULL")),
+            lambda: self.counted.put(unseen.where("reason IS NULL")),
+        )
+        if now is not None:
+            self._close(minutes, F.unix_micros(_deadline()) < now)
 
-    A tumbling window would need the watermark on ``traded_at``, where one misdated trade would
-    close every open bar. Instead each trade opens a session window from its report to its
-    deadline. Those of one bar merge, and close together when the clock passes that deadline.
-    ``clock_marks`` are rows without a trade that only move the clock on.
-    """
-    reported_at = F.col("reported_at")
-    timely = _each_once(priced(trades).unionByName(clock_marks)).where(reported_at <= _deadline())
-    seconds_left = F.unix_seconds(_deadline()) - F.unix_seconds(reported_at) + 1
-    until_deadline = F.session_window("reported_at", F.make_interval(secs=seconds_left))
-    minutes = timely.groupBy("symbol", _bar_time().alias("bar_time"), until_deadline)
-    return minutes.agg(*trade_bar_figures()).drop("session_window")
-
-
-def _closing_mark(tape: DataFrame) -> DataFrame:
-    """A clock mark just past the tape's last deadline. It is late itself, so it makes no bar."""
-    last = priced(tape).agg(*(F.max(name).alias(name) for name in ("traded_at", "reported_at")))
-    # Counted in whole seconds, a bar's window ends less than two after its deadline.
-    all_closed = clock.plus_seconds(_deadline(), DISORDER_SECONDS + 2)
-    mark = last.dropna().withColumn("reported_at", F.greatest("reported_at", all_closed))
-    return tape.limit(0).unionByName(mark, allowMissingColumns=True)
-
-
-def _store_bars(
-    data_dir: str, output: Output, chain: Chain, pace: Pace, tape_goes_on: bool
-) -> AppendedTable:
-    spark, marks = output.spark, output.folder / "clock_marks"
-    marks.make_folder()
-    trades = TRADES.stream(spark, data_dir, pace.files_per_batch)
-    mark_stream = spark.readStream.schema(ddl(TRADES.types)).parquet(marks.path)
-    tables = {"bars": final_bars(trades, mark_stream), "late_trades": late_trades(trades)}
-    if not (pace.live or tape_goes_on):
-        if pace.files_per_batch:
-            # The mark must not overtake files that are still waiting for their batch.
-            chain.step(**tables)
-        if not pace.stop_requested(output):
-            _closing_mark(TRADES.read(spark, data_dir)).write.parquet(marks.path, mode="append")
-    bars, _ = chain.step(**tables)
-    return bars
+    def _close(self, minutes: DataFrame, is_due: Column) -> None:
+        """Emit the bars of the minutes that are due. Only after that are they no longer open."""
+        due = minutes.where(is_due)
+        if not due.isEmpty():
+            new = due.join(self.bars.read_near(due), _MINUTE, "left_anti")
+            bars = self.counted.read_near(due).groupBy(*_MINUTE).agg(*trade_bar_figures())
+            self.bars.put(bars.join(new, _MINUTE, "left_semi"))
+            if self._after_closing:
+                self._after_closing(self.bars, due)
+        self.open_minutes.replace(minutes.where(~is_due))
 
 
 def stream_trade_bars(
@@ -96,13 +111,14 @@ def stream_trade_bars(
 ) -> DataFrame:
     """Append final one-minute bars to ``bars``, and trades that came too late to ``late_trades``.
 
-    A run that is not live takes the tape to have ended and closes its last minutes too. To catch
-    up in the middle of a trading day, pass ``tape_goes_on``: open bars then wait for the next run.
+    A run that is not live takes the tape to have ended and closes its last minutes too. Should a
+    later run bring another trade for one of those very minutes, it is set aside with that
+    ``reason``. To catch up in the middle of a trading day, pass ``tape_goes_on``: open bars then
+    wait for the next run.
     """
-    output = Output.at(spark, output_dir)
-    with Chain(output, pace) as chain:
-        bars = _store_bars(data_dir, output, chain, pace, tape_goes_on)
-    return bars.read()
+    tape = _Tape(Output.at(spark, output_dir), after_closing=None)
+    tape.follow(data_dir, pace, tape_goes_on)
+    return tape.bars.read()
 
 
 def stream_trades_to_signals(
@@ -114,18 +130,19 @@ def stream_trades_to_signals(
 ) -> DataFrame:
     """Build the bars of ``stream_trade_bars`` and append each one's trading ``signals``."""
     output = Output.at(spark, output_dir)
-    with Chain(output, pace) as chain:
-        bars = _store_bars(data_dir, output, chain, pace, tape_goes_on)
-        closes = bars.stream().select("symbol", "bar_time", "close")
-        features = with_close_indicators(closes, order="bar_time", clock="bar_time")
-        signalled = features.fillna(0.0, ["rsi"]).select(
-            *SESSION.row_key,
-            "close",
-            "ema_5",
-            "ema_20",
-            "rsi",
-            labels.ema_signal(F.col("ema_5"), F.col("ema_20")).alias("ema_signal"),
-            labels.rsi_signal(F.col("rsi")).alias("rsi_signal"),
+    table = VersionedTable(output.folder / "signals", SIGNAL_TYPES, partition=F.col("session_date"))
+
+    def signal(bars: VersionedTable, closed: DataFrame) -> None:
+        closed = with_session_date(closed)
+        sessions = closed.select(*SESSION.keys).distinct()
+        whole = with_session_date(bars.read_near(closed)).join(sessions, list(SESSION.keys))
+        signals = live_features(whole).withColumns(
+            {
+                "ema_signal": labels.ema_signal(F.col("ema_5"), F.col("ema_20")),
+                "rsi_signal": labels.rsi_signal(F.col("rsi")),
+            }
         )
-        (signals,) = chain.step(signals=signalled)
-    return signals.read()
+        table.put(signals.join(table.read_near(closed), _MINUTE, "left_anti"))
+
+    _Tape(output, after_closing=signal).follow(data_dir, pace, tape_goes_on)
+    return table.read()

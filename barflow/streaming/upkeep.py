@@ -1,7 +1,7 @@
 """Keeping stored tables current as quote answers and nightly loads arrive.
 
 Each batch is an upsert in which the highest version wins, so neither the cut of the batches nor
-their order nor a replay changes the result.
+their order nor a replay changes the result. A batch writes its own rows and no others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from barflow.operators.versions import newest
 from barflow.sources import quote_feed
 from barflow.sources.csv_tables import FEATURE_TYPES
 from barflow.sources.output import Output
-from barflow.sources.scratch import cached
+from barflow.sources.scratch import checkpoint
 from barflow.sources.tables import DAILY_BARS, FEED_POLLS, doubles
 from barflow.sources.versioned import VersionedTable
 from barflow.streaming.pace import Pace
@@ -33,18 +33,15 @@ def stream_poll_ingest(
 ) -> DataFrame:
     """Follow the quote service's answers and keep each bar's last version in ``bars``."""
     output = Output.at(spark, output_dir)
-    trading_day = session_date(F.col("bar_time"))
-    table = VersionedTable(output.folder / "bars", POLLED_BAR_TYPES, trading_day)
-
-    def store_bars(polls: DataFrame) -> None:
-        with cached(quote_feed.poll_bars(polls)) as lines:
-            bars = newest(lines, ("symbol", "bar_time", "poll_id"), "line_no")
-            table.upsert(bars, ("symbol", "bar_time"), "poll_id")
+    keys, trading_day = ("symbol", "bar_time"), session_date(F.col("bar_time"))
+    table = VersionedTable(output.folder / "bars", POLLED_BAR_TYPES, keys, "poll_id", trading_day)
 
     def refresh(polls: DataFrame, batch_id: int) -> None:
-        report = f"reports/unusable_polls/batch={batch_id}"
+        lines = checkpoint(quote_feed.parse_polls(polls))
+        per_poll = newest(quote_feed.poll_bars(lines), (*keys, "poll_id"), "line_no")
         output.side_by_side(
-            lambda: store_bars(polls), lambda: output.save(report, quote_feed.unusable_polls(polls))
+            lambda: table.put(newest(per_poll, keys, "poll_id")),
+            lambda: output.report_batch(batch_id, unusable_polls=quote_feed.unusable_polls(lines)),
         )
 
     pace.for_each_batch(FEED_POLLS.stream(spark, data_dir, pace.files_per_batch), output, refresh)
@@ -60,17 +57,18 @@ def stream_daily_features(
     a symbol's rows are replaced from the earliest day that a batch brings for it.
     """
     output = Output.at(spark, output_dir)
-    bars = VersionedTable(output.folder / "bars", DAILY_BARS.types, F.year("trade_date"))
-    features = VersionedTable(output.folder / "features", FEATURE_TYPES, F.year("trade_date"))
+    # A recomputation reads its symbols' whole histories, so the bars are not split by time.
+    bars = VersionedTable(output.folder / "bars", DAILY_BARS.types, DAILY.row_key, "row_id")
+    features = VersionedTable(
+        output.folder / "features", FEATURE_TYPES, DAILY.row_key, partition=F.year("trade_date")
+    )
 
     def refresh(load: DataFrame, _batch_id: int) -> None:
         dated = load.dropna(subset="trade_date")
-        bars.upsert(dated, DAILY.row_key, "row_id")
+        bars.put(newest(dated, DAILY.row_key, "row_id"))
         changes = dated.groupBy("symbol").agg(F.min("trade_date").alias("changed_from"))
-        is_affected = F.col("trade_date") >= F.col("changed_from")
-        histories = bars.read().join(changes, "symbol")
-        recomputed = daily_features(histories).where(is_affected)
-        features.put(recomputed, DAILY.row_key, stale=histories.where(is_affected))
+        histories = bars.read_near(dated).join(changes, "symbol")
+        features.put(daily_features(histories).where("trade_date >= changed_from"))
 
     pace.for_each_batch(DAILY_BARS.stream(spark, data_dir, pace.files_per_batch), output, refresh)
     return features.read()

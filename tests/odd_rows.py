@@ -48,6 +48,21 @@ def daily_lines() -> list[tuple]:
     return _numbered(rows)
 
 
+def price_files() -> list[tuple]:
+    header, bar = "Date,Open,High,Low,Close,Adj Close,Volume", "2023-03-01,1,2,3,4,5,"
+    files = [
+        ("a/ODD.csv", f"\ufeff{header}\r\n{bar}6\r\n\r\n  \r{bar}7\n{header.upper()}\nshort\n"),
+        ("b/ODD.CSV", '"volume", CLOSE,,close,low,high,open," date"\r1e3,"1" ,,2,3,4,5,2023-03-01'),
+        ("a.csv/odd.csv", f"{header}\n{bar}0.5\n{bar}1e15\n{bar}-999999999999999\n{bar}1,\n,,,,,,"),
+        (" ODD .csv.csv", f"{header}\n2023-02-30,$1,1d,Infinity,NaN,-,"),
+        ("ODD.csv", f"\ufeff\ufeff{header}\n{bar}1"),
+        ("ODD.csv", "Date,Open,High,Low,Close\n2023-03-01,1,2,3,4"),
+        *(("ODD.csv", content) for content in (None, "", header, "<html>Too many requests</html>")),
+        *((name, f"{header}\n{bar}1") for name in ("a/.csv", "ODD.csv.part", "ODD.csv/notes.txt")),
+    ]
+    return _numbered([(path, utc("2024-03-10"), content) for path, content in files])
+
+
 def daily_bars() -> list[tuple]:
     def bar(symbol: str, day: date | None, close: float | None, volume: int | None = 100) -> tuple:
         prices = (close, close and close + 1, close and close - 1, close, close)

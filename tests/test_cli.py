@@ -1,14 +1,16 @@
 """The command line, from downloaded files onwards."""
 
 import inspect
+import os
 import signal
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from barflow import cli
 from barflow.plans.ingest import import_price_files
-from tests.support import setting
+from barflow.sources.scratch import checkpoint
 
 
 @pytest.fixture(autouse=True)
@@ -34,12 +36,45 @@ def test_downloaded_files_are_imported_and_profiled(tmp_path):
     )
 
 
-def test_a_file_that_is_read_in_blocks_keeps_its_order(spark, tmp_path):
-    lines = [f"line {i}" for i in range(500)]
-    (tmp_path / "A.csv").write_text("\n".join(lines))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
-        imported = import_price_files(spark, str(tmp_path))
-    assert [row.line_text for row in imported.orderBy("line_id").collect()] == lines
+def test_the_latest_download_is_current_and_the_rest_is_accounted_for(spark, tmp_path):
+    # Made-up downloads, in the order in which they were saved.
+    header = "Volume,Date,Open,High,Low,Close\n"
+    downloads = {
+        "z/A B.csv": f"{header}7,2023-03-01,1,1,1,1\n7,2023-03-02,1,1,1,2",
+        "a/A B.CSV": f"{header}7,2023-03-02,1,1,1,3\n\ncut,off",
+        "a/B.csv": "<html>Not found</html>",
+        "notes.txt": "hello",
+    }
+    for saved_at, (name, text) in enumerate(downloads.items(), 1):
+        file = tmp_path / "in" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+        os.utime(file, (saved_at, saved_at))
+
+    for _ in range(2):
+        rows = import_price_files(spark, str(tmp_path / "in"), str(tmp_path))
+
+    closes = sorted(rows.select("symbol", "close", "is_current").collect())
+    assert closes == [("A B", 1, True), ("A B", 2, False), ("A B", 3, True)]
+    bars = pd.read_parquet(tmp_path / "daily_bars.parquet").sort_values("row_id")
+    assert list(bars["close"]) == [1, 2, 3]
+    lines = pd.read_parquet(tmp_path / "daily_lines.parquet").sort_values("line_id")
+    assert lines["line_text"].iloc[-1] == "2023-03-02,1,1,1,3,,7"
+    (misfit,) = pd.read_parquet(tmp_path / "quarantine").itertuples()
+    assert misfit.file_path.endswith("a/A B.CSV") and misfit[-2:] == (4, "cut,off")
+    skipped = pd.read_parquet(tmp_path / "reports/skipped_files")
+    assert sorted(skipped["status"]) == ["bad_header", "ignored"]
+
+
+@pytest.mark.parametrize("job", ["latest_session_bars", "import_price_files", "stream_poll_ingest"])
+def test_a_run_removes_the_working_data_that_it_made_and_no_other(spark, market, tmp_path, job):
+    def shared_files() -> set[Path]:
+        return set(filter(Path.is_file, Path(spark.conf.get("spark.checkpoint.dir")).rglob("*")))
+
+    someone_elses = checkpoint(spark.range(3))
+    before = shared_files()
+    cli.main([job, "--input", market, "--output", str(tmp_path)])
+    assert shared_files() == before and someone_elses.count() == 3
 
 
 def test_stream_options_reach_the_job_and_a_signal_asks_it_to_stop(monkeypatch):

@@ -2,6 +2,7 @@
 
 import threading
 import time
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +12,12 @@ import pytest
 
 from barflow.cli import jobs
 from barflow.sources.files import Location
-from barflow.sources.output import Output
 from barflow.sources.tables import DAILY_BARS, FEED_POLLS, LINEAR_MODELS, MINUTE_BARS, TRADES
 from barflow.sources.versioned import VersionedTable
 from barflow.sql_statements import statements
-from barflow.streaming import forecasts, trade_bars, upkeep
-from barflow.streaming.bar_log import FEATURE_LOG_COLUMNS
+from barflow.streaming import forecasts, polled_dashboard, trade_bars, upkeep
 from barflow.streaming.pace import Pace
-from barflow.streaming.session_state import with_live_features
-from tests.support import assert_same_rows, deliver, run_sql, run_together, setting, utc
+from tests.support import assert_same_rows, deliver, run_sql, run_together, utc
 
 # Each job's feed, and the order in which it must arrive; None where any order will do.
 FEEDS = {
@@ -28,6 +26,8 @@ FEEDS = {
     "live_forecast_stream": (MINUTE_BARS, None),
     "windowed_forecast_stream": (MINUTE_BARS, None),
     "stream_session_snapshots": (MINUTE_BARS, None),
+    "stream_chart_series": (MINUTE_BARS, None),
+    "stream_polls_to_dashboard": (FEED_POLLS, None),
     "stream_live_features": (MINUTE_BARS, "update_id"),
     "stream_scored_bars": (MINUTE_BARS, "update_id"),
     "stream_trade_bars": (TRADES, "reported_at"),
@@ -37,8 +37,16 @@ FEEDS = {
 FOLLOW_THE_CLOSE = [("A", ["close"], [1.0], 1.0), ("B", ["ema_5"], [1.0], 0.0)]
 
 
-def minute_bar(update_id: int, symbol: str, bar_time: str, close: float) -> tuple:
-    return (update_id, symbol, utc(bar_time), close, close, close, close, 1, utc("2024-03-09"))
+def minute_bar(
+    update_id: int, symbol: str, bar_time: str, close: float, fetched: str = "2024-03-09"
+) -> tuple:
+    return (update_id, symbol, utc(bar_time), close, close, close, close, 1, utc(fetched))
+
+
+def trade(trade_id: int, traded: str, reported: str, price: float) -> tuple:
+    """A trade whose shares are a power of two, so that a bar's volume tells which it holds."""
+    times = (utc(f"2024-03-07 {traded}"), utc(f"2024-03-07 {reported}"))
+    return (trade_id, "A", times[0], price, 2**trade_id, times[1])
 
 
 def three_parts(rows: pa.Table, order: str | None) -> list[pa.Table]:
@@ -79,7 +87,15 @@ def test_batches_and_a_restart_do_not_change_the_result(resumed_results, market,
 
 @pytest.mark.parametrize(
     "name",
-    ["live_forecast_stream", "windowed_forecast_stream", "stream_scored_bars", "dashboard_refresh"],
+    [
+        "live_forecast_stream",
+        "windowed_forecast_stream",
+        "stream_scored_bars",
+        "stream_chart_series",
+        "stream_polls_to_dashboard",
+        "dashboard_refresh",
+        "signal_backtest",
+    ],
 )
 def test_scoring_fails_at_once_without_a_model_table(spark, tmp_path, name):
     deliver(tmp_path, MINUTE_BARS, [minute_bar(1, "A", "2024-03-07 15:00", 1.0)])
@@ -87,29 +103,43 @@ def test_scoring_fails_at_once_without_a_model_table(spark, tmp_path, name):
         jobs()[name](spark, str(tmp_path))
 
 
-def test_a_bar_is_emitted_when_final_and_late_trades_are_set_aside(spark, tmp_path, caplog):
-    def trade(trade_id: int, traded: str, reported: str, price: float) -> tuple:
-        return (trade_id, "A", utc(f"2024-03-07 {traded}"), price, 1, utc(f"2024-03-07 {reported}"))
-
-    def closes_after(*trades: tuple) -> list[float]:
+def test_every_trade_is_in_one_final_bar_or_set_aside_with_its_reason(spark, tmp_path):
+    def bars_after(*trades: tuple, tape_goes_on: bool = True) -> list[tuple]:
         deliver(tmp_path, TRADES, trades)
-        bars = trade_bars.stream_trade_bars(spark, str(tmp_path), output_dir, tape_goes_on=True)
-        return [bar.close for bar in bars.orderBy("bar_time").collect()]
+        bars = trade_bars.stream_trade_bars(spark, str(tmp_path), output, Pace(), tape_goes_on)
+        return bars.orderBy("bar_time").select("close", "volume").collect()
 
-    output_dir = str(tmp_path / "out")
+    output = tmp_path / "out"
     misdated = trade(2, "20:00:00", "15:00:20", 9.0)
     on_the_deadline = trade(3, "15:00:30", "15:11:00", 2.0)
     too_late = trade(4, "15:00:40", "15:20:00", 3.0)
+    out_of_order = trade(5, "15:00:50", "15:00:51", 4.0), trade(6, "14:00:00", "14:00:01", 5.0)
+
+    assert bars_after(trade(1, "15:00:10", "15:00:11", 1.0), misdated, on_the_deadline) == []
+    assert bars_after(on_the_deadline, too_late, too_late) == [(2.0, 2**1 + 2**3)]
+    final = bars_after(*out_of_order, on_the_deadline, too_late, tape_goes_on=False)
+    assert final == [(5.0, 2**6), (2.0, 2**1 + 2**3), (9.0, 2**2)]
+    set_aside = stored(spark, output / "late_trades").select("trade_id", "reason")
+    assert sorted(set_aside.collect()) == [(4, "reported_late"), (5, "bar_already_emitted")]
+
+
+def test_a_finished_run_a_misdated_trade_and_a_failure_cost_no_bar(spark, tmp_path, monkeypatch):
+    job, folders = trade_bars.stream_trades_to_signals, (str(tmp_path), str(tmp_path / "out"))
+    a_year_ahead = (9, "B", utc("2025-03-07 15:00"), 7.0, 1, utc("2024-03-07 15:00:12"))
+    deliver(tmp_path, TRADES, [trade(1, "15:00:10", "15:00:11", 1.0), a_year_ahead])
+    job(spark, *folders)
 
-    assert closes_after(trade(1, "15:00:10", "15:00:11", 1.0), misdated, on_the_deadline) == []
-    assert closes_after(on_the_deadline, too_late, too_late) == [2.0]
-    assert spark.read.parquet(f"{output_dir}/bars").first().n_trades == 2
-    set_aside = spark.read.parquet(f"{output_dir}/late_trades").collect()
-    assert [row.trade_id for row in set_aside] == [4]
+    later = enumerate(["15:02", "15:08", "15:20"], 2)
+    deliver(tmp_path, TRADES, [trade(n, f"{at}:10", f"{at}:11", float(n)) for n, at in later])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        patch.setattr(trade_bars, "live_features", lambda _: 1 / 0)
+        job(spark, *folders)
 
-    assert "out of order" not in caplog.text
-    assert closes_after(trade(5, "15:00:50", "15:00:51", 4.0)) == [2.0]
-    assert caplog.text.count("left out 1 rows that came out of order") == 1
+    signals = job(spark, *folders).orderBy("bar_time").collect()
+    assert [row.ema_5 for row in signals] == pytest.approx([1, 4 / 3, 17 / 9, 70 / 27, 7])
+    expected = run_sql(statements()["stream_trade_bars"], tmp_path)
+    assert_same_rows(stored(spark, tmp_path / "out/bars"), expected)
+    assert stored(spark, tmp_path / "out/late_trades").isEmpty()
 
 
 def test_a_batch_that_fails_halfway_is_replayed_without_harm(spark, tmp_path, monkeypatch):
@@ -181,19 +211,80 @@ def test_unusable_answers_are_reported_and_change_nothing(spark, tmp_path):
     assert report.first().status == "failed"
 
 
-def test_a_session_with_many_versions_is_read_in_parts_and_later_forgotten(spark, tmp_path):
-    minutes = np.random.default_rng(0).integers(0, 6, 200) + np.arange(200) // 4
-    versions = [minute_bar(i, "A", f"2024-03-07 15:{m:02d}", i) for i, m in enumerate(minutes)]
-    months_later = (200, "A", utc("2024-06-03 15:00"), 1.0, 1.0, 1.0, 1.0, 1, utc("2024-06-04"))
-    deliver(tmp_path, MINUTE_BARS, [months_later, *reversed(versions)])
-    feed = MINUTE_BARS.stream(spark, str(tmp_path))
-    features = with_live_features(feed).select(*FEATURE_LOG_COLUMNS)
+def test_a_job_refuses_to_start_while_a_stop_is_requested(spark, tmp_path):
+    deliver(tmp_path, FEED_POLLS, [])
+    (tmp_path / "STOP").touch()
+    with pytest.raises(FileExistsError, match="Remove .*STOP"):
+        upkeep.stream_poll_ingest(spark, str(tmp_path), str(tmp_path))
+
+
+def test_a_failed_answer_blanks_its_symbol_and_an_older_one_changes_nothing(spark, tmp_path):
+    answer = "Date,Open,High,Low,Close,Volume\n2024-03-07 10:00:00,1,1,1,25,2.5"
+    now = utc("2024-03-08")
+    deliver(tmp_path, LINEAR_MODELS, FOLLOW_THE_CLOSE)
+    deliver(tmp_path, FEED_POLLS, [(n, symbol, now, answer) for n, symbol in enumerate("ABC", 2)])
+    deliver(tmp_path, FEED_POLLS, [(1, "A", now, None), (5, "B", now, None)])
+
+    job, pace = polled_dashboard.stream_polls_to_dashboard, Pace(files_per_batch=1)
+    shown = job(spark, str(tmp_path), pace=pace).orderBy("symbol")
+
+    assert shown.select("status", "last_volume", "mae_note", "mape_note").collect() == [
+        ("ok", 2.5, "High accuracy", "Acceptable accuracy"),
+        ("failed", None, None, None),
+        ("no_model", None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("name", ["stream_live_features", "stream_scored_bars"])
+def test_a_session_is_remembered_however_long_it_has_been_idle(spark, tmp_path, name):
+    march, april = "2024-03-07", "2024-04-20"
+    files = [
+        [(1, "A", f"{march} 15:00", 10.0, march), (2, "A", f"{march} 15:01", 12.0, march)],
+        [(3, "B", f"{april} 15:00", 1.0, april)],
+        [(4, "B", f"{april} 15:01", 1.0, april)],
+        [
+            (5, "A", f"{march} 15:00", 99.0, april),
+            (6, "A", f"{march} 15:02", 11.0, april),
+            (7, "C", f"{march} 15:00", 5.0, march),
+        ],
+    ]
+    deliver(tmp_path, LINEAR_MODELS, [(symbol, ["ema_5"], [1.0], 0.0) for symbol in "ABC"])
+    for run in (files[:3], files[3:]):
+        for file in run:
+            deliver(tmp_path, MINUTE_BARS, [minute_bar(*row) for row in file])
+        log = jobs()[name](spark, str(tmp_path), str(tmp_path / "out"), Pace(files_per_batch=1))
+
+    averages = log.withColumnRenamed("predicted_price", "ema_5").orderBy("symbol", "bar_time")
+    assert [row.ema_5 for row in averages.collect()] == pytest.approx([10, 32 / 3, 97 / 9, 1, 1, 5])
+    assert_same_rows(log, jobs()[name](spark, str(tmp_path)))
+
+
+def rows_written_for(spark, folder: Path, name: str, feed, history: list, change: tuple) -> dict:
+    """Per table, the symbol of each row that a job writes when one change follows a history."""
+    for rows in (history, [change]):
+        before = set(folder.glob("out/*/data/**/*.parquet"))
+        deliver(folder, feed, rows)
+        jobs()[name](spark, str(folder), str(folder / "out"))
+    written = {}
+    for file in set(folder.glob("out/*/data/**/*.parquet")) - before:
+        symbols = pq.read_table(file)["symbol"].to_pylist()
+        written.setdefault(file.relative_to(folder).parts[1], []).extend(symbols)
+    return written
+
+
+def test_one_late_bar_writes_no_other_bar_and_no_other_symbol(spark, tmp_path):
+    deliver(tmp_path, LINEAR_MODELS, FOLLOW_THE_CLOSE)
+    day = [minute_bar(n, "AB"[n % 2], f"2024-03-07 15:{n:02d}", 1.0) for n in range(1, 9)]
+    late = minute_bar(9, "A", "2024-03-07 15:00", 2.0)
+    written = rows_written_for(spark, tmp_path, "stream_chart_series", MINUTE_BARS, day, late)
+    assert written == {"bars": ["A"], "charts": ["A"] * 5}
+
 
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        writer = features.writeStream.format("memory").queryName("features")
-        query = Pace().start(writer, Output.at(spark, None), "features")
-        query.awaitTermination()
+def test_one_corrected_day_writes_only_the_features_that_depend_on_it(spark, tmp_path):
+    def bar(row_id: int, symbol: str, day: int) -> tuple:
+        return (row_id, symbol, date(2024, 3, day), *[1.0 + row_id] * 5, 1, utc("2024-03-10"))
 
-    expected = run_sql(statements()["stream_live_features"], tmp_path)
-    assert_same_rows(spark.table("features"), expected)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    week = [bar(n, "AB"[n % 2], 1 + n // 2) for n in range(14)]
+    fixed = bar(14, "A", 5)
+    written = rows_written_for(spark, tmp_path, "stream_daily_features", DAILY_BARS, week, fixed)
+    assert written == {"bars": ["A"], "features": ["A"] * 3}
