@@ -46,6 +46,7 @@ def heavy_results(request, spark, market):
         "column_density",
         "box_plot_stats",
         "outlier_rows",
+        "aligned_forecast_steps",
     ],
 )
 def test_job_gives_the_same_rows_when_groups_are_heavy(heavy_results, market, name):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from barflow.cli import jobs
+from tests.support import setting
 
 # One shuffle collapses versions and one gathers a series; a model or a second table adds its own.
 SHUFFLES = {
@@ -45,7 +46,19 @@ def test_an_indicator_reads_only_its_columns_and_pushes_its_filter(plan_of):
     assert "PushedFilters: [IsNotNull(trade_date)]" in plan
 
 
-def test_versions_and_older_sessions_are_reduced_before_their_shuffles(plan_of):
-    plan = plan_of("latest_session_bars")
-    assert "partial_max_by" in plan and "SortAggregate" not in plan
-    assert re.search(r"rank\(session_date#\d+\), 1, Partial", plan)
+@pytest.mark.parametrize("name", ["latest_session_bars", "dashboard_chart_series"])
+def test_older_days_are_dropped_before_the_first_shuffle_of_prices(spark, plan_of, name):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(name)
+    from_the_scan_up = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert "BroadcastHashJoin" in from_the_scan_up[: from_the_scan_up.index("Exchange")]
+    assert "LeftSemi" in plan and "partial_max_by" in plan and "SortAggregate" not in plan
+
+
+def test_forecasts_meet_a_daily_series_that_is_read_once(plan_of):
+    plan = plan_of("forecast_error_metrics")
+    assert (plan.count("daily_bars.parquet"), plan.count("desk_forecasts.parquet")) == (1, 2)
+
+
+def test_answers_that_were_parsed_for_the_report_are_not_parsed_again(plan_of):
+    assert not re.search("feed_polls|Exchange", plan_of("normalize_feed_polls"))
