@@ -28,6 +28,8 @@ from barflow.sources.scratch import working_data
 from barflow.streaming import bar_log, forecasts, polled_dashboard, trade_bars, upkeep
 from barflow.streaming.pace import Pace
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (
     ingest,
     cleaning,
@@ -58,7 +60,7 @@ JOB_OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job by name: the job modules' public functions that take ``(spark, data_dir)``."""
     return {
         name: job
@@ -71,10 +73,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barflow", description="Run a market data job on Spark.")
+def _parser(available: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="barflow", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in available.items():
         about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -98,14 +100,15 @@ def _pace(arguments: argparse.Namespace) -> Pace:
 
 
 @working_data()
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> None:
     """Run one job. One that stores nothing of its own has its result saved under its name."""
-    arguments = _parser().parse_args(argv)
+    available = available or jobs()
+    arguments = _parser(available).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barflow").setLevel(logging.INFO)
     spark = build_session(f"barflow {arguments.job}")
 
-    job = jobs()[arguments.job]
+    job = available[arguments.job]
     parameters = inspect.signature(job).parameters
     options = {name: getattr(arguments, name) for name in JOB_OPTIONS if name in parameters}
     if "pace" in parameters:

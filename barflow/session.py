@@ -17,21 +17,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(name: str = "barflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and a cluster's partitions are the caller's."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_one_machine(spark):
-        # Streams would otherwise pay for each of 200 state stores in every batch.
-        setting, value = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    else:
-        # Keeps the state of a whole market's streams on disk instead of on the executors' heaps.
-        setting, value = "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE
-    if not spark.conf.get(setting, None):
-        spark.conf.set(setting, value)
+    if is_one_machine(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
