@@ -121,6 +121,18 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    encoded_documents,
+    document_token_counts,
+    document_quality,
+    documents_without_repeated_runs,
+    near_duplicate_documents,
+    source_mix,
+    document_shards,
+    page_verdicts,
+)
+
+
 def _ids_digest(ids: str) -> Column:
     """The SHA-256 of token ids as a training file holds them: little-endian, 32 bits each."""
 

@@ -12,9 +12,13 @@ WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '{WORD}') AS words,
         [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
     FROM documents
+), windows AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS five
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split)
 ), repeated AS (
-    SELECT doc_id, start FROM split, unnest(range(1, len(words) - 3)) AS starts(start)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 4]) > 1
+    SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT start + step) AS n
     FROM repeated, range(5) AS steps(step) GROUP BY doc_id
