@@ -22,6 +22,9 @@ from barflow.llm.ragged import as_binary, as_lists, offsets_of
 from barflow.llm.text import SLICE_BYTES, per_text, slices, utf8_bytes
 from barflow.llm.vocabulary import GAP, NO_MERGE, Vocabulary
 
+# The index is first filled this many places at a time, so that its arrays stay in the cache.
+_PLACES_AT_ONCE = 1 << 16
+
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of each whole text, as the tokenizers library gives them.
@@ -49,7 +52,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 class _PairIndex:
-    """For each rank, the places of the left symbols of its pair. Entries may have gone stale."""
+    """For each rank, the places where the two symbols of its pair meet. Some may be stale."""
 
     def __init__(self):
         self._places: dict[int, list[np.ndarray]] = {}
@@ -57,7 +60,7 @@ class _PairIndex:
 
     def add(self, places: np.ndarray, ranks: np.ndarray) -> None:
         """File places under their ranks."""
-        merging = ranks != NO_MERGE
+        merging = (ranks != NO_MERGE).nonzero()[0]
         entries = np.sort((ranks[merging].astype(np.int64) << 32) | places[merging])
         ranks, places = entries >> 32, entries.astype(np.int32)
         changes = (ranks[1:] != ranks[:-1]).nonzero()[0] + 1
@@ -74,35 +77,46 @@ class _PairIndex:
             yield rank, np.concatenate(self._places.pop(rank), dtype=np.intp)
 
 
+def _end_mark(ids):
+    """What stands on the last byte of a merged token. Applied to such a mark, it gives the id."""
+    return 2 * GAP - ids
+
+
 def _merge(symbols: np.ndarray, vocabulary: Vocabulary) -> None:
-    """Apply all merges in place. A merged pair leaves its id on the left and a gap on the right."""
-    everywhere = np.arange(len(symbols), dtype=np.int32)
-    before, after = np.roll(everywhere, 1), np.roll(everywhere, -1)
+    """Apply all merges in place.
+
+    A token keeps its id on its first byte, a mark on its last and negative numbers between, so
+    both symbols of a pair can be read right at the place where they meet.
+    """
+    widths = pc.binary_length(vocabulary.spellings).to_numpy()
     index = _PairIndex()
 
+    def ending_before(places: np.ndarray) -> np.ndarray:
+        last = symbols.take(places - 1)
+        return np.maximum(last, _end_mark(last))
+
     def file_pairs_at(places: np.ndarray) -> None:
-        index.add(places, vocabulary.ranks(symbols[places], symbols[after[places]]))
+        index.add(places, vocabulary.ranks(ending_before(places), symbols.take(places)))
 
-    file_pairs_at(everywhere)
+    for start in range(0, len(symbols), _PLACES_AT_ONCE):
+        file_pairs_at(np.arange(start, min(start + _PLACES_AT_ONCE, len(symbols))))
     for rank, places in index.ascending():
         left, right, merged = vocabulary.merges[rank].tolist()
-        places = places[(symbols[places] == left) & (symbols[after[places]] == right)]
+        places = places.compress((symbols.take(places) == right) & (ending_before(places) == left))
         if not len(places):
             continue
         if left == right:
             places = np.unique(places)
-            places = without_overlaps(places, after[places])
-        absorbed = after[places]
-        following = after[absorbed]
-        symbols[places], symbols[absorbed] = merged, GAP
-        after[places], before[following] = following, places
-        file_pairs_at(np.concatenate((before[places], places)))
+            places = without_overlaps(places, places + widths[right])
+        starts, ends = places - widths[left], places + widths[right]
+        symbols[starts], symbols[places], symbols[ends - 1] = merged, GAP, _end_mark(merged)
+        file_pairs_at(np.concatenate((starts, ends)))
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     pieces = PreTokens.of(texts, vocabulary)
     _merge(pieces.symbols, vocabulary)
-    left = np.flatnonzero(pieces.symbols != GAP)
+    left = np.flatnonzero(pieces.symbols > GAP)
     tokens = as_lists(pieces.symbols[left], np.searchsorted(left, offsets_of(pieces.lengths)))
     used = tokens.take(pieces.uses)
     return as_lists(used.values, used.offsets.to_numpy()[pieces.offsets])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.quality_model import QualityModel
 from barflow.llm.ragged import as_structs, owners, ranges, sums
-from barflow.llm.text import WORD, Pieces, per_text, utf8_bytes
+from barflow.llm.text import WORD, Pieces, gram_hashes, per_text, utf8_bytes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -87,9 +87,14 @@ def _repeated_lines(lines: Pieces) -> np.ndarray:
 
 
 def _repeated_words(words: Pieces) -> np.ndarray:
-    """Windows grow a word at a time, and only those that still repeat in their text go on."""
+    """Hashes single out the windows that may repeat, and those are then compared word by word."""
     n_windows = np.maximum(words.counts - REPEAT_WINDOW + 1, 0)
     starts, classes = ranges(words.offsets[:-1], n_windows), owners(n_windows)
+    hashes = gram_hashes(words.ids.view(np.uint32), words.offsets[[0, -1]], REPEAT_WINDOW)[0]
+    keys = np.sort(((hashes.view(np.int64).take(starts) + classes) << 32) | np.arange(len(starts)))
+    twins = np.flatnonzero((keys[1:] >> 32) == (keys[:-1] >> 32))
+    suspects = keys[np.union1d(twins, twins + 1)].astype(np.uint32)
+    starts, classes = starts[suspects], classes[suspects]
     for step in range(REPEAT_WINDOW):
         longer = classes * len(words.distinct) + words.ids.take(starts + step)
         classes = pa.array(longer).dictionary_encode().indices.to_numpy().astype(np.int64)

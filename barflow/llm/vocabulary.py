@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
+from barflow.llm.ragged import GOLDEN
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # The rank of a pair that does not merge, and a symbol that merges with nothing.
@@ -23,13 +25,16 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 # The bytes that byte-level vocabularies spell as themselves. The rest are U+0100 and up, in order.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+_SLOT_SHIFT = 64 - 18
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """A few megabytes, whatever the corpus: it travels to the executors with their tasks.
 
     ``merges`` has a row (left id, right id, merged id) per rank, and ``spellings`` the bytes of
-    each id. ``added`` holds the strings that are one token wherever they occur in a text.
+    each id. ``added`` holds the strings that are one token wherever they occur in a text. Pairs
+    are looked up in a table sorted by their hash, whose top bits say where in it to start.
     """
 
     byte_ids: np.ndarray
@@ -39,11 +44,14 @@ class Vocabulary:
     classes: np.ndarray
     sorted_pairs: np.ndarray
     sorted_ranks: np.ndarray
+    slot_starts: np.ndarray
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which each pair of symbols merges, or ``NO_MERGE``."""
         keys = _pair_keys(left, right)
-        found = self.sorted_pairs[:-1].searchsorted(keys)
+        found = self.slot_starts.take((keys >> _SLOT_SHIFT).view(np.int64)).astype(np.intp)
+        further = (self.sorted_pairs.take(found) < keys).nonzero()[0]
+        found[further] = self.sorted_pairs[:-1].searchsorted(keys[further])
         return np.where(self.sorted_pairs[found] == keys, self.sorted_ranks[found], NO_MERGE)
 
 
@@ -69,6 +77,7 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
     spelt |= {n: token for token, n in added.items()}
     keys = _pair_keys(merges[:, 0], merges[:, 1])
     order = np.argsort(keys).astype(np.int32)
+    slots = np.arange(1 << (64 - _SLOT_SHIFT), dtype=np.uint64) << _SLOT_SHIFT
     return Vocabulary(
         byte_ids=np.array([ids[chr(c)] for c in sorted(byte_of, key=byte_of.get)], np.int32),
         merges=merges,
@@ -77,11 +86,13 @@ def load_vocabulary(path: str | Path | None = None) -> Vocabulary:
         classes=_character_classes(),
         sorted_pairs=keys[order],
         sorted_ranks=order,
+        slot_starts=keys[order][:-1].searchsorted(slots).astype(np.int32),
     )
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left.astype(np.int64) << 32) | right
+    """A hash that no two pairs of ids share."""
+    return ((left.astype(np.int64) << 32) | right).view(np.uint64) * GOLDEN
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
