@@ -12,8 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.session import is_one_machine
 from barflow.sources.files import Location
 
-# The working folders that were made inside the innermost ``working_data`` block.
-_made: ContextVar[list[Location]] = ContextVar("working folders")
+
+class _Ledger:
+    """The ``folders`` that were made inside the innermost ``working_data`` block."""
+
+    def __init__(self):
+        self.folders: ContextVar[list[Location]] = ContextVar("working folders")
+
+    def __reduce__(self):
+        """Library code travels with its tasks, and a context variable cannot: send a blank one."""
+        return _Ledger, ()
+
+
+_made = _Ledger()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -41,11 +52,11 @@ def working_data() -> Iterator[None]:
     DataFrames that read them must be used up by then. Outside any block, working data stays.
     """
     folders: list[Location] = []
-    outer = _made.set(folders)
+    outer = _made.folders.set(folders)
     try:
         yield
     finally:
-        _made.reset(outer)
+        _made.folders.reset(outer)
         for folder in folders:
             folder.remove()
 
@@ -53,7 +64,7 @@ def working_data() -> Iterator[None]:
 def working_folder(spark: SparkSession, purpose: str) -> Location:
     """A fresh folder that the enclosing ``working_data`` block removes."""
     folder = fresh_folder(spark, purpose)
-    _made.get([]).append(folder)
+    _made.folders.get([]).append(folder)
     return folder
 
 
@@ -66,7 +77,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     pinned = rows.checkpoint()
     folder = pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    _made.get([]).append(Location(rows.sparkSession, folder))
+    _made.folders.get([]).append(Location(rows.sparkSession, folder))
     return pinned
 
 
