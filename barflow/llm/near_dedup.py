@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents, found by b-bit MinHash and confirmed on their full sets.
 
 1. Documents with the same set collapse into one before anything is compared.
-2. Band keys put the sets into buckets. Only documents with enough shared buckets go on, and only
-   their texts are ever shuffled.
+2. Band keys put the sets into buckets. Only documents with enough shared buckets go on. Their
+   texts are fetched once, without a shuffle of the others if their ids are few enough to broadcast.
 3. Each is compared with one leader, the document that heads most of its buckets. This settles a
    group of mutually alike texts in linear time, whatever its size.
 4. In the buckets that still hold several components, everything outside the largest is compared

@@ -19,6 +19,9 @@ from barflow.llm.vocabulary import GAP, SPACE, Vocabulary
 # Equal pre-tokens within this much of a partition are merged once. It bounds a task's memory.
 MERGE_BYTES = 10 << 20
 
+# A pre-token longer than this could take thousands of steps, so it is cut where that is harmless.
+_LONG_BYTES = 1024
+
 # What makes a contraction after an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -73,9 +76,20 @@ def _cut(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.BinaryArray, np.nd
     starts = _starts(points, vocabulary.classes.take(points), edges)
     starts[ranges(added[:, 0] + 1, added[:, 1] - added[:, 0] - 1)] = False
     cuts = byte_at.compress(starts)
+    if np.diff(cuts).max(initial=0) > _LONG_BYTES:
+        cuts = np.union1d(cuts, _unbridged(data, vocabulary))
     return as_binary(data, cuts), np.diff(np.searchsorted(cuts, bounds))
 
 
+def _unbridged(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The places between two bytes that no token has side by side: no merge crosses them."""
+    spelt, bounds = utf8_bytes(vocabulary.spellings)
+    inner = ranges(bounds[:-1] + 1, np.maximum(np.diff(bounds) - 1, 0))
+    is_bridged = np.zeros((256, 256), bool)
+    is_bridged[spelt[inner - 1], spelt[inner]] = True
+    return np.flatnonzero(~is_bridged[data[:-1], data[1:]]) + 1
+
+
 def _added_spans(data: bytes, bounds: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """The (start, end) in bytes of each added token in a text, the longest where several fit."""
     present = sorted((token for token in vocabulary.added if token in data), key=len, reverse=True)

@@ -58,7 +58,9 @@ def fit_quality_model(
     """Train on labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, 0 or 1).
 
     The sample takes whole texts in the order of a hash of their id, up to ``max_rows`` texts
-    and ``max_bytes`` in all. It is the same on every run, and it is all that is collected.
+    and ``max_bytes`` in all, of which no text may fill more than a sixteenth. It is the same on
+    every run, and it is all that is collected.
+
     Null ids, null or contradictory labels and labels without a document are left out, and
     repeated rows count once. Without an example of each class, every text gets the smoothed
     share of the positive labels: 0.5 if there is none at all.
@@ -177,7 +179,7 @@ def _training_sample(
         sample = stored(
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
-            .where(size <= max_bytes)
+            .where(size <= max_bytes // 16)
             .groupBy(turn.alias("turn"))
             .agg(F.min("text").alias("text"), F.min("target").alias("target"))
             .withColumn("size", size)

@@ -6,7 +6,8 @@ over their sizes needs no more shards than there are, and the shards end where t
 The groups themselves are never collected. The search runs on the totals of hash ranges, and takes
 a range of several groups to be divisible anywhere, which can only understate the capacity. The
 ranges that it cuts are measured again in finer ones, until every cut lies between two groups. The
-capacity is then both a lower bound and reached, so it is the optimum.
+capacity is then both a lower bound and reached, so it is the optimum. The search holds a few
+thousand totals per shard, whatever the size of the corpus, which suits up to about 1,000 shards.
 """
 
 from bisect import bisect_left, bisect_right

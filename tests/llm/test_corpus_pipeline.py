@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from barflow.sources.scratch import stored
@@ -56,6 +57,26 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert encoded == mixed and all(row.decodes_to_text for row in results[4])
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 3, 3, 4]),
+        ("line_dedup", [None, None, 1, 2, 3, 3, 4]),
+        ("near_dedup", [None, None, 1, 2, 3, 4]),
+        ("source_mixing", [None, None, None, 1, 2, 3, 3, 3, 3, 4]),
+        ("bpe_encoding", [None, None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_nulls_repeats_and_empty_and_long_texts(spark, name, ids):
+    short, *others = clean_texts(100)
+    texts = [(None, short), (1, None), (2, ""), (3, short), (3, short)]
+    rows = [(doc_id, text, "a", None, None, None) for doc_id, text in texts]
+    rows += [(4, "\n".join(others), None, 0, "mine", "mine"), (None,) * 6]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, table(spark, rows, COLUMNS), sample_data("sf0.01")).collect()
+    assert Counter(row.doc_id for row in result) == Counter(ids)
+
+
 def test_a_run_leaves_only_its_result_on_shared_storage(spark, corpus):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("table-*"))

@@ -67,7 +67,7 @@ def test_the_sample_keeps_to_both_bounds(spark):
     docs = table(spark, [(n, prose(n, 10) + " ") for n in range(30)])
     labels = table(spark, [(n, n % 2) for n in range(30)], LABELS)
     assert len(_training_sample(docs, labels, "quality", 7, 10_000)[0]) == 7
-    assert len(_training_sample(docs, labels, "quality", 20, 3 * 70)[0]) == 3
+    assert len(_training_sample(docs, labels, "quality", 25, 20 * 70)[0]) == 20
 
 
 def test_empty_tables_and_clashing_columns(spark, untrained):

@@ -3,6 +3,8 @@
 import hashlib
 import json
 import os
+import random
+import string
 import struct
 from pathlib import Path
 
@@ -51,6 +53,14 @@ def test_both_ways_of_merging_agree_with_the_library(vocabulary, library, texts)
     assert token_counts._count(vocabulary, batch).to_pylist() == list(map(len, expected))
 
 
+def test_very_long_pre_tokens_give_the_same_tokens(vocabulary, library):
+    letters = "".join(random.Random(0).choices(string.ascii_lowercase + "é漢", k=100_000))
+    texts = [f"{letters}<|endoftext|>it's", "=" * 5001, " " * 3000 + "a", ""]
+    expected = [library_ids(library, text) for text in texts]
+    assert bpe._encode(vocabulary, pa.array(texts)).to_pylist() == expected
+    assert token_counts._count(vocabulary, pa.array(texts)).to_pylist() == list(map(len, expected))
+
+
 def test_every_document_is_encoded_decoded_and_counted(spark, corpus, library):
     encoded = {row.doc_id: row[1:] for row in queries.encoded_documents(spark, corpus).collect()}
     counts = {row.doc_id: row[1:] for row in queries.document_token_counts(spark, corpus).collect()}
