@@ -105,7 +105,7 @@ def lines(described_files: DataFrame) -> DataFrame:
 
 
 def typed_rows(file_lines: DataFrame) -> DataFrame:
-    """The data lines with typed fields, and with their ``line_text`` in the standard field order."""
+    """The data lines with typed fields, and their ``line_text`` in the standard field order."""
     texts = F.transform("layout", lambda index: _bare(F.get("fields", index)))
     text = {name: F.col("texts")[place] for place, name in enumerate(DAILY_FIELDS)}
     numbers = {name: parsing.parse_number(text[name]) for name in DAILY_VALUES}

@@ -6,7 +6,7 @@ WITH last_polls AS (
 ),
 bars AS (
     SELECT *, timezone('America/New_York', bar_time)::DATE AS session_date
-    FROM {polled_bars} SEMI JOIN last_polls USING (poll_id)
+    FROM {polled_bars} SEMI JOIN (SELECT * FROM last_polls WHERE status = 'ok') USING (poll_id)
     QUALIFY line_no = max(line_no) OVER (PARTITION BY symbol, bar_time)
         AND session_date = max(session_date) OVER (PARTITION BY symbol)
 ),

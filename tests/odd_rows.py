@@ -95,7 +95,8 @@ def feed_polls() -> list[tuple]:
         f"{HEADER}\n2024-03-07 25:00:00,1,1,1,1,1\n2024-03-07T09:31:00,1,1,1,1,1\n"
         "2024-03-07 09:32:00,1",
     ]
-    rows = _numbered([("ODD", utc("2024-11-04"), answer) for answer in answers])
+    polled = [("NO_MODEL", answers[-2]), ("FLAT", answers[-3]), *(("ODD", a) for a in answers)]
+    rows = _numbered([(symbol, utc("2024-11-04"), answer) for symbol, answer in polled])
     return rows + rows[-4:]
 
 
