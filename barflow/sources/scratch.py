@@ -1,12 +1,14 @@
 """Working storage that outlives any executor: the shared folder in ``spark.checkpoint.dir``."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import wraps
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.session import is_one_machine
@@ -14,10 +16,10 @@ from barflow.sources.files import Location
 
 
 class _Ledger:
-    """The ``folders`` that were made inside the innermost ``working_data`` block."""
+    """The ``folders`` made inside the innermost ``working_data`` block, or else outside all."""
 
     def __init__(self):
-        self.folders: ContextVar[list[Location]] = ContextVar("working folders")
+        self.folders: ContextVar[list[Location]] = ContextVar("working folders", default=[])
 
     def __reduce__(self):
         """Library code travels with its tasks, and a context variable cannot: send a blank one."""
@@ -27,6 +29,14 @@ class _Ledger:
 _made = _Ledger()
 
 
+@atexit.register
+def _remove_leftovers() -> None:
+    """Nothing can be removed if the JVM has ended before Python, and that is no error."""
+    with suppress(Py4JError, ConnectionError):
+        for folder in _made.folders.get():
+            folder.remove()
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The cluster's shared working folder. Only a one-machine session may do without one."""
     context = spark.sparkContext
@@ -49,7 +59,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Location:
 def working_data() -> Iterator[None]:
     """Remove the checkpoints and working folders that are made inside the block when it ends.
 
-    DataFrames that read them must be used up by then. Outside any block, working data stays.
+    DataFrames that read them must be used up by then. Working data from outside any block
+    is removed when Python exits.
     """
     folders: list[Location] = []
     outer = _made.folders.set(folders)
@@ -64,7 +75,7 @@ def working_data() -> Iterator[None]:
 def working_folder(spark: SparkSession, purpose: str) -> Location:
     """A fresh folder that the enclosing ``working_data`` block removes."""
     folder = fresh_folder(spark, purpose)
-    _made.folders.get([]).append(folder)
+    _made.folders.get().append(folder)
     return folder
 
 
@@ -77,7 +88,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     pinned = rows.checkpoint()
     folder = pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    _made.folders.get([]).append(Location(rows.sparkSession, folder))
+    _made.folders.get().append(Location(rows.sparkSession, folder))
     return pinned
 
 
