@@ -42,6 +42,11 @@ def _deadline() -> Column:
     return clock.plus_seconds(F.col("bar_time"), BAR_SECONDS + REPORTING_SECONDS)
 
 
+def _recent(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """The stored rows that may share a minute with these, so no join grows through the day."""
+    return table.read_near(rows).where(F.col("bar_time") >= rows.agg(F.min("bar_time")).scalar())
+
+
 class _Tape:
     """The tables of a trade job. ``after_closing`` gets the bars and the minutes just closed."""
 
@@ -70,17 +75,17 @@ class _Tape:
     def _take(self, batch: DataFrame, _batch_id: int) -> None:
         bar_time = clock.interval_start(F.col("traded_at"), BAR_SECONDS)
         trades = priced(batch).withColumn("bar_time", bar_time)
-        emitted = self.bars.read_near(trades).select(*_MINUTE, "n_trades")
+        timely = trades.where(F.col("reported_at") <= _deadline())
+        emitted = _recent(self.bars, timely).select(*_MINUTE, "n_trades")
         reason = F.when(F.col("reported_at") > _deadline(), "reported_late").when(
             F.col("n_trades").isNotNull(), "bar_already_emitted"
         )
         unseen = checkpoint(
             trades.distinct()
-            .join(self.counted.read_near(trades), "trade_id", "left_anti")
+            .join(_recent(self.counted, timely), "trade_id", "left_anti")
             .join(emitted, _MINUTE, "left")
             .withColumn("reason", reason)
         )
-        timely = trades.where(F.col("reported_at") <= _deadline())
         minutes, now, *_ = self._output.side_by_side(
             lambda: checkpoint(self.open_minutes.read().union(timely.select(*_MINUTE)).distinct()),
             lambda: batch.agg(F.max(F.unix_micros("reported_at"))).first()[0],
@@ -94,8 +99,8 @@ class _Tape:
         """Emit the bars of the minutes that are due. Only after that are they no longer open."""
         due = minutes.where(is_due)
         if not due.isEmpty():
-            new = due.join(self.bars.read_near(due), _MINUTE, "left_anti")
-            bars = self.counted.read_near(due).groupBy(*_MINUTE).agg(*trade_bar_figures())
+            new = due.join(_recent(self.bars, due), _MINUTE, "left_anti")
+            bars = _recent(self.counted, due).groupBy(*_MINUTE).agg(*trade_bar_figures())
             self.bars.put(bars.join(new, _MINUTE, "left_semi"))
             if self._after_closing:
                 self._after_closing(self.bars, due)
