@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barflow.llm.pretokens import MERGE_BYTES, PreTokens, without_overlaps
-from barflow.llm.ragged import as_binary, as_lists, offsets_of
+from barflow.llm.ragged import as_binary, as_lists, as_structs, offsets_of
 from barflow.llm.text import SLICE_BYTES, per_text, slices, utf8_bytes
 from barflow.llm.vocabulary import GAP, NO_MERGE, Vocabulary
 
@@ -45,12 +45,25 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def spell(lists: pa.Array) -> pa.Array:
-        parts = slices(lists, _lengths(lists), SLICE_BYTES)
-        return pa.concat_arrays([_decode(vocabulary, part) for part in parts])
+        return _decode(vocabulary, lists)
 
     return spell(ids)
 
 
+def encode_and_verify(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The ``ids`` of ``encode``, and whether ``decode`` gives the text back (``decodes_to_text``).
+
+    Both run in one Python worker, where the two functions in a row would need one each.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = _encode(vocabulary, texts)
+        return as_structs(ids=ids, decodes_to_text=pc.equal(_decode(vocabulary, ids), texts))
+
+    result_type = "struct<ids: array<int>, decodes_to_text: boolean>"
+    return per_text(both_ways, text, result_type, MERGE_BYTES)
+
+
 class _PairIndex:
     """For each rank, the places where the two symbols of its pair meet. Some may be stale."""
 
@@ -127,6 +140,11 @@ def _lengths(lists: pa.Array) -> pa.Array:
 
 
 def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.StringArray:
+    parts = slices(lists, _lengths(lists), SLICE_BYTES)
+    return pa.concat_arrays([_spelt(vocabulary, part) for part in parts])
+
+
+def _spelt(vocabulary: Vocabulary, lists: pa.Array) -> pa.StringArray:
     ids = lists.flatten().fill_null(GAP).to_numpy()
     known = np.flatnonzero((ids >= 0) & (ids < len(vocabulary.spellings)))
     data, bounds = utf8_bytes(vocabulary.spellings.take(ids[known]))

@@ -54,7 +54,10 @@ def per_text(
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = slices(texts.cast(pa.string()), pc.binary_length(texts), slice_bytes)
-        return pa.concat_arrays([kernel(part) for part in parts])
+        results = pa.concat_arrays([kernel(part) for part in parts])
+        # Workers outlive their tasks, and an idle one should not hold on to the kernel's memory.
+        pa.default_memory_pool().release_unused()
+        return results
 
     function = over_texts.asNondeterministic() if feeds_python else over_texts
     return function(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
