@@ -48,14 +48,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, and whether they decode to its text (null: empty)."""
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode("token_ids", vocabulary)
-    return docs.withColumn("token_ids", bpe.encode("text", vocabulary)).select(
+    encoded = bpe.encode_and_verify("text", load_vocabulary()).alias("encoded")
+    return docs.select("doc_id", "source", encoded).select(
         "doc_id",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (decoded == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
+        F.col("encoded.ids").alias("token_ids"),
+        F.size("encoded.ids").cast("bigint").alias("n_tokens"),
+        "encoded.decodes_to_text",
     )
 
 
