@@ -84,16 +84,15 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _candidates(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The sets that may have a near duplicate, with their ``buckets`` and their ``leader``."""
+    """The sets that may have a near duplicate, with their ``buckets`` and their ``leader``.
+
+    A bucket is named after its smallest id. The many bands in which a group meets thereby become a
+    few buckets, and its texts travel a few times instead of once per band.
+    """
     entries = sets.select("doc_id", F.explode("bands").alias("band"))
     shared = stored(
         entries.groupBy("band")
-        .agg(
-            F.count("*").alias("count"),
-            F.min("doc_id").alias("head"),
-            # Named after its members, a bucket that recurs in many bands is searched once.
-            F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
-        )
+        .agg(F.count("*").alias("count"), F.min("doc_id").alias("bucket"))
         .where("count > 1")
     )
     per_set = (
@@ -102,7 +101,7 @@ def _candidates(sets: DataFrame, minhash: MinHash) -> DataFrame:
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("by_size"),
-            F.mode(F.nullif("head", "doc_id"), deterministic=True).alias("leader"),
+            F.mode(F.nullif("bucket", "doc_id"), deterministic=True).alias("leader"),
         )
     )
     # A pair that shares n buckets still meets if each skips its n - 1 largest. That keeps most
