@@ -42,14 +42,21 @@ class Groups:
     largest: int = 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
-        """Count the groups' rows, in one pre-aggregated pass over just the key columns."""
-        return cls.from_sizes(rows.groupBy(*keys).count(), keys)
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], task_rows: int | None = None
+    ) -> "Groups":
+        """Count the groups' rows, in one pre-aggregated pass over just the key columns.
+
+        Those with more than ``task_rows`` are heavy; by default the session says how many that is.
+        """
+        return cls.from_sizes(rows.groupBy(*keys).count(), keys, task_rows)
 
     @classmethod
-    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str]) -> "Groups":
+    def from_sizes(
+        cls, sizes: DataFrame, keys: Sequence[str], task_rows: int | None = None
+    ) -> "Groups":
         """The same from a table that already holds each group's ``count``."""
-        task_rows = rows_per_task(sizes.sparkSession)
+        task_rows = task_rows or rows_per_task(sizes.sparkSession)
         too_large = checkpoint(sizes.where(F.col("count") > task_rows).select(*keys, "count"))
         n_heavy, largest = too_large.agg(F.count("*"), F.max("count")).first()
         if not n_heavy:

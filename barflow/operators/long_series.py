@@ -6,7 +6,7 @@ within a single instant. Series that fit a task skip all of this and are their o
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,7 +55,7 @@ def cut(
     pieces, numbered = short.withColumn("_piece", F.lit(0).cast("bigint")), None
     if groups.heavy is not None:
         row_no, next_piece = F.col("row_no"), F.col("_piece") + 1
-        numbered = _numbered(long.distinct() if distinct else long, series, groups)
+        numbered = number_heavy(long.distinct() if distinct else long, series, groups)
         numbered = numbered.withColumn("_piece", F.floor((row_no - 1) / piece_rows))
         is_history = row_no > next_piece * piece_rows - history
         homes = F.when(is_history, F.array("_piece", next_piece)).otherwise(F.array("_piece"))
@@ -66,9 +66,20 @@ def cut(
     return Pieces(pieces, series, piece_rows, history, numbered)
 
 
-def _numbered(rows: DataFrame, series: Series, groups: Groups) -> DataFrame:
-    """Add ``row_no``: sort into ranges, number each, and add the earlier ranges' counts."""
-    in_order = rows.repartitionByRange(*series.row_key).sortWithinPartitions(*series.row_key)
+def with_row_no(rows: DataFrame, series: Series) -> DataFrame:
+    """Add ``row_no``, each row's place from 1 in a series of any length."""
+    pieces = cut(rows, series, Groups.measure(rows, series.keys))
+    return pieces.apply(lambda numbered, _: numbered)
+
+
+def number_heavy(
+    rows: DataFrame, series: Series, groups: Groups, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``row_no``: sort into ranges, number each, and add the earlier ranges' counts.
+
+    ``ties`` order the rows that the series leaves equal. They are not sampled, so they may be wide.
+    """
+    in_order = rows.repartitionByRange(*series.row_key).sortWithinPartitions(*series.row_key, *ties)
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     # Range boundaries are sampled, so both readers below must see the very same cut.
     ranged = checkpoint(in_order.withColumns(places))

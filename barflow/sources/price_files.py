@@ -5,11 +5,13 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.columns import DAILY_FIELDS, DAILY_VALUES
 from barflow.functions import parsing
+from barflow.functions.series import Series
+from barflow.operators.long_series import with_row_no
 from barflow.sources.files import Location
 from barflow.sources.scratch import working_folder
 
@@ -36,8 +38,9 @@ def read_folder(folder: Location) -> DataFrame:
     Files are numbered in the order in which they were saved. Only their names are sorted for that.
     """
     files = _whole_files(folder)
-    file_id = F.row_number().over(Window.orderBy("modified_at", "file_path")).cast("bigint")
-    return files.join(files.select("file_path", file_id.alias("file_id")), "file_path")
+    as_saved = Series((), ("modified_at", "file_path"))
+    names = with_row_no(files.select(*as_saved.order), as_saved)
+    return files.join(names.select("file_path", F.col("row_no").alias("file_id")), "file_path")
 
 
 def landed(files: DataFrame) -> DataFrame:

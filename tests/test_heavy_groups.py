@@ -1,5 +1,7 @@
 """Groups that do not fit a task are spread out, and the results stay exactly the same."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,6 +17,8 @@ from barflow.operators.quantiles import exact_quartiles
 from barflow.plans.evaluation import residual_stats_approx
 from barflow.plans.indicators import tick_indicators
 from barflow.plans.profiling import trade_outliers_approx
+from barflow.sources.files import Location
+from barflow.sources.price_files import read_folder
 from barflow.sources.tables import TRADES
 from barflow.sql_statements import statements
 from tests.support import assert_same_rows, deliver, run_sql, run_together, setting, utc
@@ -157,3 +161,14 @@ def test_sketched_fences_come_with_exact_outlier_counts(spark, market):
         assert_near_rank(values, row.q3, 0.75)
         assert row.lower_bound == row.q1 - 1.5 * (row.q3 - row.q1)
         assert row.n_outliers == ((values < row.lower_bound) | (values > row.upper_bound)).sum()
+
+
+@pytest.mark.parametrize("n_files", [3, 3 * TASK_ROWS])
+def test_any_number_of_files_is_numbered_in_the_order_saved(spark, tmp_path, n_files):
+    for age in range(n_files):
+        file = tmp_path / f"S{age}.csv"
+        file.write_text(str(age))
+        os.utime(file, (0, 1_000_000 - age))
+    files = read_folder(Location(spark, str(tmp_path))).collect()
+    numbered = sorted((int(file.content), file.file_id) for file in files)
+    assert numbered == [(age, n_files - age) for age in range(n_files)]
