@@ -16,6 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.functions.series import Series
+from barflow.operators.groups import Groups
+from barflow.operators.long_series import number_heavy
+
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>\n"
 
 # What no text may spell: the opening of this template's marks, and the marks of other common ones.
@@ -32,6 +36,8 @@ PART_FIELDS = {
     "pages": "int",
 }
 
+_CONVERSATION = Series(("conversation",), ("is_unnumbered", "turn", "role"))
+
 
 def content_part(kind: str, **fields: Column) -> Column:
     """A part of the given type, such as ``content_part("text", text=col("message"))``."""
@@ -115,13 +121,15 @@ def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    segment_turns: int | None = 4096,
+    segment_turns: int = 4096,
 ) -> DataFrame:
-    """Turn rows of (conv_id, turn, role, parts) into training examples, with one shuffle.
+    """Turn rows of (conv_id, turn, role, parts) into training examples.
 
-    An example is one ``segment`` of a conversation: a range of ``segment_turns`` turn numbers, so
-    that an endless conversation is spread over tasks. With None, conversations stay whole. It has
+    A conversation of up to ``segment_turns`` turns is one example, and its parts are shuffled once.
+    A longer one ``is_split``: it is numbered across the cluster and cut after every so many turns,
+    whatever their own numbers are, so no task collects it. An example has
 
+    - its ``segment``, counted from 0;
     - ``formatted`` and ``n_turns``;
     - ``loss_spans``: the start and length of every text of the trained role, and nothing else;
     - ``attachments`` in the order of their placeholders, and their total ``attachment_tokens``.
@@ -131,17 +139,12 @@ def format_conversations(
     list of parts is empty, a part of unknown type is text, and null ids are one conversation.
     Other input columns are ignored.
     """
-    example = ("conv_id", "segment")
-    segment = F.floor(F.col("turn") / segment_turns) if segment_turns else F.lit(None)
-    in_order = Window.partitionBy(*example).orderBy(F.asc_nulls_last("turn"), "role", "parts")
-    parts = turns.select(
-        "conv_id",
-        F.coalesce(segment, F.lit(0)).cast("bigint").alias("segment"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        "parts",
-    )
-    parts = parts.withColumn("turn_no", F.row_number().over(in_order) - 1).select(
+    if segment_turns < 1:
+        raise ValueError("A segment must hold at least one turn")
+    example = ("conv_id", "segment", "is_split")
+    in_order = Window.partitionBy(*example).orderBy(*_CONVERSATION.order, "parts")
+    segmented = _with_segment(turns, segment_turns)
+    parts = segmented.withColumn("turn_no", F.row_number().over(in_order) - 1).select(
         *example,
         "turn_no",
         "role",
@@ -178,6 +181,27 @@ def format_conversations(
     )
 
 
+def _with_segment(turns: DataFrame, segment_turns: int) -> DataFrame:
+    turns = turns.select(
+        "conv_id",
+        # In a struct, a null id is a join key like any other.
+        F.struct("conv_id").alias("conversation"),
+        F.isnull("turn").alias("is_unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        "parts",
+    )
+    groups = Groups.measure(turns, _CONVERSATION.keys, segment_turns)
+    short, long = groups.split(turns)
+    whole = short.withColumns({"segment": F.lit(0).cast("bigint"), "is_split": F.lit(False)})
+    if groups.heavy is None:
+        return whole
+    numbered = number_heavy(long, _CONVERSATION, groups, ties=["parts"])
+    segment = F.floor((F.col("row_no") - 1) / segment_turns)
+    split = numbered.withColumns({"segment": segment, "is_split": F.lit(True)})
+    return whole.unionByName(split.drop("row_no"))
+
+
 def read_turns(formatted: Column) -> Column:
     """Parse a formatted text back into its turns' (role, text). Placeholders stay in the text."""
 

@@ -2,6 +2,7 @@
 
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from barflow.llm import chat
@@ -89,6 +90,27 @@ def test_a_long_conversation_is_split_into_segments_and_a_long_text_stays_whole(
     assert [segment.trained for segment in segments] == [texts[:4], texts[4:8], texts[8:]]
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [[10_000 * n for n in range(-2, 8)], [7] * 10, [None] * 10, [*range(5, 12), None, None, None]],
+    ids=["sparse", "tied", "null", "null last"],
+)
+def test_segments_follow_the_count_of_turns_and_not_their_numbers(spark, numbers):
+    texts = list("abcdefghij")
+    said = [(turn, "assistant", says(text)) for turn, text in zip(numbers, texts)]
+    lengths = {None: 10, 1: 4, 2: 5}
+    rows = [(conv_id, *turn) for conv_id, length in lengths.items() for turn in said[:length]]
+    examples = chat.format_conversations(table(spark, rows[::-1], TURNS), segment_turns=4)
+    assert [(e.conv_id, e.segment, e.is_split, e.trained) for e in read_back(examples)] == [
+        (None, 0, True, texts[:4]),
+        (None, 1, True, texts[4:8]),
+        (None, 2, True, texts[8:]),
+        (1, 0, False, texts[:4]),
+        (2, 0, True, texts[:4]),
+        (2, 1, True, texts[4:5]),
+    ]
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark):
     plan = plan_of(chat.format_conversations(table(spark, [(1, 0, "user", [])], TURNS)))
     assert plan.count("Exchange") == 1 and "Python" not in plan
