@@ -7,7 +7,7 @@ the convex dual. So a source grows or shrinks most by its longest documents.
 
 Newton's method finds all tilts together. Each step is one aggregation over the number of documents
 per source and size. Documents are never grouped by source, so a source may be of any size, and
-their texts are never shuffled. Only the list of sources is sorted in one task.
+their texts are never shuffled. There may be any number of sources.
 """
 
 import math
@@ -17,9 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.functions.series import Series
 from barflow.llm.frames import shuffle_partitions, spare_name
 from barflow.llm.text import word_count
 from barflow.operators.groups import BROADCAST_KEYS, broadcast_if_counted_few
+from barflow.operators.long_series import with_row_no
 from barflow.sources.scratch import checkpoint, keeps_only_result, stored
 
 # Newton's method stops within half a token of a target, or within this share of a large one.
@@ -114,37 +116,43 @@ def _plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     return tilts.join(last_turns, "key", "left").fillna(0.0, ["last_turn"])
 
 
-def _weight(recipe: Recipe) -> Column:
+def _with_weight(sources: DataFrame, recipe: Recipe) -> DataFrame:
     source = F.col("key.source")
     if not isinstance(recipe.weights, Mapping):
-        number = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in recipe.weights])[number % len(recipe.weights)]
+        by_name = Series((), ("is_unnamed", "key"))
+        numbered = with_row_no(sources.withColumn("is_unnamed", source.isNull()), by_name)
+        place = ((F.col("row_no") - 1) % len(recipe.weights)).cast("int")
+        return numbered.withColumn("weight", F.lit(list(map(float, recipe.weights)))[place])
     named = {name: float(weight) for name, weight in recipe.weights.items() if name is not None}
     table = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
     unnamed = F.when(source.isNull(), float(recipe.weights.get(None, 0))).otherwise(0.0)
-    return F.coalesce(table[source], unnamed)
+    return sources.withColumn("weight", F.coalesce(table[source], unnamed))
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Water-filling without a loop.
+    """Water-filling: the size per weight rises until what the full sources leave is shared out.
 
-    Sources fill up in the order of their room per weight. Supposing the first k to be full gives
-    a size per weight for the rest, and the true one is the highest of these.
+    Each step collects one row of whole-number totals per distinct weight of the recipe.
     """
-    weight = F.col("weight")
+    weighted, weight = checkpoint(_with_weight(sources, recipe)), F.col("weight")
     room = F.when(weight > 0, recipe.max_copies * F.col("source_size")).otherwise(0)
-    order = (F.try_divide(room, weight), F.col("key"))
-    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy()
-    budget = recipe.scale * F.sum("source_size").over(everything)
-    spent = F.coalesce(F.sum(room).over(earlier), F.lit(0))
-    target = F.least(room, weight * F.max("level").over(everything))
-    return (
-        sources.withColumn("weight", _weight(recipe))
-        .withColumn("level", F.try_divide(budget - spent, F.sum(weight).over(later)))
-        .select("key", "source_size", target.alias("target"))
-    )
+
+    def reshared(level: float) -> float:
+        is_full = room <= weight * level
+        totals = weighted.groupBy(weight).agg(
+            F.sum("source_size").alias("size"),
+            F.sum(F.when(is_full, room).otherwise(0)).alias("spent"),
+            F.count_if(~is_full).alias("n_open"),
+        )
+        rows = totals.collect()
+        left = recipe.scale * sum(row.size for row in rows) - sum(row.spent for row in rows)
+        open_weight = math.fsum(row.weight * row.n_open for row in rows)
+        return left / open_weight if open_weight else level
+
+    level = 0.0
+    while (higher := reshared(level)) > level:
+        level = higher
+    return weighted.select("key", "source_size", F.least(room, weight * level).alias("target"))
 
 
 def _exact_sum(terms: Column) -> Column:

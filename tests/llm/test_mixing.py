@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from barflow.llm import queries
 from barflow.llm.mixing import Recipe, expand_copies, mix
+from barflow.operators.groups import TASK_ROWS_SETTING
 from tests.llm.support import plan_of, table, texts_of, words
+from tests.support import setting
 
 SIZED = "doc_id bigint, source string, tokens bigint"
 
@@ -57,6 +59,16 @@ def test_rates_are_exponential_in_size_meet_the_targets_and_ignore_partitioning(
     assert mix(docs.repartition(7), recipe, F.col("tokens")).orderBy("doc_id").collect() == rows
 
 
+def test_more_sources_than_fit_a_task_get_the_same_targets(spark):
+    sizes = np.random.default_rng(5).lognormal(5, 2, 100).astype(int) + 1
+    names = [*(f"site {n:02}" for n in range(99)), None]
+    docs = table(spark, zip(range(100), names, sizes.tolist()), SIZED)
+    with setting(spark, TASK_ROWS_SETTING, "16"):
+        rows = mix(docs, Recipe((5, 2, 1), scale=1.5), F.col("tokens")).orderBy("doc_id").collect()
+    targets = reshared(sizes, np.resize([5, 2, 1], 100), 1.5 * sizes.sum())
+    assert [row.target for row in rows] == pytest.approx(targets)
+
+
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     rows = [(1, None, 4), (1, None, 4), (None, None, 2), (2, None, None), (3, "wordless", 0)]
     docs = table(spark, rows, SIZED).withColumns({"plan": F.lit("mine"), "rate": F.lit("old")})
