@@ -5,6 +5,8 @@ import re
 import pytest
 
 from barflow.cli import jobs
+from barflow.models import sarima
+from barflow.plans.inputs import read_daily_series
 from tests.support import setting
 
 # One shuffle collapses versions and one gathers a series; a model or a second table adds its own.
@@ -60,5 +62,12 @@ def test_forecasts_meet_a_daily_series_that_is_read_once(plan_of):
     assert (plan.count("daily_bars.parquet"), plan.count("desk_forecasts.parquet")) == (1, 2)
 
 
+def test_seasonal_fits_read_the_bars_once_and_join_nothing(spark, market, capsys):
+    sarima.fit(sarima.log_prices(read_daily_series(spark, market))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("daily_bars.parquet") == 1 and "Join" not in plan
+    assert plan.count("fit_each(") == 1
+
+
 def test_answers_that_were_parsed_for_the_report_are_not_parsed_again(plan_of):
     assert not re.search("feed_polls|Exchange", plan_of("normalize_feed_polls"))
