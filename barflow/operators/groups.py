@@ -26,6 +26,11 @@ def broadcast_if_counted_few(short_rows: DataFrame) -> DataFrame:
     return F.broadcast(short_rows) if short_rows.count() <= BROADCAST_KEYS else short_rows
 
 
+def as_lookup(short_rows: DataFrame) -> DataFrame:
+    """The same, but a large table is hashed partition by partition: neither side is ever sorted."""
+    return short_rows.hint("broadcast" if short_rows.count() <= BROADCAST_KEYS else "shuffle_hash")
+
+
 @dataclass(frozen=True)
 class Groups:
     """The groups that ``keys`` make of a table; without keys the table is one group.
