@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.components import LINKS, connected_components
-from barflow.llm.frames import shuffle_partitions
+from barflow.llm.frames import shuffle_partitions, spare_name
 from barflow.llm.minhash import MinHash
-from barflow.operators.groups import Groups, broadcast_if_counted_few
+from barflow.operators.groups import Groups, as_lookup, broadcast_if_counted_few
 from barflow.sources.scratch import keeps_only_result, stored
 
 # A document weighs its shingles plus a fixed part. One side of a tile weighs between these bounds:
@@ -75,12 +75,28 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The kept documents with all their columns: one row of each group, and all without an id."""
-    kept = near_duplicate_groups(docs, minhash).where("kept").select("doc_id")
-    first = F.min_by(F.struct("*"), F.xxhash64("text")).alias("document")
-    once = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(first)
-    survivors = once.join(kept, "doc_id", "left_semi").select("document.*")
-    return survivors.union(docs.where(F.col("doc_id").isNull()))
+    """The kept documents with all their columns: one row of each group, and all without an id.
+
+    An id is one document. If it has several rows, that with the least hash stands for it before
+    anything is compared. Null and wordless texts stay. The texts are not sorted for the drop, and
+    not shuffled either if the ids to drop are few enough to broadcast.
+    """
+    has_id, dropped_id = F.col("doc_id").isNotNull(), spare_name(docs, "dropped_id")
+    identified = _one_row_per_id(docs.where(has_id))
+    dropped = near_duplicate_groups(identified, minhash).where("NOT kept").select("doc_id")
+    is_dropped = F.col("doc_id") == F.col(dropped_id)
+    survivors = identified.join(as_lookup(dropped.toDF(dropped_id)), is_dropped, "left_anti")
+    return docs.where(~has_id).unionByName(survivors)
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The ids are counted first, so that only the rows of repeated ones are aggregated."""
+    ids = Groups.measure(docs, ["doc_id"], task_rows=1)
+    if ids.heavy is None:
+        return docs
+    single, repeated = ids.split(docs)
+    chosen = F.min_by(F.struct("*"), F.xxhash64(F.struct("*").cast("string"))).alias("document")
+    return single.union(repeated.groupBy("doc_id").agg(chosen).select("document.*"))
 
 
 def _candidates(sets: DataFrame, minhash: MinHash) -> DataFrame:

@@ -12,7 +12,7 @@ from barflow.llm import near_dedup, queries, statements
 from barflow.llm.components import connected_components
 from barflow.llm.minhash import MinHash
 from barflow.operators import groups
-from tests.llm.support import prose, run_sql, table, words
+from tests.llm.support import plan_of, prose, run_sql, table, words
 from tests.support import assert_same_rows, setting
 
 
@@ -80,6 +80,27 @@ def test_nulls_repeated_rows_clashing_columns_and_the_exact_threshold(spark):
     assert ids == [None, None, 1, 3, 4, 5, 6, 7, 8, 9, 10, 12]
 
 
+def test_an_id_with_two_texts_brings_no_duplicate_back(spark):
+    copied = prose(0, 30)
+    rows = [(n, text) for n in range(12) for text in (copied, prose(n, 30))]
+    survivors = near_dedup.drop_near_duplicates(table(spark, rows)).collect()
+    assert [row.doc_id for row in survivors if row.text == copied] == [0]
+    assert len({row.doc_id for row in survivors}) == len(survivors) > 1
+
+
+@pytest.mark.parametrize(
+    ("few", "join"), [(groups.BROADCAST_KEYS, "BroadcastHashJoin"), (0, "ShuffledHashJoin")]
+)
+def test_duplicates_are_dropped_without_sorting_the_texts(spark, monkeypatch, few, join):
+    monkeypatch.setattr(groups, "BROADCAST_KEYS", few)
+    docs = table(spark, [("a", 1), ("A", 2), ("b", 3), ("a", None)], "text string, doc_id bigint")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        survivors = near_dedup.drop_near_duplicates(docs)
+        plan = plan_of(survivors)
+    assert join in plan and "Sort" not in plan
+    assert set(survivors.collect()) == {("a", 1), ("b", 3), ("a", None)}
+
+
 def test_an_empty_table(spark):
     assert near_dedup.drop_near_duplicates(table(spark, [])).collect() == []
 
