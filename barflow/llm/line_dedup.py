@@ -30,9 +30,11 @@ from barflow.sources.scratch import keeps_only_result, stored
 _CONTEXTS = "array<struct<hashes: array<bigint>, words: array<int>, numbers: array<int>>>"
 
 
-def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 1) -> DataFrame:
     """Delete from ``text`` every run of lines that occurs earlier, and add ``n_removed_lines``.
 
+    By default every repeated line goes, however short. Raise ``min_words`` to spare short ones.
+
     A run counts if it has ``min_lines`` lines, or fewer with ``min_words`` words in all. Earlier
     means in a smaller ``doc_id`` or further up the same text. Lines end at line feeds and are
     compared by 64-bit hashes, without the white space around them. Blank lines are not compared or
@@ -44,6 +46,8 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50)
     """
     if min_lines < 2:
         raise ValueError("A window has at least 2 lines; min_words=1 deletes every repeated line")
+    # Each line has a word, so a wider window finds nothing more. It takes two to span blank lines.
+    min_lines = min(min_lines, max(min_words, 2))
     cut, lines = spare_name(docs, "cut"), spare_name(docs, "lines")
     cuts = _lines_to_delete(docs, min_lines, min_words).select(F.struct("*").alias(cut))
     doc_id, version, deleted = (F.col(cut)[name] for name in ("doc_id", "version", "deleted"))

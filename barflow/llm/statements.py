@@ -45,7 +45,6 @@ WITH lines AS (
     SELECT doc_id, numbers[1] AS first_line, numbers[n] AS last_line
     FROM ahead, range(1, 4) AS lengths(n)
     WHERE n <= len(contents)
-        AND (n = 3 OR len(regexp_extract_all(array_to_string(contents[:n], ' '), '{WORD}')) >= 50)
     QUALIFY row_number() OVER (PARTITION BY contents[:n] ORDER BY doc_id, first_line) > 1
 ), deleted AS (
     SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS number, true AS goes

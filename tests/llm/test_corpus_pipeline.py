@@ -57,6 +57,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert encoded == mixed and all(row.decodes_to_text for row in results[4])
 
 
+def test_a_short_repeated_line_stays_only_where_it_first_occurs(spark):
+    # Made-up page texts with a shared footer.
+    texts = ["one\nBack to top", "two\nBack to top\nthree\ntwo", "Back to top"]
+    docs = table(spark, enumerate(texts))
+    left = corpus_pipeline.delete_repeated_lines(spark, docs, sample_data("sf0.01"))
+    assert sorted(left.collect()) == [(0, "one\nBack to top"), (1, "two\nthree")]
+
+
 @pytest.mark.parametrize(
     ("name", "ids"),
     [

@@ -1,6 +1,7 @@
 """Deleting repeated runs of lines, against brute force."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from barflow.llm import queries, statements
 from barflow.llm.line_dedup import drop_repeated_runs
 from barflow.operators.groups import TASK_ROWS_SETTING
-from tests.llm.support import prose, run_sql, table, words
+from tests.llm.support import prose, run_sql, table, texts_of, words
 from tests.support import assert_same_rows, setting
 
 
@@ -36,7 +37,17 @@ def test_the_corpus_loses_what_the_statement_says(spark, corpus):
     assert_same_rows(queries.documents_without_repeated_runs(spark, corpus), expected)
 
 
-@pytest.mark.parametrize(("min_lines", "min_words"), [(2, 1), (4, 7)])
+def test_the_corpus_keeps_each_of_its_lines_exactly_once(spark, corpus):
+    def lines_of(texts):
+        lines = (line.strip(string.whitespace) for text in texts for line in text.split("\n"))
+        return sorted(filter(None, lines))
+
+    left = queries.documents_without_repeated_runs(spark, corpus).collect()
+    distinct = sorted(set(lines_of(texts_of(corpus).values())))
+    assert lines_of(row.text or "" for row in left) == distinct
+
+
+@pytest.mark.parametrize(("min_lines", "min_words"), [(2, 1), (3, 1), (4, 3), (4, 7)])
 def test_no_run_is_missed_among_very_common_lines(spark, min_lines, min_words):
     chance = random.Random(3)
     lines = ["a", "a", "a", " a\r", "b", "c d", "e f g", "h i j k l m n", "", " "]
