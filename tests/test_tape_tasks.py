@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators import groups
-from barflow.plans import indicators
+from barflow.plans import cleaning, indicators
 from barflow.sources.tables import TRADES
 from barflow.sql_statements import statements
 from tests.support import assert_same_rows, deliver, run_sql, setting, utc
@@ -38,3 +38,12 @@ def test_indicators_of_a_long_tape_come_from_small_tasks(spark, tape):
 
     assert largest_task(found) <= 2 * PARTITION_ROWS
     assert_same_rows(found, run_sql(statements()["tick_indicators"], tape))
+
+
+def test_gaps_of_a_long_tape_are_repaired_in_small_tasks(spark, tape):
+    with setting(spark, groups.TASK_ROWS_SETTING, "50"):
+        found = cleaning.tick_gap_repair(spark, tape)
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert largest_task(found) <= 2 * PARTITION_ROWS
+        assert_same_rows(found, run_sql(statements()["tick_gap_repair"], tape))
