@@ -15,6 +15,7 @@ from barflow.functions.series import SESSION, Series
 from barflow.models import deployed
 from barflow.operators.bars import with_session_date
 from barflow.operators.features import INTRADAY_NUMBERS, live_features
+from barflow.operators.groups import as_lookup, partitions_for
 from barflow.sources.minute_store import SESSION_KEY_TYPES
 from barflow.sources.output import Output
 from barflow.sources.scratch import checkpoint, working_data
@@ -33,17 +34,21 @@ PREDICTION_LOG_TYPES = {
 def _accepted(fetched: DataFrame, log: VersionedTable) -> DataFrame:
     """The touched sessions' bars: earlier ones with their ``logged`` row, new ones without.
 
-    A bar is new if it is later than all that its session had before it.
+    A bar is new if it is later than all that its session had before it. The sessions are dealt
+    out by the count of bars, so a long backlog makes more tasks for the windows, not larger ones.
     """
     versions = with_session_date(fetched)
     sessions = versions.select(*SESSION.keys).distinct()
-    earlier = log.read_near(versions).join(sessions, list(SESSION.keys), "left_semi")
+    nearby = log.read_near(versions)
+    earlier = nearby.join(sessions, list(SESSION.keys), "left_semi")
     first_versions = versions.groupBy(*SESSION.row_key).agg(
         *(F.min_by(name, "update_id").alias(name) for name in ("update_id", *MINUTE_VALUES))
     )
     bars = earlier.select(
         *SESSION.row_key, F.col("reported_close").alias("close"), F.struct("*").alias("logged")
     ).unionByName(first_versions, allowMissingColumns=True)
+    partitions = partitions_for(fetched.sparkSession, fetched.count() + nearby.count())
+    bars = bars.repartition(partitions, *SESSION.keys)
     # Logged bars have no update_id here, which sorts them first.
     latest_before = F.max("bar_time").over(Series(SESSION.keys, ("update_id",)).before())
     is_overtaken = F.col("update_id").isNotNull() & (F.col("bar_time") <= latest_before)
@@ -91,7 +96,7 @@ def stream_scored_bars(
 
     Earlier bars count with the error that was logged for them, also if the models have changed.
     """
-    models = checkpoint(LINEAR_MODELS.read(spark, data_dir))
+    models = as_lookup(checkpoint(LINEAR_MODELS.read(spark, data_dir)))
 
     def scored(bars: DataFrame) -> DataFrame:
         error, so_far = F.coalesce("logged.prediction_error", "prediction_error"), SESSION.so_far()
