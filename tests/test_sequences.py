@@ -1,16 +1,19 @@
 """Written-out sequences take little room, although they repeat every day sixty times."""
 
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from barflow.columns import SEQUENCE_INPUTS
 from barflow.plans.training_data import lookback_sequences
 from barflow.session import with_default
 from barflow.sources.tables import DAILY_BARS
-from tests.support import deliver, setting, utc
+from barflow.sql_statements import statements
+from tests.support import assert_same_rows, deliver, run_sql, setting, utc
 
 CODEC = "spark.sql.parquet.compression.codec"
 
@@ -37,6 +40,38 @@ def test_saved_sequences_are_small_and_need_no_stored_features(spark, tmp_path):
     assert spark.conf.get(CODEC) == "snappy"
 
 
+@pytest.mark.parametrize("shuffle_partitions", [4, 200])
+def test_only_bars_and_scalers_are_shuffled(spark, market, capsys, shuffle_partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+
+    lookback_sequences(session, market).explain("formatted")
+
+    plan = capsys.readouterr().out
+    moved = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert not [columns for columns in moved if " rsi#" in columns]
+    assert len([columns for columns in moved if "trade_date#" not in columns]) == 2
+    assert "Broadcast" not in plan
+
+
+def test_sequences_leave_out_copies_and_rows_without_a_symbol_or_a_date(spark, tmp_path):
+    deliver(tmp_path, DAILY_BARS, [])
+    assert lookback_sequences(spark, str(tmp_path)).isEmpty()
+
+    rows = []
+    for symbol, n_days in {"A": 63, "": 61, "SHORT": 60, None: 63}.items():
+        for day in [None, *(date(2024, 1, 1) + timedelta(days=i) for i in range(n_days))]:
+            close = 10.0 + len(rows) % 7 if len(rows) % 5 else None
+            rows.append((len(rows), symbol, day, *[close] * 5, len(rows), utc("2024-04-01")))
+    deliver(tmp_path, DAILY_BARS, rows + rows[::3])
+
+    found = lookback_sequences(spark, str(tmp_path)).toArrow()
+
+    assert sorted(found["symbol"].to_pylist()) == ["", "A", "A", "A"]
+    expected = run_sql(statements()["lookback_sequences"], tmp_path)
+    assert_same_rows(found, expected.filter(expected["symbol"].is_valid()))
+
+
 def test_a_default_leaves_the_callers_settings_in_force(spark):
     with setting(spark, "spark.sql.files.maxRecordsPerFile", "7"):
         copy = with_default(spark, CODEC, "zstd")
