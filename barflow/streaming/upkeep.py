stream_daily_features: find a load's changed symbols once

Symptom: Every batch read its load's files three times.
Evidence: Choosing the stored buckets and finding each symbol's first changed day each scanned all 1,438,756 rows of a load, besides the scan that stores it.
Fix: Checkpoint the first changed day of each symbol, one row apiece, and use it for both. It is removed when the batch ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 961 s, shuffle 4.12 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.58 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 841 -> 841 MB; at 6 GB of input CPU 3889 -> 2780 s, shuffle 24.94 -> 24.95 GB, spill 0.00 -> 0.00 GB, read 23.76 -> 21.61 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 1443 -> 1183 MB; with hot keys, at 1 GB of input CPU 1046 -> 1102 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.57 GB, longest task 33 -> 40 s, peak JVM execution memory of a task 841 -> 841 MB.

@@ -66,8 +66,9 @@ def stream_daily_features(
     def refresh(load: DataFrame, _batch_id: int) -> None:
         dated = load.dropna(subset="trade_date")
         bars.put(newest(dated, DAILY.row_key, "row_id"))
-        changes = dated.groupBy("symbol").agg(F.min("trade_date").alias("changed_from"))
-        histories = bars.read_near(dated).join(changes, "symbol")
+        # Every use of a load reads its files again, so one row per symbol stands in for it.
+        changes = checkpoint(dated.groupBy("symbol").agg(F.min("trade_date").alias("changed_from")))
+        histories = bars.read_near(changes).join(changes, "symbol")
         features.put(daily_features(histories).where("trade_date >= changed_from"))
 
     pace.for_each_batch(DAILY_BARS.stream(spark, data_dir, pace.files_per_batch), output, refresh)

@@ -4,12 +4,16 @@ from datetime import date
 from math import inf, nan
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from barflow.operators import profile
 from barflow.plans.features import daily_feature_table
 from barflow.sources.output import Output
 from barflow.sources.tables import DAILY_BARS
-from tests.support import assert_same_rows, deliver, utc
+from barflow.sql_statements import statements
+from barflow.streaming.pace import Pace
+from barflow.streaming.upkeep import stream_daily_features
+from tests.support import assert_same_rows, deliver, run_sql, utc
 
 
 def bar(row_id: int, symbol: str | None, day: int | None, close: float | None) -> tuple:
@@ -68,3 +72,31 @@ def test_the_job_fails_if_its_table_cannot_be_read_back(spark, tmp_path):
     deliver(tmp_path, DAILY_BARS, [bar(1, "A\nB", 1, 1.0)])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         daily_feature_table(spark, str(tmp_path))
+
+
+def test_a_load_is_read_once_to_store_it_and_once_to_find_its_changes(spark, tmp_path, monkeypatch):
+    deliver(tmp_path, DAILY_BARS, ODD_BARS)
+    rows_read, stop = [], StreamingQuery.stop
+
+    def counting_stop(query: StreamingQuery) -> None:
+        rows_read.extend(batch.numInputRows for batch in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", counting_stop)
+    stream_daily_features(spark, str(tmp_path))
+
+    assert sum(rows_read) == 2 * len(ODD_BARS)
+
+
+def test_odd_loads_rewrite_their_symbols_from_their_first_day_only(spark, tmp_path):
+    undated, correction = bar(8, "A", None, 1.0), bar(9, "A", 2, 20.0)
+    for load in ([], ODD_BARS, [undated], [correction, correction]):
+        deliver(tmp_path, DAILY_BARS, load)
+    output = tmp_path / "out"
+
+    found = stream_daily_features(spark, str(tmp_path), str(output), Pace(files_per_batch=1))
+
+    expected = run_sql(statements()["stream_daily_features"], tmp_path)
+    assert_same_rows(found, expected.filter(expected["symbol"].is_valid()))
+    layers = sorted(output.glob("features/data/*/part=2024"))
+    assert [spark.read.parquet(str(layer)).count() for layer in layers] == [4, 2]
